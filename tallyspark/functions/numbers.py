@@ -47,3 +47,13 @@ def round_half_up(c, places: int) -> Column:
 
 def to_double(c) -> Column:
     return _col(c).cast("double")
+
+
+def exact_mean(c) -> Column:
+    """Mean of a double column computed over decimals.
+
+    Each double enters as its shortest decimal text (so ``19.2`` is exactly 19.2),
+    and the mean is an exact decimal: rounding it half up then gives the result a
+    person would get by hand, e.g. the mean of 1.26 and 37.15 rounds to 19.21.
+    """
+    return F.avg(_col(c).cast("decimal(30,10)"))

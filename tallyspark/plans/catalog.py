@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.numbers import exact_mean
 from tallyspark.plans._output import output_dir
+from tallyspark.plans._sql import strip as _st
 from tallyspark.sinks.reports import write_keyed_json, write_table
 from tallyspark.sources.catalog import catalog_rejected_lines, parse_catalog_lines
 from tallyspark.sources.tables import read_table
@@ -34,7 +36,7 @@ def category_price_stats(products: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("n_products"),
         F.min("list_price").alias("min_price"),
         F.max("list_price").alias("max_price"),
-        F.round(F.avg("list_price"), 2).alias("avg_price"))
+        F.round(exact_mean("list_price"), 2).cast("double").alias("avg_price"))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +65,55 @@ def frequent_categories_raw_split_job(spark: SparkSession, data_dir: str) -> Dat
 
 def category_price_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_price_stats(parse_catalog_lines(_lines(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_FIELD = '"(?:[^"]|"")*"|[^",]*'
+
+
+def _unquote(f: str) -> str:
+    return (f"CASE WHEN {f} LIKE '\"%\"' AND length({f}) >= 2 "
+            f"THEN replace({f}[2:-2], '\"\"', '\"') ELSE {f} END")
+
+
+_CATALOG_ROWS_SQL = f"""
+split AS (
+  SELECT file_name, line_no, line,
+         regexp_full_match(line, '(?:{_FIELD})(?:,(?:{_FIELD})){{4}}') AS ok,
+         list_transform(list_slice(regexp_extract_all(line, '({_FIELD})(?:,|$)', 1), 1, 5),
+                        lambda x: {_st(_unquote('x'))}) AS fl,
+         {_st(_unquote(f"regexp_extract(line, '^({_FIELD})', 1)"))} AS first
+  FROM catalog_lines
+),
+classified AS (
+  SELECT *, CASE WHEN ok AND regexp_full_match(fl[1], '[+-]?[0-9]+') THEN TRY_CAST(fl[1] AS BIGINT) END AS pid
+  FROM split
+),
+reasons AS (
+  SELECT *, CASE WHEN {_st('line')} = '' THEN 'blank' WHEN lower(first) = 'product_id' THEN 'header'
+                 WHEN pid IS NULL THEN 'malformed' END AS reason
+  FROM classified
+),
+products AS (
+  SELECT pid AS product_id, fl[2] AS product_name, fl[3] AS category, fl[4] AS brand,
+         TRY_CAST(fl[5] AS DOUBLE) AS list_price, file_name, line_no
+  FROM reasons WHERE reason IS NULL
+)"""
+
+PARSE_CATALOG_LINES_SQL = f"WITH {_CATALOG_ROWS_SQL} SELECT * FROM products"
+
+CATALOG_REJECTED_LINES_SQL = f"""WITH {_CATALOG_ROWS_SQL}
+SELECT file_name, line_no, reason FROM reasons WHERE reason IS NOT NULL"""
+
+FREQUENT_CATEGORIES_SQL = f"""WITH {_CATALOG_ROWS_SQL}
+SELECT category, count(*) AS n FROM products GROUP BY 1 HAVING count(*) > 10"""
+
+FREQUENT_CATEGORIES_RAW_SPLIT_SQL = """
+SELECT string_split(line, ',')[3] AS category, count(*) AS n FROM catalog_lines
+WHERE len(string_split(line, ',')) >= 3 GROUP BY 1 HAVING count(*) > 10"""
+
+CATEGORY_PRICE_STATS_SQL = f"""WITH {_CATALOG_ROWS_SQL}
+SELECT category, count(*) AS n_lines, count(DISTINCT product_id) AS n_products,
+       min(list_price) AS min_price, max(list_price) AS max_price, round(avg(list_price)::DECIMAL(30,10), 2)::DOUBLE AS avg_price
+FROM products GROUP BY 1"""

@@ -19,6 +19,7 @@ from tallyspark.operators.joins import lookup_join
 from tallyspark.operators.moving import trailing_mean
 from tallyspark.operators.topk import top_k
 from tallyspark.plans._output import output_dir
+from tallyspark.plans._sql import blank_null as _bn, plain_decimal as _dec, strip as _st
 from tallyspark.sinks.reports import write_keyed_json, write_table, read_lines_back
 from tallyspark.sources.orders import (
     channel_key, drop_order_headers, order_records_quarantine, parse_order_records, valid_orders,
@@ -266,3 +267,115 @@ def top_stores_by_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_store_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_store_revenue(_parsed(spark, data_dir), _stores(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+ORDER_ROWS_SQL = f"""
+body AS (
+  SELECT * FROM order_records WHERE coalesce(lower({_st('order_number')}) <> 'ordernumber', true)
+),
+parsed AS (
+  SELECT {_bn('order_number')} AS order_number, {_bn('channel')} AS channel,
+         {_bn('order_date')} AS order_date,
+         TRY_CAST(nullif(regexp_extract({_st('order_date')}, '([0-9]{{4}})', 1), '') AS INTEGER) AS order_year,
+         {_bn('store_id')} AS store_id, {_bn('category')} AS category,
+         {_dec('quantity', 12, 2)} AS quantity, {_dec('unit_price', 18, 4)} AS unit_price
+  FROM body
+),
+valid AS (
+  SELECT *, quantity * unit_price AS amount, coalesce(channel, 'UNKNOWN') AS channel_key
+  FROM parsed WHERE quantity IS NOT NULL AND unit_price IS NOT NULL
+),
+lookup AS (
+  SELECT {_st('store_id')} AS store_id, arg_max({_st('state')}, line_no) AS state
+  FROM store_directory WHERE line_no <> 1 GROUP BY 1
+)"""
+
+PARSE_ORDER_RECORDS_SQL = f"""WITH {ORDER_ROWS_SQL}
+SELECT order_number, channel, order_date, order_year, store_id, category, quantity, unit_price,
+       quantity * unit_price AS amount FROM parsed"""
+
+ORDER_RECORDS_QUARANTINE_SQL = f"""WITH {ORDER_ROWS_SQL}
+SELECT order_number, raw_quantity, raw_unit_price, reason FROM (
+  SELECT order_number, quantity AS raw_quantity, unit_price AS raw_unit_price,
+         CASE WHEN q IS NULL AND p IS NULL THEN 'bad_both' WHEN q IS NULL THEN 'bad_quantity'
+              WHEN p IS NULL THEN 'bad_price' END AS reason
+  FROM (SELECT *, {_dec('quantity', 12, 2)} AS q, {_dec('unit_price', 18, 4)} AS p FROM body))
+WHERE reason IS NOT NULL"""
+
+DEDUP_ORDER_RECORDS_SQL = f"""WITH {ORDER_ROWS_SQL} SELECT DISTINCT * FROM body"""
+
+CHANNEL_ORDER_COUNTS_SQL = f"""WITH {ORDER_ROWS_SQL}
+SELECT coalesce({_bn('channel')}, 'UNKNOWN') AS channel, count(*) AS n_orders FROM body GROUP BY 1"""
+
+CHANNEL_REVENUE_SQL = f"""WITH {ORDER_ROWS_SQL}
+SELECT channel_key AS channel, count(*) AS n_orders, round(sum(amount), 2)::DOUBLE AS revenue
+FROM valid GROUP BY 1"""
+
+YEARLY_REVENUE_SQL = f"""WITH {ORDER_ROWS_SQL}
+SELECT order_year AS year, count(*) AS n_orders, round(sum(amount), 2)::DOUBLE AS revenue
+FROM valid WHERE order_year IS NOT NULL GROUP BY 1"""
+
+CHANNEL_YEAR_REVENUE_SQL = f"""WITH {ORDER_ROWS_SQL}
+SELECT channel_key AS channel, order_year AS year, count(*) AS n_orders,
+       round(sum(amount), 2)::DOUBLE AS revenue
+FROM valid WHERE order_year IS NOT NULL GROUP BY 1, 2"""
+
+CATEGORY_REVENUE_SQL = f"""WITH {ORDER_ROWS_SQL}
+SELECT category, count(*) AS n_orders, sum(quantity)::DOUBLE AS units,
+       round(sum(amount), 2)::DOUBLE AS revenue FROM valid GROUP BY 1"""
+
+ORDER_TOTALS_SQL = f"""WITH {ORDER_ROWS_SQL}
+SELECT order_number, count(*) AS n_lines,
+       count(*) FILTER (WHERE quantity IS NOT NULL AND unit_price IS NOT NULL) AS n_valid,
+       coalesce(sum(quantity) FILTER (WHERE unit_price IS NOT NULL)::DOUBLE, 0.0) AS units,
+       coalesce(round(sum(quantity * unit_price), 2)::DOUBLE, 0.0) AS value
+FROM parsed GROUP BY 1"""
+
+MONTHLY_REVENUE_MOVING_AVG_SQL = f"""WITH {ORDER_ROWS_SQL},
+dated AS (
+  SELECT amount, CASE
+    WHEN regexp_full_match(order_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?)?')
+      THEN try_strptime(split_part(order_date, ' ', 1), '%m/%d/%Y')
+    WHEN regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+      THEN try_strptime(order_date, '%Y-%m-%d') END AS d
+  FROM valid
+),
+monthly AS (
+  SELECT date_trunc('month', d)::DATE AS month, sum(amount) AS revenue FROM dated WHERE d IS NOT NULL GROUP BY 1
+)
+SELECT month, round(revenue, 2)::DOUBLE AS revenue,
+       round(avg(revenue) OVER (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 2)::DOUBLE AS avg_revenue
+FROM monthly"""
+
+STORE_LOOKUP_LAST_WINS_SQL = f"""WITH {ORDER_ROWS_SQL} SELECT store_id, state FROM lookup"""
+
+STORE_DIRECTORY_CONFLICTS_SQL = f"""
+SELECT store_id, n_lines, first_state, current_state, first_state <> current_state AS changed FROM (
+  SELECT {_st('store_id')} AS store_id, count(*) AS n_lines,
+         arg_min({_st('state')}, line_no) AS first_state, arg_max({_st('state')}, line_no) AS current_state
+  FROM store_directory WHERE line_no <> 1 GROUP BY 1) WHERE n_lines > 1"""
+
+STATE_REVENUE_SQL = f"""WITH {ORDER_ROWS_SQL}
+SELECT l.state, sum(v.amount)::DOUBLE AS revenue FROM valid v JOIN lookup l ON v.store_id = l.store_id
+GROUP BY 1"""
+
+STATE_CHANNEL_REVENUE_SQL = f"""WITH {ORDER_ROWS_SQL}
+SELECT l.state, v.channel_key AS channel, count(*) AS n_orders, sum(v.amount)::DOUBLE AS revenue
+FROM valid v JOIN lookup l ON v.store_id = l.store_id GROUP BY 1, 2"""
+
+TOP_STORES_BY_REVENUE_SQL = f"""WITH {ORDER_ROWS_SQL},
+per_store AS (
+  SELECT store_id, count(*) AS n_orders, sum(amount) AS revenue FROM valid
+  WHERE store_id IS NOT NULL GROUP BY 1
+)
+SELECT rank, store_id, state, n_orders, revenue FROM (
+  SELECT row_number() OVER (ORDER BY p.revenue DESC, p.store_id)::INTEGER AS rank, p.store_id, l.state,
+         p.n_orders, p.revenue::DOUBLE AS revenue
+  FROM per_store p LEFT JOIN lookup l ON p.store_id = l.store_id) WHERE rank <= 10"""
+
+UNMATCHED_STORE_REVENUE_SQL = f"""WITH {ORDER_ROWS_SQL}
+SELECT v.store_id, count(*) AS n_orders, sum(v.amount)::DOUBLE AS revenue
+FROM valid v LEFT JOIN lookup l ON v.store_id = l.store_id WHERE l.store_id IS NULL GROUP BY 1"""

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.numbers import exact_mean
 from tallyspark.functions.text import strip_ws
 from tallyspark.operators.joins import lookup_join
 from tallyspark.operators.topk import top_k_per_group
 from tallyspark.plans._output import output_dir
+from tallyspark.plans._sql import strip as _st
 from tallyspark.sinks.reports import read_lines_back, write_fixed_width, write_table
 from tallyspark.sources.tables import read_table
 
@@ -33,10 +35,10 @@ def dept_stats(staff: DataFrame) -> DataFrame:
     ``m``, so the deviation needs no second pass. One salary gives 0.0.
     """
     agg = _paid(staff).groupBy("dno").agg(
-        F.count("salary").alias("n"), F.avg("salary").alias("_mean"),
+        F.count("salary").alias("n"), exact_mean("salary").alias("_exact"), F.avg("salary").alias("_mean"),
         F.var_samp("salary").alias("_var"),
         F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary"))
-    m = F.round("_mean", 2)
+    m = F.round("_exact", 2).cast("double")
     sd = F.sqrt(F.col("_var") + F.col("n") / (F.col("n") - 1) * F.pow(F.col("_mean") - m, 2))
     return agg.select("dno", "n", m.alias("dept_avg"),
                       F.when(F.col("n") > 1, F.round(sd, 2)).otherwise(F.lit(0.0)).alias("dept_sd"),
@@ -82,9 +84,10 @@ def dept_salary_offset(staff: DataFrame) -> DataFrame:
     The company-wide mean is one number, computed by a global aggregation and used
     as a literal.
     """
-    overall = staff.agg(F.avg("salary")).first()[0]
+    overall = staff.agg(exact_mean("salary")).first()[0]
     stats = dept_stats(staff)
-    offset = F.round(F.col("dept_avg") - F.lit(overall), 2) if overall is not None else F.lit(None)
+    offset = (F.round(F.col("dept_avg").cast("decimal(30,10)") - F.lit(overall), 2)
+              if overall is not None else F.lit(None))
     return stats.select("dno", "dept_avg", offset.cast("double").alias("avg_offset"))
 
 
@@ -107,7 +110,7 @@ def state_dept_headcount(staff: DataFrame) -> DataFrame:
 def state_salary_average(staff: DataFrame) -> DataFrame:
     return (staff.groupBy(normalised_state().alias("state"))
             .agg(F.count(F.lit(1)).alias("n_employees"),
-                 F.round(F.avg("salary"), 2).alias("avg_salary")))
+                 F.round(exact_mean("salary"), 2).cast("double").alias("avg_salary")))
 
 
 def salary_band_counts(staff: DataFrame, band: int = 10_000) -> DataFrame:
@@ -223,3 +226,77 @@ def top_earners_by_dept_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_record_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff_record_check(_staff(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DEPT_SQL = """
+dept AS (
+  SELECT dno, count(salary) AS n, round(avg(salary)::DECIMAL(30,10), 2)::DOUBLE AS dept_avg, min(salary) AS min_salary,
+         max(salary) AS max_salary
+  FROM staff WHERE salary IS NOT NULL GROUP BY dno
+),
+dept_sd AS (
+  SELECT d.dno, CASE WHEN d.n > 1 THEN round(sqrt(sum((s.salary - d.dept_avg) ^ 2) / (d.n - 1)), 2)
+                     ELSE 0.0 END AS dept_sd
+  FROM dept d JOIN staff s ON s.dno = d.dno AND s.salary IS NOT NULL GROUP BY d.dno, d.n
+)"""
+
+EMPLOYEES_IN_STATE_SQL = "SELECT empno, name FROM staff WHERE state = 'TX'"
+
+ABOVE_DEPT_AVERAGE_SQL = f"""WITH {_DEPT_SQL}
+SELECT s.empno, s.name, s.salary, d.dept_avg FROM staff s JOIN dept d ON s.dno = d.dno
+WHERE s.salary > 1.5 * d.dept_avg"""
+
+STATE_HEADCOUNT_SQL = "SELECT state, count(*) AS n_employees FROM staff GROUP BY state"
+
+FIXED_WIDTH_REPORT_SQL = """
+SELECT rpad(state, greatest(20, length(state))::INTEGER, ' ')
+       || rpad(n::VARCHAR, greatest(20, length(n::VARCHAR))::INTEGER, ' ') AS line
+FROM (SELECT state, count(*) AS n FROM staff GROUP BY state)"""
+
+SALARY_STDDEV_SQL = "SELECT round(stddev_samp(salary), 2) AS salary_sd FROM staff"
+
+DEPT_SALARY_STDDEV_SQL = f"WITH {_DEPT_SQL} SELECT dno, dept_sd FROM dept_sd"
+
+ABOVE_DEPT_STDDEV_SQL = f"""WITH {_DEPT_SQL}
+SELECT s.empno, s.dno, s.name, s.salary, d.dept_sd FROM staff s JOIN dept_sd d ON s.dno = d.dno
+WHERE s.salary > 1.5 * d.dept_sd"""
+
+DEPT_SALARY_OFFSET_SQL = f"""WITH {_DEPT_SQL}
+SELECT dno, dept_avg, round(dept_avg::DECIMAL(30,10) - (SELECT avg(salary)::DECIMAL(30,10) FROM staff), 2)::DOUBLE AS avg_offset FROM dept"""
+
+DEPT_SALARY_SUMMARY_SQL = f"""WITH {_DEPT_SQL}
+SELECT c.dno, c.n_rows, c.n_distinct_empno, d.min_salary, d.max_salary, d.dept_avg, e.dept_sd
+FROM (SELECT dno, count(*) AS n_rows, count(DISTINCT empno) AS n_distinct_empno FROM staff GROUP BY dno) c
+LEFT JOIN dept d ON c.dno = d.dno LEFT JOIN dept_sd e ON c.dno = e.dno"""
+
+STATE_DEPT_HEADCOUNT_SQL = f"""
+SELECT upper({_st('state')}) AS state, dno, count(*) AS n_employees FROM staff GROUP BY 1, 2"""
+
+STATE_SALARY_AVERAGE_SQL = f"""
+SELECT upper({_st('state')}) AS state, count(*) AS n_employees, round(avg(salary)::DECIMAL(30,10), 2)::DOUBLE AS avg_salary
+FROM staff GROUP BY 1"""
+
+SALARY_BAND_COUNTS_SQL = """
+SELECT dno, (floor(salary / 10000) * 10000)::BIGINT AS band_start, count(*) AS n_employees
+FROM staff WHERE salary IS NOT NULL GROUP BY 1, 2"""
+
+TOP_EARNERS_BY_DEPT_SQL = """
+WITH best AS (
+  SELECT dno, empno, max(salary) AS salary FROM staff WHERE salary IS NOT NULL GROUP BY 1, 2
+),
+named AS (
+  SELECT b.dno, b.empno, b.salary, min(s.name) AS name FROM best b
+  JOIN staff s ON s.dno = b.dno AND s.empno = b.empno AND s.salary = b.salary GROUP BY 1, 2, 3
+)
+SELECT dno, rank, empno, name, salary FROM (
+  SELECT dno, row_number() OVER (PARTITION BY dno ORDER BY salary DESC, empno)::INTEGER AS rank,
+         empno, name, salary FROM named) WHERE rank <= 3"""
+
+STAFF_RECORD_CHECK_SQL = """
+WITH v AS (SELECT empno, name, dno, salary, state, gender, count(*) AS c FROM staff GROUP BY ALL)
+SELECT empno, sum(c)::BIGINT AS n_rows, count(*) AS n_versions,
+       CASE WHEN count(*) = 1 THEN 'repeat' ELSE 'conflict' END AS kind,
+       min(salary) AS min_salary, max(salary) AS max_salary
+FROM v GROUP BY empno HAVING sum(c) > 1"""

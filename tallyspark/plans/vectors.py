@@ -192,3 +192,62 @@ def label_unlabelled_specimens_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def nearest_centroid_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_centroid_accuracy(_samples(spark, data_dir), _centres(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_VALID_SQL = """
+dims AS (SELECT max(len(centroid)) AS d FROM class_centroids),
+valid AS (
+  SELECT s.* FROM specimens s, dims
+  WHERE s.features IS NOT NULL AND len(s.features) = dims.d
+    AND list_bool_and(list_transform(s.features, lambda x: x IS NOT NULL AND isfinite(x)))
+),
+scored AS (
+  SELECT v.sample_id, v.label, v.features, c.class_id, sqrt(list_sum(list_transform(list_zip(v.features, c.centroid), lambda p: (p[1] - p[2]) ^ 2))) AS distance
+  FROM valid v, class_centroids c
+),
+nearest AS (
+  SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY distance, class_id) = 1
+)"""
+
+SPECIMEN_VECTOR_CHECK_SQL = """
+WITH dims AS (SELECT max(len(centroid)) AS d FROM class_centroids)
+SELECT sample_id, reason, n_features FROM (
+  SELECT sample_id, len(features)::INTEGER AS n_features, CASE
+    WHEN features IS NULL THEN 'null_vector'
+    WHEN NOT list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x))) THEN 'null_element'
+    WHEN len(features) <> dims.d THEN 'wrong_length' END AS reason
+  FROM specimens, dims) WHERE reason IS NOT NULL"""
+
+NEAREST_CENTROID_SQL = f"WITH {_VALID_SQL} SELECT sample_id, class_id, distance FROM nearest"
+
+CLASS_SIZES_SQL = f"""WITH {_VALID_SQL}
+SELECT c.class_id, count(n.sample_id) AS n_samples, round(avg(n.distance), 4) AS mean_distance
+FROM class_centroids c LEFT JOIN nearest n ON n.class_id = c.class_id GROUP BY 1"""
+
+NEAREST_CENTROID_ACCURACY_SQL = f"""WITH {_VALID_SQL}
+SELECT label, count(*) AS n_samples, count(*) FILTER (WHERE class_id = label) AS n_correct,
+       round((count(*) FILTER (WHERE class_id = label) / count(*))::DECIMAL(30,10), 4)::DOUBLE AS accuracy
+FROM nearest WHERE label IS NOT NULL GROUP BY 1"""
+
+_FITTED_SQL = """
+train AS (
+  SELECT * FROM specimens WHERE label IS NOT NULL AND features IS NOT NULL AND len(features) = 4
+    AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))
+),
+fitted AS (
+  SELECT label::INTEGER AS class_id,
+         [avg(features[1]), avg(features[2]), avg(features[3]), avg(features[4])] AS centroid,
+         count(*) AS n_samples
+  FROM train GROUP BY 1
+)"""
+
+CLASS_CENTROIDS_FROM_LABELS_SQL = f"WITH {_FITTED_SQL} SELECT * FROM fitted"
+
+LABEL_UNLABELLED_SPECIMENS_SQL = f"""WITH {_FITTED_SQL}
+SELECT sample_id, class_id, distance FROM (
+  SELECT s.sample_id, c.class_id, sqrt(list_sum(list_transform(list_zip(s.features, c.centroid), lambda p: (p[1] - p[2]) ^ 2))) AS distance FROM specimens s, fitted c
+  WHERE s.label IS NULL AND s.features IS NOT NULL AND len(s.features) = 4
+    AND list_bool_and(list_transform(s.features, lambda x: x IS NOT NULL AND isfinite(x))))
+QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY distance, class_id) = 1"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import strip_ws
 from tallyspark.operators.moving import trailing_mean
 from tallyspark.plans._output import output_dir
+from tallyspark.plans._sql import strip as _st
 from tallyspark.sinks.reports import write_table
 from tallyspark.sources.tables import read_table
 from tallyspark.sources.visits import parse_site_visits, site_visits_rejected_rows
@@ -69,3 +70,55 @@ def site_monthly_visits_moving_avg_job(spark: SparkSession, data_dir: str) -> Da
 
 def visits_by_source_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits_by_source_month(_parsed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_VISIT_ROWS_SQL = f"""
+body AS (
+  SELECT *, regexp_replace({_st('first_visits')}, '^"(.*)"$', '\\1') AS fv,
+         regexp_replace({_st('returning_visits')}, '^"(.*)"$', '\\1') AS rv
+  FROM site_visits WHERE coalesce(lower({_st('visit_date')}) <> 'date', true)
+),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match({_st('visit_date')}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+         THEN try_strptime({_st('visit_date')}, '%m/%d/%Y')::DATE END AS d,
+    CASE WHEN regexp_full_match(fv, '[0-9]+') THEN TRY_CAST(fv AS BIGINT) END AS f,
+    CASE WHEN regexp_full_match(rv, '[0-9]+') THEN TRY_CAST(rv AS BIGINT) END AS r
+  FROM body
+),
+visits AS (
+  SELECT site_id, source, d AS visit_date, f AS first_visits, r AS returning_visits FROM typed
+  WHERE d IS NOT NULL AND f IS NOT NULL AND r IS NOT NULL
+)"""
+
+PARSE_SITE_VISITS_SQL = f"WITH {_VISIT_ROWS_SQL} SELECT * FROM visits"
+
+SITE_VISITS_REJECTED_ROWS_SQL = f"""WITH {_VISIT_ROWS_SQL}
+SELECT site_id, visit_date, first_visits, returning_visits,
+       CASE WHEN d IS NULL THEN 'bad_date' ELSE 'bad_count' END AS reason
+FROM typed WHERE d IS NULL OR f IS NULL OR r IS NULL"""
+
+MONTHLY_VISITS_MOVING_AVG_SQL = f"""WITH {_VISIT_ROWS_SQL},
+m AS (SELECT date_trunc('month', visit_date)::DATE AS month, sum(first_visits) AS fv,
+             sum(returning_visits) AS rv FROM visits GROUP BY 1)
+SELECT month,
+  round(avg(fv) OVER (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 2) AS avg_first,
+  round(avg(rv) OVER (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 2) AS avg_returning
+FROM m"""
+
+SITE_MONTHLY_VISITS_MOVING_AVG_SQL = f"""WITH {_VISIT_ROWS_SQL},
+m AS (SELECT site_id, date_trunc('month', visit_date)::DATE AS month, sum(first_visits) AS first_visits,
+             sum(returning_visits) AS returning_visits FROM visits GROUP BY 1, 2)
+SELECT site_id, month, first_visits, returning_visits,
+  round(avg(first_visits) OVER w, 2) AS avg_first, round(avg(returning_visits) OVER w, 2) AS avg_returning
+FROM m WINDOW w AS (PARTITION BY site_id ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)"""
+
+VISITS_BY_SOURCE_MONTH_SQL = f"""WITH {_VISIT_ROWS_SQL}
+SELECT source, month, first_visits, returning_visits,
+       CASE WHEN first_visits + returning_visits <> 0
+            THEN round((returning_visits / (first_visits + returning_visits))::DECIMAL(30,10), 4)::DOUBLE END AS returning_share
+FROM (SELECT {_st('source')} AS source, date_trunc('month', visit_date)::DATE AS month,
+             sum(first_visits) AS first_visits, sum(returning_visits) AS returning_visits
+      FROM visits GROUP BY 1, 2)"""

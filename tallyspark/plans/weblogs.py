@@ -19,6 +19,7 @@ from tallyspark.operators.heavy_hitters import heavy_hitters
 from tallyspark.operators.moving import trailing_mean
 from tallyspark.operators.topk import top_k, top_k_per_group
 from tallyspark.plans._output import output_dir
+from tallyspark.plans._sql import LOG_FIELDS as LOG_FIELDS_SQL
 from tallyspark.sinks.reports import write_keyed_json, write_table
 from tallyspark.sources.access_log import log_fields, parse_access_log, weblog_rejected_lines
 from tallyspark.sources.tables import read_table
@@ -271,3 +272,90 @@ def approx_bytes_percentiles_by_month_job(spark: SparkSession, data_dir: str) ->
 
 def approx_top_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_urls(_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_MB = "1048576.0"
+
+PARSE_ACCESS_LOG_SQL = f"""WITH {LOG_FIELDS_SQL}
+SELECT file_name, line_no, n_tokens::INTEGER AS n_tokens,
+       CASE WHEN n_tokens >= 4 THEN ts_text END AS ts_text, ts, url, status, bytes, browser FROM f"""
+
+WEBLOG_REJECTED_LINES_SQL = f"""WITH {LOG_FIELDS_SQL}
+SELECT file_name, line_no, n_tokens::INTEGER AS n_tokens,
+       CASE WHEN n_tokens = 0 THEN 'empty' WHEN n_tokens = 9 THEN 'no_bytes' ELSE 'short' END AS reason, line
+FROM f WHERE n_tokens < 10"""
+
+MONTHLY_TRAFFIC_SQL = f"""WITH {LOG_FIELDS_SQL}
+SELECT month, count(*) AS n_requests, round(sum(coalesce(bytes, 0)) / {_MB}, 2) AS download_mb
+FROM f WHERE n_tokens >= 10 GROUP BY 1"""
+
+NOT_FOUND_REQUESTS_SQL = f"""WITH {LOG_FIELDS_SQL}
+SELECT ts_text, url FROM f WHERE n_tokens >= 9 AND status = '404'"""
+
+CALENDAR_MONTH_TRAFFIC_SQL = f"""WITH {LOG_FIELDS_SQL}
+SELECT split_part(time_token, '/', 2) AS month_name, count(*) AS n_requests,
+       round(sum(coalesce(CASE WHEN regexp_full_match(status, '[+-]?[0-9]+') THEN TRY_CAST(status AS BIGINT) END, 0))
+             / {_MB}, 2) AS status_sum_mb,
+       round(sum(coalesce(bytes, 0)) / {_MB}, 2) AS download_mb
+FROM f WHERE n_tokens >= 9 GROUP BY 1"""
+
+TOP_BROWSER_SQL = f"""WITH {LOG_FIELDS_SQL}
+SELECT browser, count(*) AS n_requests FROM f WHERE n_tokens >= 3 GROUP BY 1
+ORDER BY n_requests DESC, browser LIMIT 1"""
+
+BROWSER_SHARE_SQL = f"""WITH {LOG_FIELDS_SQL}
+SELECT browser, n_requests, round((n_requests / sum(n_requests) OVER ())::DECIMAL(30,10), 4)::DOUBLE AS share FROM (
+  SELECT browser, count(*) AS n_requests FROM f WHERE n_tokens >= 3 GROUP BY 1)"""
+
+DAILY_TRAFFIC_SQL = f"""WITH {LOG_FIELDS_SQL}
+SELECT ts::DATE AS day, count(*) AS n_requests,
+       count(*) FILTER (WHERE status LIKE '4%' OR status LIKE '5%') AS n_errors,
+       round(sum(coalesce(bytes, 0)) / {_MB}, 2) AS download_mb
+FROM f WHERE n_tokens >= 10 AND ts IS NOT NULL GROUP BY 1"""
+
+HOURLY_TRAFFIC_PROFILE_SQL = f"""WITH {LOG_FIELDS_SQL}
+SELECT hour(ts)::INTEGER AS hour, count(*) AS n_requests, round(avg(bytes)::DECIMAL(30,10), 2)::DOUBLE AS avg_bytes
+FROM f WHERE n_tokens >= 10 AND ts IS NOT NULL GROUP BY 1"""
+
+STATUS_COUNTS_BY_MONTH_SQL = f"""WITH {LOG_FIELDS_SQL}
+SELECT month, status, count(*) AS n_requests FROM f WHERE n_tokens >= 10 GROUP BY 1, 2"""
+
+TOP_NOT_FOUND_URLS_SQL = f"""WITH {LOG_FIELDS_SQL}
+SELECT rank, url, n_requests FROM (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, url)::INTEGER AS rank, url, count(*) AS n_requests
+  FROM f WHERE n_tokens >= 9 AND status = '404' GROUP BY url) WHERE rank <= 20"""
+
+TOP_URLS_BY_MONTH_SQL = f"""WITH {LOG_FIELDS_SQL}
+SELECT month, rank, path, n_requests FROM (
+  SELECT month, row_number() OVER (PARTITION BY month ORDER BY count(*) DESC, path)::INTEGER AS rank,
+         path, count(*) AS n_requests
+  FROM f WHERE n_tokens >= 10 GROUP BY month, path) WHERE rank <= 10"""
+
+HOST_REQUEST_COUNTS_SQL = f"""WITH {LOG_FIELDS_SQL}
+SELECT host, count(*) AS n_requests, count(*) FILTER (WHERE status = '404') AS n_not_found,
+       sum(coalesce(bytes, 0))::BIGINT AS total_bytes, min(ts) AS first_ts, max(ts) AS last_ts
+FROM f WHERE n_tokens >= 10 GROUP BY 1"""
+
+MONTHLY_TRAFFIC_MOVING_AVG_SQL = f"""WITH {LOG_FIELDS_SQL},
+m AS (SELECT date_trunc('month', ts)::DATE AS month, count(*) AS n_requests,
+             sum(coalesce(bytes, 0)) / {_MB} AS mb
+      FROM f WHERE n_tokens >= 10 AND ts IS NOT NULL GROUP BY 1)
+SELECT month, n_requests, round(mb, 2) AS mb, round(avg(n_requests) OVER w, 2) AS avg_requests,
+       round(avg(mb) OVER w, 2) AS avg_mb
+FROM m WINDOW w AS (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)"""
+
+LATE_LOG_LINES_BY_DAY_SQL = f"""WITH {LOG_FIELDS_SQL},
+d AS (
+  SELECT CASE WHEN regexp_full_match(right(file_name, 8), '[0-9]{{8}}')
+              THEN try_strptime(right(file_name, 8), '%Y%m%d')::DATE END AS file_day, ts::DATE AS day
+  FROM f WHERE ts IS NOT NULL
+)
+SELECT file_day, count(*) AS n_lines, count(*) FILTER (WHERE file_day > day) AS n_late,
+       max(file_day - day) FILTER (WHERE file_day > day)::INTEGER AS max_lag_days
+FROM d WHERE file_day IS NOT NULL GROUP BY 1 HAVING count(*) FILTER (WHERE file_day > day) > 0"""
+
+DEDUP_WEBLOG_DELIVERIES_SQL = """
+SELECT file_name, line_no, any_value(line) AS line, any_value(received_at) AS received_at
+FROM weblog_lines GROUP BY 1, 2"""
