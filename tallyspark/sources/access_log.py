@@ -24,7 +24,8 @@ def log_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """All positional fields of each line, next to the input columns.
 
     Adds ``n_tokens``, ``host``, ``time_token`` (raw token 4), ``ts_text``, ``ts``
-    (local time as timestamp_ntz), ``month`` (``Mon-yyyy`` from the text), ``url``,
+    (local time as timestamp_ntz), ``month`` (``Mon-yyyy`` from the text),
+    ``utc_offset`` (token 5 without ``]``, e.g. ``-0500``), ``url``,
     ``path`` (URL before ``?``), ``status``, ``bytes_token``, ``bytes`` and
     ``browser``. The token array is computed once per row.
     """
@@ -39,6 +40,7 @@ def log_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.regexp_replace(t4, r"^\[", "").alias("ts_text"),
         log_time(F.regexp_replace(t4, r"^\[", "")).alias("ts"),
         log_month_key(t4).alias("month"),
+        F.regexp_replace(token("_tok", 5), r"\]$", "").alias("utc_offset"),
         url.alias("url"),
         prefix_before(url, "?").alias("path"),
         token("_tok", 9).alias("status"),
