@@ -77,40 +77,43 @@ def kmeans_centroids(samples: DataFrame, centres: list[tuple[int, list[float]]],
                      max_rounds: int = 20) -> tuple[list[tuple[int, list[float], int]], int]:
     """Lloyd's iteration from the given centres.
 
-    Each round is one distributed pass: samples are scored against the current and
-    the previous centres in one projection, and per-class element sums, counts and
-    the number of samples whose class changed are aggregated together. Only those
-    per-class totals (one row per class) come back to the driver. Stops after the
-    first round in which no sample changes class, or after ``max_rounds``.
+    Each round is one distributed pass and one stage: samples are scored against
+    the current and the previous centres in one projection, and per-class element
+    sums, counts and the number of samples whose class changed are accumulated as
+    conditional sums of a single global aggregation (one small row per task is
+    merged). Only those totals come back to the driver. Stops after the first round
+    in which no sample changes class, or after ``max_rounds``.
     Returns ``[(class_id, centre, n_samples)]`` and the number of rounds run.
     """
     dims = _dims(centres)
+    ids = [cid for cid, _ in centres]
     valid = valid_samples(samples, dims).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        current = centres
-        previous = None
+        current, previous = centres, None
         counts: dict[int, int] = {}
         rounds = 0
         for rounds in range(1, max_rounds + 1):
-            scored = valid.withColumn("_new", nearest_struct("features", current).getField("class_id"))
+            new = nearest_struct("features", current).getField("class_id")
+            scored = valid.withColumn("_new", new)
             if previous is None:
-                changed = F.lit(1)
+                changed = F.count(F.lit(1))
             else:
                 old = nearest_struct("features", previous).getField("class_id")
-                changed = F.when(old != F.col("_new"), 1).otherwise(0)
-            rows = (scored.withColumn("_changed", changed)
-                    .groupBy("_new").agg(F.count(F.lit(1)).alias("n"), F.sum("_changed").alias("c"),
-                                         *vector_mean_columns("features", dims))
-                    .collect())
-            totals = {r["_new"]: r for r in rows}
-            n_changed = sum(r["c"] for r in rows)
-            counts = {cid: (totals[cid]["n"] if cid in totals else 0) for cid, _ in current}
+                changed = F.count(F.when(old != F.col("_new"), F.lit(1)))
+            sums = []
+            for cid in ids:
+                mine = F.col("_new") == cid
+                sums.append(F.count(F.when(mine, F.lit(1))).alias(f"n_{cid}"))
+                sums += [F.sum(F.when(mine, F.get(F.col("features"), i))).alias(f"s_{cid}_{i}")
+                         for i in range(dims)]
+            totals = scored.agg(changed.alias("_changed"), *sums).first()
+            counts = {cid: totals[f"n_{cid}"] for cid in ids}
             updated = []
             for cid, centre in current:
-                r = totals.get(cid)
-                updated.append((cid, [r[f"_s{i}"] / r["n"] for i in range(dims)] if r else centre))
+                n = counts[cid]
+                updated.append((cid, [totals[f"s_{cid}_{i}"] / n for i in range(dims)] if n else centre))
             previous, current = current, updated
-            if n_changed == 0:
+            if totals["_changed"] == 0:
                 break
         return [(cid, c, counts.get(cid, 0)) for cid, c in current], rounds
     finally:
