@@ -10,25 +10,35 @@ from tallyspark.functions.text import _col
 LOG_TIME_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
+# English month abbreviations in calendar order, three letters each.
+MONTH_ABBREVIATIONS = "JanFebMarAprMayJunJulAugSepOctNovDec"
+
+
+def month_number(abbrev) -> Column:
+    """1-12 for an English month abbreviation (any case), else null."""
+    a = F.upper(_col(abbrev))
+    pos = F.instr(F.lit(MONTH_ABBREVIATIONS.upper()), a)
+    return F.when((F.length(a) == 3) & (pos % 3 == 1), ((pos + 2) / 3).cast("int"))
+
+
 def log_time(ts_text) -> Column:
     """Local time of an access-log time text such as ``01/Jan/2023:01:27:05 +0000``.
 
     The first 20 characters are read as ``dd/MMM/yyyy:HH:mm:ss`` (English month
     abbreviation) and returned as ``timestamp_ntz``; the UTC offset is ignored, so
-    the value is the server's wall-clock time. The date part goes through the date
-    parser (which checks month names and day-of-month) and the time of day is built
-    with ``try_make_timestamp_ntz``, so no time-zone or DST rule can move it.
-    Anything that does not parse gives null.
+    the value is the server's wall-clock time. The fields sit at fixed positions, so
+    they are cut out with ``substring`` and assembled with ``try_make_timestamp_ntz``,
+    which also rejects impossible dates such as 30 February; no time-zone or DST
+    rule can move the value. Anything that does not parse gives null.
     """
     head = F.substring(_col(ts_text), 1, 20)
-    day = F.try_to_date(F.substring(head, 1, 11), "dd/MMM/yyyy")
 
-    def part(start: int) -> Column:
-        return F.substring(head, start, 2).try_cast("int")
+    def part(start: int, length: int = 2) -> Column:
+        return F.substring(head, start, length).try_cast("int")
 
     return F.when(
         head.rlike(LOG_TIME_SHAPE),
-        F.try_make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+        F.try_make_timestamp_ntz(part(8, 4), month_number(F.substring(head, 4, 3)), part(1),
                                  part(13), part(16), part(19)),
     )
 

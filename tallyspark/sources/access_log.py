@@ -27,9 +27,13 @@ def log_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     (local time as timestamp_ntz), ``month`` (``Mon-yyyy`` from the text),
     ``utc_offset`` (token 5 without ``]``, e.g. ``-0500``), ``url``,
     ``path`` (URL before ``?``), ``status``, ``bytes_token``, ``bytes`` and
-    ``browser``. The token array is computed once per row.
+    ``browser``.
+
+    The token array is produced by a one-row ``explode`` so that it is computed once
+    per row: filters on the derived fields (``n_tokens >= 10``, ``ts is not null``)
+    then read the array instead of re-running the tokeniser inside the filter.
     """
-    with_tokens = lines.withColumn("_tok", tokens(line_col))
+    with_tokens = lines.select(*lines.columns, F.explode(F.array(tokens(line_col))).alias("_tok"))
     t4 = token("_tok", 4)
     url = token("_tok", 7)
     return with_tokens.select(
