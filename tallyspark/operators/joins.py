@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Narrow lookups (a key and one or two values) of this many rows stay well under
-# the default broadcast size limits.
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+# A narrow lookup (a key and one or two short values) of this many rows is a few
+# tens of megabytes once hashed: small enough to copy to every executor.
+DEFAULT_MAX_BROADCAST_ROWS = 250_000
 
 
 def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:

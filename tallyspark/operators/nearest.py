@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from tallyspark.functions.vectors import euclidean_to
 
 MAX_CENTROIDS = 10_000
+# Up to this many centres the distances are inlined as arithmetic on literals;
+# beyond it one literal array of centres is scanned with higher-order functions,
+# which keeps the generated code small.
+INLINE_CENTRES = 64
 
 
 def collect_centroids(centroids: DataFrame, id_col: str = "class_id", vec_col: str = "centroid",
@@ -48,6 +52,13 @@ def nearest_struct(features: str, centres: list[tuple[int, list[float]]]) -> Col
     if not centres:
         return F.struct(F.lit(None).cast("double").alias("distance"),
                         F.lit(None).cast("int").alias("class_id"))
+    if len(centres) > INLINE_CENTRES:
+        table = F.array(*[F.struct(F.lit(cid).alias("class_id"),
+                                   F.array(*[F.lit(float(x)) for x in c]).alias("centre"))
+                          for cid, c in centres])
+        scored = F.transform(table, lambda t: F.struct(
+            array_distance(features, t["centre"]).alias("distance"), t["class_id"].alias("class_id")))
+        return F.array_min(scored)
     cands = [F.struct(euclidean_to(features, c).alias("distance"), F.lit(cid).alias("class_id"))
              for cid, c in centres]
     return cands[0] if len(cands) == 1 else F.least(*cands)

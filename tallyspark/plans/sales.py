@@ -197,8 +197,12 @@ def parse_order_records_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def order_records_quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rows that cannot enter revenue figures to ``quarantine`` and the rows
+    that can to ``valid``; returns the quarantine table."""
     out = output_dir(spark, "order_records_quarantine", out_dir)
-    return write_table(order_records_quarantine(_orders(spark, data_dir)), f"{out}/quarantine")
+    raw = _orders(spark, data_dir)
+    write_table(valid_orders(parse_order_records(raw)), f"{out}/valid")
+    return write_table(order_records_quarantine(raw), f"{out}/quarantine")
 
 
 def dedup_order_records_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,6 +17,8 @@ from tallyspark.functions.vectors import vector_problem
 from tallyspark.operators.nearest import (
     array_distance, assign_nearest, collect_centroids, nearest_struct, vector_mean_columns,
 )
+from tallyspark.plans._output import output_dir
+from tallyspark.sinks.reports import write_table
 from tallyspark.sources.tables import read_table
 
 TRAINING_DIMS = 4
@@ -158,8 +160,11 @@ def _centres(spark: SparkSession, data_dir: str) -> list[tuple[int, list[float]]
     return collect_centroids(_centroids(spark, data_dir))
 
 
-def specimen_vector_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return specimen_vector_check(_samples(spark, data_dir), _centres(spark, data_dir))
+def specimen_vector_check_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the samples that classification must reject to a quarantine table."""
+    out = output_dir(spark, "specimen_vector_check", out_dir)
+    checked = specimen_vector_check(_samples(spark, data_dir), _centres(spark, data_dir))
+    return write_table(checked, f"{out}/quarantine")
 
 
 def nearest_centroid_job(spark: SparkSession, data_dir: str) -> DataFrame:

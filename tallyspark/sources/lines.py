@@ -34,6 +34,37 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         "line")
 
 
+def read_delimited(spark: SparkSession, path: str, fields: dict[str, int],
+                   header_marker: tuple[str, str] | None = None) -> DataFrame:
+    """Text files split at every comma, quotes being ordinary characters.
+
+    ``fields`` maps output names to 0-based positions; a missing position gives null.
+    ``header_marker=(column, word)`` drops lines whose ``column`` equals ``word``
+    ignoring case and surrounding white space, wherever they occur. This is the
+    plain split legacy jobs used; see ``read_csv_lines`` for quote-aware reading.
+    """
+    from tallyspark.functions.text import strip_ws
+
+    lines = read_text_lines(spark, path)
+    parts = F.split(F.col("line"), ",", -1)
+    out = lines.select("file_name", "line_no",
+                       *[F.get(parts, pos).alias(name) for name, pos in fields.items()])
+    if header_marker:
+        col, word = header_marker
+        out = out.filter(~F.coalesce(F.lower(strip_ws(col)) == word.lower(), F.lit(False)))
+    return out
+
+
+def read_centroids_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A centroid file (header line, then one centre per line, every field a number)
+    as ``class_id, centroid``; the class id is the 1-based position after the header."""
+    from tallyspark.functions.text import strip_ws
+
+    lines = read_text_lines(spark, path).filter((F.col("line_no") > 1) & (strip_ws("line") != ""))
+    values = F.transform(F.split(F.col("line"), ","), lambda x: strip_ws(x).try_cast("double"))
+    return lines.select((F.col("line_no") - 1).cast("int").alias("class_id"), values.alias("centroid"))
+
+
 def read_csv_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Quote-aware CSV files as string columns plus ``file_name`` and ``line_no``.
 

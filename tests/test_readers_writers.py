@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.plans import sales, staff
 from tallyspark.sinks.reports import keyed_json_lines, write_fixed_width, write_keyed_json
-from tallyspark.sources.lines import read_csv_lines, read_text_lines
+from tallyspark.sources.lines import read_centroids_csv, read_csv_lines, read_delimited, read_text_lines
 from tallyspark.sources.orders import parse_order_records
 from tallyspark.sources.tables import read_table
 from tests import rows
@@ -75,3 +75,20 @@ def test_report_jobs_write_and_return_the_stored_table(spark, sf001, out_dir):
     assert table.count() == read_table(spark, sf001, "staff").select("state").distinct().count()
     lines = spark.read.text(f"{out_dir}/report").count()
     assert lines == table.count()
+
+
+def test_delimited_reader_splits_on_every_comma(spark, out_dir):
+    os.makedirs(out_dir)
+    with open(os.path.join(out_dir, "roster.csv"), "w") as fh:
+        fh.write("empno,name,dno\n7,\"Doe, J\",4\nEMPNO,x,y\n8,Roe,\n")
+    got = read_delimited(spark, out_dir, {"empno": 0, "name": 1, "dno": 2}, ("empno", "empno")).collect()
+    assert sorted((r.line_no, r.empno, r.name, r.dno) for r in got) == [
+        (2, "7", '"Doe', ' J"'), (4, "8", "Roe", "")]
+
+
+def test_centroid_file_reader_numbers_classes_by_position(spark, out_dir):
+    os.makedirs(out_dir)
+    with open(os.path.join(out_dir, "classes.csv"), "w") as fh:
+        fh.write("a,b\n1.5, 2\n0, -1.25")
+    got = sorted((r.class_id, r.centroid) for r in read_centroids_csv(spark, out_dir).collect())
+    assert got == [(1, [1.5, 2.0]), (2, [0.0, -1.25])]

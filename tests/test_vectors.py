@@ -69,3 +69,16 @@ def test_empty_class_keeps_its_centre(spark):
     assert sizes == {(1, 2, 2.0), (2, 0, None)}
     acc = {tuple(r) for r in vectors.nearest_centroid_accuracy(samples, centres).collect()}
     assert acc == {(1, 1, 1, 1.0), (2, 1, 0, 0.0)}
+
+
+def test_many_centres_use_the_array_form_with_the_same_result(spark):
+    from tallyspark.operators import nearest
+    centres = [(i + 1, [float(i), float(i % 7)]) for i in range(100)]
+    samples = rows.specimens(spark, [(j, [j * 0.37, (j * 13) % 7 * 1.0], None) for j in range(200)])
+    many = {r.sample_id: (r.class_id, round(r.distance, 9))
+            for r in vectors.nearest_centroid(samples, centres).collect()}
+    for sid, (cid, dist) in many.items():
+        x = [sid * 0.37, (sid * 13) % 7 * 1.0]
+        want = min((((x[0] - c[0]) ** 2 + (x[1] - c[1]) ** 2) ** 0.5, k) for k, c in centres)
+        assert (cid, dist) == (want[1], round(want[0], 9))
+    assert nearest.INLINE_CENTRES < len(centres)
