@@ -1,6 +1,6 @@
-"""Fragments for the DuckDB reference SQL kept beside each report.
+"""Fragments for the DuckDB expected-result SQL kept beside each report.
 
-The reference SQL states, in plain SQL over the same tables, what each report
+The expected-result SQL states, in plain SQL over the same tables, what each report
 returns; the tests run it in DuckDB and compare. It is never executed by the jobs.
 """
 

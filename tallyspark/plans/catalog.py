@@ -67,7 +67,7 @@ def category_price_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_price_stats(parse_catalog_lines(_lines(spark, data_dir)))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
 

@@ -273,7 +273,7 @@ def unmatched_store_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame
     return unmatched_store_revenue(_parsed(spark, data_dir), _stores(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 
 ORDER_ROWS_SQL = f"""

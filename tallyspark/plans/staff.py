@@ -228,7 +228,7 @@ def staff_record_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff_record_check(_staff(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _DEPT_SQL = """
 dept AS (

@@ -202,7 +202,7 @@ def nearest_centroid_accuracy_job(spark: SparkSession, data_dir: str) -> DataFra
     return nearest_centroid_accuracy(_samples(spark, data_dir), _centres(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _VALID_SQL = """
 dims AS (SELECT max(len(centroid)) AS d FROM class_centroids),

@@ -72,7 +72,7 @@ def visits_by_source_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits_by_source_month(_parsed(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _VISIT_ROWS_SQL = f"""
 body AS (

@@ -274,7 +274,7 @@ def approx_top_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_urls(_lines(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _MB = "1048576.0"
 

@@ -1,4 +1,4 @@
-"""Every report against its DuckDB reference SQL, on the generated tables and on
+"""Every report against its DuckDB expected-result SQL, on the generated tables and on
 the small copy with nulls, repeated rows and repeated keys."""
 
 import os
@@ -19,7 +19,7 @@ for module in (catalog, visits, sales, staff, vectors, weblogs):
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES)
-def test_report_matches_reference_sql(spark, data_root, dataset, job, sql):
+def test_report_matches_expected_sql(spark, data_root, dataset, job, sql):
     data = os.path.join(data_root, dataset)
     df = job(spark, data)
     cols, expected = duckdb_rows(data, sql)
