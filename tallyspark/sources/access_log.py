@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.dates import log_time, log_month_key
 from tallyspark.functions.numbers import base10_int
 from tallyspark.functions.text import prefix_before, token, token_from_end, tokens
+from tallyspark.operators.once import with_columns_once
 
 PARSED_COLUMNS = ["file_name", "line_no", "n_tokens", "ts_text", "ts", "url", "status", "bytes", "browser"]
 
@@ -29,11 +30,11 @@ def log_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``path`` (URL before ``?``), ``status``, ``bytes_token``, ``bytes`` and
     ``browser``.
 
-    The token array is produced by a one-row ``explode`` so that it is computed once
-    per row: filters on the derived fields (``n_tokens >= 10``, ``ts is not null``)
-    then read the array instead of re-running the tokeniser inside the filter.
+    The token array is computed once per row (``with_columns_once``): filters on the
+    derived fields (``n_tokens >= 10``, ``ts is not null``) read the array instead of
+    re-running the tokeniser inside the filter.
     """
-    with_tokens = lines.select(*lines.columns, F.explode(F.array(tokens(line_col))).alias("_tok"))
+    with_tokens = with_columns_once(lines, {"_tok": tokens(line_col)})
     t4 = token("_tok", 4)
     url = token("_tok", 7)
     return with_tokens.select(

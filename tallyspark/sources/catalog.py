@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.numbers import base10_int
 from tallyspark.functions.text import strip_ws
+from tallyspark.operators.once import with_columns_once
 from tallyspark.sources.csv_text import first_field, split_fields, well_formed
 
 N_FIELDS = 5
@@ -20,14 +21,16 @@ HEADER_MARKER = "product_id"
 
 def classify_catalog_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields and ``reason`` (null for a product line;
-    else ``blank``, ``header`` or ``malformed``)."""
-    f = split_fields("line", N_FIELDS)
-    ok = well_formed("line", N_FIELDS)
-    product_id = F.when(ok, base10_int(F.get(f, 0)))
+    else ``blank``, ``header`` or ``malformed``). The line is split once."""
+    parsed = with_columns_once(lines, {"_f": split_fields("line", N_FIELDS),
+                                       "_ok": well_formed("line", N_FIELDS),
+                                       "_first": first_field("line")})
+    f = F.col("_f")
+    product_id = F.when(F.col("_ok"), base10_int(F.get(f, 0)))
     reason = (F.when(strip_ws("line") == "", "blank")
-              .when(F.lower(first_field("line")) == HEADER_MARKER, "header")
+              .when(F.lower("_first") == HEADER_MARKER, "header")
               .when(product_id.isNull(), "malformed"))
-    return lines.select(
+    return parsed.select(
         "file_name", "line_no",
         product_id.alias("product_id"),
         F.get(f, 1).alias("product_name"),

@@ -30,13 +30,22 @@ def unquote(field) -> Column:
                   F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
-def split_fields(line, n_fields: int) -> Column:
-    """The first ``n_fields`` fields of a well-formed line, unquoted and stripped.
+def split_raw(line, n_fields: int) -> Column:
+    """The first ``n_fields`` raw fields of a well-formed line, quotes still on.
 
     Each match consumes its trailing comma, so empty fields are never skipped.
     """
-    raw = F.regexp_extract_all(_col(line), F.lit(rf"({FIELD})(?:,|$)"), 1)
-    return F.transform(F.slice(raw, 1, n_fields), lambda f: strip_ws(unquote(f)))
+    return F.slice(F.regexp_extract_all(_col(line), F.lit(rf"({FIELD})(?:,|$)"), 1), 1, n_fields)
+
+
+def field(raw, i: int) -> Column:
+    """Field ``i`` (0-based) of a ``split_raw`` array, unquoted and stripped."""
+    return strip_ws(unquote(F.get(_col(raw), i)))
+
+
+def split_fields(line, n_fields: int) -> Column:
+    """The first ``n_fields`` fields of a well-formed line, unquoted and stripped."""
+    return F.transform(split_raw(line, n_fields), lambda f: strip_ws(unquote(f)))
 
 
 def first_field(line) -> Column:

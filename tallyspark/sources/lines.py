@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.joins import lookup_join
+from tallyspark.operators.once import with_columns_once
 from tallyspark.sources.csv_text import split_fields
 
 
@@ -68,15 +69,17 @@ def read_centroids_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Quote-aware CSV files as string columns plus ``file_name`` and ``line_no``.
 
+    Fields are unquoted and stripped of surrounding white space; an empty field is
+    an empty string.
+
     Lines that are not well formed or have a different field count get null fields
     and ``well_formed = false`` so that callers can quarantine them.
     """
     from tallyspark.sources.csv_text import well_formed
 
-    lines = read_text_lines(spark, path)
-    fields = split_fields("line", len(columns))
-    ok = well_formed("line", len(columns))
+    lines = with_columns_once(read_text_lines(spark, path),
+                              {"_f": split_fields("line", len(columns)), "_ok": well_formed("line", len(columns))})
     return lines.select(
         "file_name", "line_no",
-        *[F.when(ok, F.get(fields, i)).alias(name) for i, name in enumerate(columns)],
-        ok.alias("well_formed"))
+        *[F.when(F.col("_ok"), F.get("_f", i)).alias(name) for i, name in enumerate(columns)],
+        F.col("_ok").alias("well_formed"))
