@@ -16,7 +16,7 @@ from tallyspark.plans._output import output_dir
 from tallyspark.streaming.orders import start_channel_revenue
 from tallyspark.streaming.sources import table_stream
 from tallyspark.streaming.weblog import (
-    start_hourly_requests, start_monthly_traffic, start_not_found_requests, start_weblog_ingest,
+    latest_version, start_hourly_requests, start_monthly_traffic, start_not_found_requests, start_weblog_ingest,
 )
 
 REQUEST_SCHEMA = T.StructType([
@@ -31,12 +31,15 @@ CHANNEL_SCHEMA = "channel string, n_orders bigint, revenue double"
 HOURLY_SCHEMA = "hour_start timestamp, hour_end timestamp, n_requests bigint"
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A written table, or an empty one with ``schema`` when nothing was written yet."""
+def _read(spark: SparkSession, path: str, schema, versioned: bool = False) -> DataFrame:
+    """A written table (its newest version when ``versioned``), or an empty one with
+    ``schema`` when nothing was written yet."""
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in path and not os.path.exists(local):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
+    if versioned:
+        return latest_version(df)
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
 
@@ -64,7 +67,7 @@ def streaming_monthly_traffic_job(spark: SparkSession, data_dir: str, out_dir: s
     out = output_dir(spark, "streaming_monthly_traffic", out_dir)
     _wait(start_monthly_traffic(table_stream(spark, data_dir, "weblog_lines"), f"{out}/monthly",
                                 f"{out}/quarantine", f"{out}/checkpoints/monthly"))
-    return _read(spark, f"{out}/monthly", MONTHLY_SCHEMA)
+    return _read(spark, f"{out}/monthly", MONTHLY_SCHEMA, versioned=True)
 
 
 def streaming_hourly_requests_late_data_job(spark: SparkSession, data_dir: str,
@@ -81,4 +84,4 @@ def streaming_channel_revenue_job(spark: SparkSession, data_dir: str, out_dir: s
     out = output_dir(spark, "streaming_channel_revenue", out_dir)
     _wait(start_channel_revenue(table_stream(spark, data_dir, "order_records"), f"{out}/channels",
                                 f"{out}/quarantine", f"{out}/checkpoints/channels"))
-    return _read(spark, f"{out}/channels", CHANNEL_SCHEMA)
+    return _read(spark, f"{out}/channels", CHANNEL_SCHEMA, versioned=True)

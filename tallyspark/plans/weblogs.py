@@ -9,7 +9,7 @@ conversion.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import file_day, log_month_name
@@ -61,6 +61,11 @@ def calendar_month_traffic(lines: DataFrame) -> DataFrame:
                  _mb(F.sum(_bytes_or_zero())).alias("download_mb")))
 
 
+def browser_counts(lines: DataFrame) -> DataFrame:
+    """Lines per browser name (lines with at least three tokens)."""
+    return _browser_counts(lines)
+
+
 def _browser_counts(lines: DataFrame) -> DataFrame:
     return (log_fields(lines).filter(F.col("n_tokens") >= 3)
             .groupBy("browser").agg(F.count(F.lit(1)).alias("n_requests")))
@@ -72,12 +77,13 @@ def top_browser(lines: DataFrame) -> DataFrame:
             .select("browser", "n_requests"))
 
 
-def browser_share(lines: DataFrame) -> DataFrame:
-    """Requests and share per browser name. The total is summed over the aggregated
-    table (one row per browser name), never over raw lines."""
-    counts = _browser_counts(lines)
-    total = F.sum("n_requests").over(Window.partitionBy())
-    return counts.withColumn("share", F.round(F.col("n_requests") / total, 4))
+def browser_share(counts: DataFrame) -> DataFrame:
+    """Share of all counted lines per browser, from per-browser counts (see
+    ``browser_counts``). The total is one distributed sum over those counts, used as
+    a literal, so no task ever holds every browser name."""
+    total = counts.agg(F.sum("n_requests")).first()[0]
+    share = F.round(F.col("n_requests") / F.lit(total), 4) if total else F.lit(None).cast("double")
+    return counts.withColumn("share", share)
 
 
 def daily_traffic(lines: DataFrame) -> DataFrame:
@@ -221,8 +227,12 @@ def top_browser_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_browser(_lines(spark, data_dir))
 
 
-def browser_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return browser_share(_lines(spark, data_dir))
+def browser_share_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Counts are stored once in the shared folder; the total and the shares are
+    then computed from the stored counts instead of re-reading the logs."""
+    out = output_dir(spark, "browser_share", out_dir)
+    counts = write_table(browser_counts(_lines(spark, data_dir)), f"{out}/counts")
+    return browser_share(counts)
 
 
 def daily_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,12 @@ def start_channel_revenue(orders: DataFrame, result_path: str, quarantine_path:
     """Keep the channel revenue table current and quarantine rows with bad amounts.
 
     Header rows never count. Totals are exact decimals in the state store and are
-    rounded only when the result table is rewritten after each trigger.
+    rounded only when a trigger publishes the complete result as a new version,
+    ``batch_id=<n>`` (read the newest with ``latest_version``).
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         (batch.select("channel", "n_orders", F.round("total", 2).cast("double").alias("revenue"))
-         .write.mode("overwrite").parquet(result_path))
+         .write.mode("overwrite").parquet(f"{result_path}/batch_id={batch_id}"))
 
     totals = (channel_totals(orders).writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", f"{checkpoint}/totals").trigger(**trigger_args(trigger)).start())

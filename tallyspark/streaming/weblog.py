@@ -13,6 +13,12 @@ MB = 1048576.0
 REJECT_COLUMNS = ["file_name", "line_no", "n_tokens", "reason", "line"]
 
 
+def latest_version(df: DataFrame) -> DataFrame:
+    """Rows of the newest ``batch_id`` version of a versioned result table."""
+    newest = df.agg(F.max("batch_id")).first()[0]
+    return df.filter(F.col("batch_id") == newest).drop("batch_id")
+
+
 def _reason() -> Column:
     n = F.col("n_tokens")
     return F.when(n == 0, "empty").when(n == 9, "no_bytes").otherwise("short")
@@ -67,13 +73,13 @@ def start_monthly_traffic(lines: DataFrame, result_path: str, quarantine_path: s
     """Keep the monthly traffic table current and quarantine short lines.
 
     Exact totals live in the streaming state store (restored from the checkpoint on
-    restart); each trigger rewrites the small result table from the complete state,
-    so the table is always the whole-stream result so far. Months are few, so the
-    state stays small without a watermark.
+    restart). Each trigger publishes the complete result as a new version,
+    ``batch_id=<n>``; ``latest_version`` reads the newest one. Months are few, so
+    the state stays small without a watermark.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         (batch.select("month", "n_requests", F.round(F.col("total_bytes") / F.lit(MB), 2).alias("download_mb"))
-         .write.mode("overwrite").parquet(result_path))
+         .write.mode("overwrite").parquet(f"{result_path}/batch_id={batch_id}"))
 
     totals = (monthly_totals(lines).writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", f"{checkpoint}/totals").trigger(**trigger_args(trigger)).start())
