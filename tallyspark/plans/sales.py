@@ -100,6 +100,14 @@ def monthly_revenue_moving_avg(parsed: DataFrame, window_size: int = 3) -> DataF
                            F.round("_avg", 2).cast("double").alias("avg_revenue"))
 
 
+def channel_month_revenue(parsed: DataFrame) -> DataFrame:
+    """Order lines and gross revenue per channel and order month, over valid rows
+    whose date reads as ``M/d/yyyy`` (optionally with a time) or ``yyyy-MM-dd``."""
+    dated = valid_orders(parsed).withColumn("_d", order_date()).filter(F.col("_d").isNotNull())
+    return (dated.groupBy(channel_key().alias("channel"), F.trunc("_d", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_orders"), _revenue()))
+
+
 # ---------------------------------------------------------------- store reports
 
 def store_lookup_last_wins(stores: DataFrame) -> DataFrame:
@@ -135,6 +143,20 @@ def state_revenue(parsed: DataFrame, stores: DataFrame) -> DataFrame:
     return matched.groupBy("state").agg(F.sum("_amount").cast("double").alias("revenue"))
 
 
+def state_revenue_share(parsed: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each state's gross revenue and its share of all matched revenue (4 places).
+
+    The total is one distributed sum over the per-state table, used as a literal."""
+    per_store = _per_store(parsed).filter(F.col("store_id").isNotNull())
+    matched = lookup_join(per_store, store_lookup_last_wins(stores), "store_id")
+    per_state = matched.groupBy("state").agg(F.sum("_amount").alias("_revenue"))
+    total = per_state.agg(F.sum("_revenue")).first()[0]
+    # Divide as doubles: a decimal quotient would be cut to six places before rounding.
+    share = (F.round(F.col("_revenue").cast("double") / F.lit(float(total)), 4) if total
+             else F.lit(None).cast("double"))
+    return per_state.select("state", F.col("_revenue").cast("double").alias("revenue"), share.alias("share"))
+
+
 def state_channel_revenue(parsed: DataFrame, stores: DataFrame) -> DataFrame:
     keyed = valid_orders(parsed).withColumn("channel", channel_key())
     per_store = _per_store(keyed, ["channel"]).filter(F.col("store_id").isNotNull())
@@ -257,6 +279,14 @@ def store_directory_conflicts_job(spark: SparkSession, data_dir: str) -> DataFra
     return store_directory_conflicts(_stores(spark, data_dir))
 
 
+def channel_month_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channel_month_revenue(_parsed(spark, data_dir))
+
+
+def state_revenue_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state_revenue_share(_parsed(spark, data_dir), _stores(spark, data_dir))
+
+
 def state_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_revenue(_parsed(spark, data_dir), _stores(spark, data_dir))
 
@@ -383,3 +413,24 @@ SELECT rank, store_id, state, n_orders, revenue FROM (
 UNMATCHED_STORE_REVENUE_SQL = f"""WITH {ORDER_ROWS_SQL}
 SELECT v.store_id, count(*) AS n_orders, sum(v.amount)::DOUBLE AS revenue
 FROM valid v LEFT JOIN lookup l ON v.store_id = l.store_id WHERE l.store_id IS NULL GROUP BY 1"""
+
+CHANNEL_MONTH_REVENUE_SQL = f"""WITH {ORDER_ROWS_SQL},
+dated AS (
+  SELECT channel_key, amount, CASE
+    WHEN regexp_full_match(order_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?)?')
+      THEN try_strptime(split_part(order_date, ' ', 1), '%m/%d/%Y')
+    WHEN regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+      THEN try_strptime(order_date, '%Y-%m-%d') END AS d
+  FROM valid
+)
+SELECT channel_key AS channel, date_trunc('month', d)::DATE AS month, count(*) AS n_orders,
+       round(sum(amount), 2)::DOUBLE AS revenue
+FROM dated WHERE d IS NOT NULL GROUP BY 1, 2"""
+
+STATE_REVENUE_SHARE_SQL = f"""WITH {ORDER_ROWS_SQL},
+per_state AS (
+  SELECT l.state, sum(v.amount) AS revenue FROM valid v JOIN lookup l ON v.store_id = l.store_id GROUP BY 1
+)
+SELECT state, revenue::DOUBLE AS revenue,
+       round((revenue / (SELECT sum(revenue) FROM per_state))::DECIMAL(30,10), 4)::DOUBLE AS share
+FROM per_state"""

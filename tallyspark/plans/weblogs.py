@@ -127,6 +127,16 @@ def host_request_counts(lines: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 
 
+def host_daily_requests(lines: DataFrame) -> DataFrame:
+    """Requests, 404s and bytes per client host and local day: a crawler shows up as
+    a host with steady heavy traffic every day."""
+    f = _full(lines).filter(F.col("ts").isNotNull())
+    return (f.groupBy("host", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count(F.when(F.col("status") == "404", F.lit(1))).alias("n_not_found"),
+        F.sum(_bytes_or_zero()).alias("total_bytes")))
+
+
 def monthly_traffic_moving_avg(lines: DataFrame, window_size: int = 3) -> DataFrame:
     f = _full(lines).filter(F.col("ts").isNotNull())
     monthly = (f.groupBy(F.trunc(F.to_date("ts"), "month").alias("month"))
@@ -259,6 +269,10 @@ def host_request_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_request_counts(_lines(spark, data_dir))
 
 
+def host_daily_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return host_daily_requests(_lines(spark, data_dir))
+
+
 def monthly_traffic_moving_avg_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_traffic_moving_avg(_lines(spark, data_dir))
 
@@ -369,3 +383,8 @@ FROM d WHERE file_day IS NOT NULL GROUP BY 1 HAVING count(*) FILTER (WHERE file_
 DEDUP_WEBLOG_DELIVERIES_SQL = """
 SELECT file_name, line_no, any_value(line) AS line, any_value(received_at) AS received_at
 FROM weblog_lines GROUP BY 1, 2"""
+
+HOST_DAILY_REQUESTS_SQL = f"""WITH {LOG_FIELDS_SQL}
+SELECT host, ts::DATE AS day, count(*) AS n_requests, count(*) FILTER (WHERE status = '404') AS n_not_found,
+       sum(coalesce(bytes, 0))::BIGINT AS total_bytes
+FROM f WHERE n_tokens >= 10 AND ts IS NOT NULL GROUP BY 1, 2"""
