@@ -68,7 +68,8 @@ def full_requests(lines: DataFrame) -> DataFrame:
 def weblog_rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines under ten tokens with a reason: ``empty``, ``no_bytes`` (exactly nine
     tokens, the bytes field missing) or ``short``."""
-    n = F.size(tokens("line"))
+    counted = with_columns_once(lines, {"n_tokens": F.size(tokens("line"))})
+    n = F.col("n_tokens")
     reason = (F.when(n == 0, "empty").when(n == 9, "no_bytes").otherwise("short"))
-    return (lines.withColumn("n_tokens", n).filter(F.col("n_tokens") < 10)
+    return (counted.filter(n < 10)
             .select("file_name", "line_no", "n_tokens", reason.alias("reason"), "line"))
