@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import strip_ws
 from tallyspark.operators.joins import lookup_join
 from tallyspark.operators.moving import trailing_mean
+from tallyspark.operators.once import with_columns_once
 from tallyspark.operators.topk import top_k
 from tallyspark.plans._output import output_dir
 from tallyspark.plans._sql import blank_null as _bn, plain_decimal as _dec, strip as _st
@@ -92,7 +93,7 @@ def order_date(parsed_date_col: str = "order_date"):
 
 
 def monthly_revenue_moving_avg(parsed: DataFrame, window_size: int = 3) -> DataFrame:
-    monthly = (valid_orders(parsed).withColumn("_d", order_date()).filter(F.col("_d").isNotNull())
+    monthly = (with_columns_once(valid_orders(parsed), {"_d": order_date()}).filter(F.col("_d").isNotNull())
                .groupBy(F.trunc("_d", "month").alias("month"))
                .agg(F.sum("amount").alias("_revenue")))
     averaged = trailing_mean(monthly, "month", {"_avg": "_revenue"}, window_size, places=None)
@@ -103,7 +104,7 @@ def monthly_revenue_moving_avg(parsed: DataFrame, window_size: int = 3) -> DataF
 def channel_month_revenue(parsed: DataFrame) -> DataFrame:
     """Order lines and gross revenue per channel and order month, over valid rows
     whose date reads as ``M/d/yyyy`` (optionally with a time) or ``yyyy-MM-dd``."""
-    dated = valid_orders(parsed).withColumn("_d", order_date()).filter(F.col("_d").isNotNull())
+    dated = with_columns_once(valid_orders(parsed), {"_d": order_date()}).filter(F.col("_d").isNotNull())
     return (dated.groupBy(channel_key().alias("channel"), F.trunc("_d", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_orders"), _revenue()))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.dates import mdy_date
 from tallyspark.functions.numbers import unsigned_int
 from tallyspark.functions.text import strip_ws
+from tallyspark.operators.once import with_columns_once
 
 HEADER_MARKER = "date"
 
@@ -22,10 +23,10 @@ def _count(c: str) -> Column:
 
 def _with_parsed(raw: DataFrame) -> DataFrame:
     header = F.coalesce(F.lower(strip_ws("visit_date")) == HEADER_MARKER, F.lit(False))
-    return (raw.filter(~header)
-            .withColumn("_date", mdy_date(strip_ws("visit_date")))
-            .withColumn("_first", _count("first_visits"))
-            .withColumn("_returning", _count("returning_visits")))
+    return with_columns_once(raw.filter(~header), {
+        "_date": mdy_date(strip_ws("visit_date")),
+        "_first": _count("first_visits"),
+        "_returning": _count("returning_visits")})
 
 
 def parse_site_visits(raw: DataFrame) -> DataFrame:
