@@ -60,11 +60,6 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     return log_fields(lines).select(*PARSED_COLUMNS)
 
 
-def full_requests(lines: DataFrame) -> DataFrame:
-    """Rows with at least the ten tokens of a complete request record."""
-    return log_fields(lines).filter(F.col("n_tokens") >= 10)
-
-
 def weblog_rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines under ten tokens with a reason: ``empty``, ``no_bytes`` (exactly nine
     tokens, the bytes field missing) or ``short``."""
