@@ -39,14 +39,6 @@ def unsigned_int(c) -> Column:
     return F.when(c.rlike(UNSIGNED_INT), c.try_cast("bigint"))
 
 
-def round_half_up(c, places: int) -> Column:
-    """Round half up (away from zero at .5). Exact for decimals; doubles are rounded
-    from their shortest decimal representation."""
-    return F.round(_col(c), places)
-
-
-def to_double(c) -> Column:
-    return _col(c).cast("double")
 
 
 def exact_mean(c) -> Column:

@@ -38,11 +38,6 @@ def split_raw(line, n_fields: int) -> Column:
     return F.slice(F.regexp_extract_all(_col(line), F.lit(rf"({FIELD})(?:,|$)"), 1), 1, n_fields)
 
 
-def field(raw, i: int) -> Column:
-    """Field ``i`` (0-based) of a ``split_raw`` array, unquoted and stripped."""
-    return strip_ws(unquote(F.get(_col(raw), i)))
-
-
 def split_fields(line, n_fields: int) -> Column:
     """The first ``n_fields`` fields of a well-formed line, unquoted and stripped."""
     return F.transform(split_raw(line, n_fields), lambda f: strip_ws(unquote(f)))
