@@ -16,6 +16,9 @@ from tallyspark.operators.once import with_columns_once
 from tallyspark.sources.csv_text import split_fields
 
 
+MAX_SPLITS_BROADCAST = 2_000_000
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     raw = (spark.read.text(path)
            .select(F.col("value").alias("line"),
@@ -28,7 +31,10 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     offsets = splits.select(
         "file_name", "split_start", "first_id",
         (F.sum("n").over(in_file) - F.col("n")).alias("offset"))
-    numbered = lookup_join(raw, offsets, ["file_name", "split_start"])
+    # One row per file split: bounded by input size / split size (about 800k rows
+    # for 100 TB in 128 MB splits), so it is broadcast up to a larger bound than a
+    # general lookup rather than shuffling every line to join it.
+    numbered = lookup_join(raw, offsets, ["file_name", "split_start"], max_broadcast_rows=MAX_SPLITS_BROADCAST)
     return numbered.select(
         "file_name",
         (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
