@@ -7,10 +7,10 @@ from tallyspark.plans import sales, staff, weblogs
 from tallyspark.sources.tables import read_table
 
 
-def plan(df) -> str:
+def plan(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode)
     return buf.getvalue()
 
 
@@ -44,3 +44,23 @@ def test_reports_use_no_python_row_functions(spark, sf001):
     for job in jobs:
         text = plan(job(read_table(spark, sf001, "weblog_lines")))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_tokeniser_runs_once_per_line(spark, sf001):
+    text = plan(weblogs.daily_traffic(read_table(spark, sf001, "weblog_lines")))
+    physical = text[:text.index("(1) Scan")]
+    body = text[text.index("(1) Scan"):]
+    assert "Generate" in physical
+    assert body.count("regexp_extract_all(") == 1
+
+
+def test_lookup_join_gives_the_same_rows_without_broadcast(spark, sf001):
+    from tallyspark.operators.joins import lookup_join
+    from tallyspark.sources.orders import parse_order_records, valid_orders
+    orders = valid_orders(parse_order_records(read_table(spark, sf001, "order_records")))
+    stores = sales.store_lookup_last_wins(read_table(spark, sf001, "store_directory"))
+    small = lookup_join(orders, stores, "store_id").select("store_id", "state", "amount")
+    large = lookup_join(orders, stores, "store_id", max_broadcast_rows=0).select("store_id", "state", "amount")
+    assert "strategy=broadcast" in plan(small, "extended")
+    assert "strategy=broadcast" not in plan(large, "extended")
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
