@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import strip_ws
+from tallyspark.functions.text import blank_to_null, strip_ws
 from tallyspark.operators.joins import lookup_join
 from tallyspark.operators.moving import trailing_mean
 from tallyspark.operators.once import with_columns_once
@@ -109,6 +109,26 @@ def channel_month_revenue(parsed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_orders"), _revenue()))
 
 
+def repeat_customers(raw: DataFrame) -> DataFrame:
+    """Customers who ordered on more than one day: distinct order numbers and order
+    days, first and last order date. Uses every non-header line whose customer name
+    (stripped, case kept) is not empty and whose date reads as ``M/d/yyyy``
+    (optionally with a time) or ``yyyy-MM-dd``; amounts are not needed.
+
+    Distinct counts are planned as two aggregations, the first by (customer, order)
+    and (customer, day), so a customer with a large share of all lines is combined on
+    the map side.
+    """
+    rows = with_columns_once(drop_order_headers(raw), {"_d": order_date()}).select(
+        blank_to_null("customer_name").alias("customer"), blank_to_null("order_number").alias("order_number"),
+        F.col("_d").alias("day"))
+    rows = rows.filter(F.col("customer").isNotNull() & F.col("day").isNotNull())
+    return (rows.groupBy("customer").agg(
+        F.count_distinct("order_number").alias("n_orders"), F.count_distinct("day").alias("n_days"),
+        F.min("day").alias("first_order"), F.max("day").alias("last_order"))
+        .filter(F.col("n_days") > 1))
+
+
 # ---------------------------------------------------------------- store reports
 
 def store_lookup_last_wins(stores: DataFrame) -> DataFrame:
@@ -280,6 +300,10 @@ def store_directory_conflicts_job(spark: SparkSession, data_dir: str) -> DataFra
     return store_directory_conflicts(_stores(spark, data_dir))
 
 
+def repeat_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeat_customers(_orders(spark, data_dir))
+
+
 def channel_month_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_month_revenue(_parsed(spark, data_dir))
 
@@ -435,3 +459,16 @@ per_state AS (
 SELECT state, revenue::DOUBLE AS revenue,
        round((revenue / (SELECT sum(revenue) FROM per_state))::DECIMAL(30,10), 4)::DOUBLE AS share
 FROM per_state"""
+
+REPEAT_CUSTOMERS_SQL = f"""WITH {ORDER_ROWS_SQL},
+dated AS (
+  SELECT {_bn('customer_name')} AS customer, {_bn('order_number')} AS order_number, CASE
+    WHEN regexp_full_match({_st('order_date')}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?)?')
+      THEN try_strptime(split_part({_st('order_date')}, ' ', 1), '%m/%d/%Y')::DATE
+    WHEN regexp_full_match({_st('order_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+      THEN try_strptime({_st('order_date')}, '%Y-%m-%d')::DATE END AS day
+  FROM body
+)
+SELECT customer, count(DISTINCT order_number) AS n_orders, count(DISTINCT day) AS n_days,
+       min(day) AS first_order, max(day) AS last_order
+FROM dated WHERE customer IS NOT NULL AND day IS NOT NULL GROUP BY 1 HAVING count(DISTINCT day) > 1"""
