@@ -31,9 +31,20 @@ def _summarise(column: str, counters: int):
 
 
 def heavy_hitters(df: DataFrame, column: str, counters: int = 10_000,
-                  count_col: str = "n") -> DataFrame:
-    """Estimated counts of the keys of ``column`` that survive the summaries."""
+                  count_col: str = "n", tasks_per_core: int = 4) -> DataFrame:
+    """Estimated counts of the keys of ``column`` that survive the summaries.
+
+    Each summary task emits at most ``counters`` rows, so the merge shuffles at most
+    ``counters`` rows per task. Inputs with many more partitions than cores are first
+    merged without a shuffle (``coalesce``) to ``tasks_per_core`` tasks per core,
+    which bounds the merge while keeping every core busy.
+    """
     schema = T.StructType([T.StructField(column, df.schema[column].dataType),
                            T.StructField("n", T.LongType())])
-    partial = df.select(column).mapInPandas(_summarise(column, counters), schema)
+    keys = df.select(column)
+    if not keys.isStreaming:
+        target = keys.sparkSession.sparkContext.defaultParallelism * tasks_per_core
+        if keys.rdd.getNumPartitions() > target:
+            keys = keys.coalesce(target)
+    partial = keys.mapInPandas(_summarise(column, counters), schema)
     return partial.groupBy(column).agg(F.sum("n").alias(count_col))

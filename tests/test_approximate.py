@@ -81,3 +81,22 @@ def test_salary_quantiles_rank_condition(spark, data_root):
         tol = max(1.0, 0.01 * len(vals))
         assert r.n_salaries == len(vals)
         assert _rank_ok(vals, r.p50_salary, 0.5, tol) and _rank_ok(vals, r.p90_salary, 0.9, tol)
+
+
+def test_summaries_of_many_partitions_are_merged_before_the_shuffle(spark, sf001):
+    from tallyspark.operators.heavy_hitters import heavy_hitters
+    paths = _full_fields(read_table(spark, sf001, "weblog_lines")).select("path").repartition(200)
+    rows = paths.collect()
+    n = len(rows)
+    truth = Counter(r.path for r in rows)
+    counters = 50
+    got = heavy_hitters(paths, "path", counters, tasks_per_core=1)
+    cores = spark.sparkContext.defaultParallelism
+    for r in got.collect():
+        assert 0 <= truth[r.path] - r.n <= n / (counters + 1)
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        got.explain()
+    assert f"Coalesce {cores}" in buf.getvalue()
