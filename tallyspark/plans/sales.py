@@ -472,3 +472,8 @@ dated AS (
 SELECT customer, count(DISTINCT order_number) AS n_orders, count(DISTINCT day) AS n_days,
        min(day) AS first_order, max(day) AS last_order
 FROM dated WHERE customer IS NOT NULL AND day IS NOT NULL GROUP BY 1 HAVING count(DISTINCT day) > 1"""
+
+KEYED_JSON_REPORT_SQL = f"""WITH {ORDER_ROWS_SQL}
+SELECT to_json(channel_key) || chr(9) || '[' || count(*) || ', ' || (round(sum(amount), 2)::DOUBLE)::VARCHAR || ']'
+       AS line
+FROM valid GROUP BY channel_key"""

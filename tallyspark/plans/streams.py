@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tallyspark.plans import _sql, sales, weblogs
 from tallyspark.plans._output import output_dir
 from tallyspark.streaming.orders import start_channel_revenue
 from tallyspark.streaming.sources import table_stream
@@ -85,3 +86,18 @@ def streaming_channel_revenue_job(spark: SparkSession, data_dir: str, out_dir: s
     _wait(start_channel_revenue(table_stream(spark, data_dir, "order_records"), f"{out}/channels",
                                 f"{out}/quarantine", f"{out}/checkpoints/channels"))
     return _read(spark, f"{out}/channels", CHANNEL_SCHEMA, versioned=True)
+
+
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
+# Once every landed row is processed, each stream's output equals a batch report.
+
+STREAMING_WEBLOG_INGEST_SQL = f"""WITH {_sql.LOG_FIELDS}
+SELECT file_name, line_no, n_tokens::INTEGER AS n_tokens, ts_text, ts, url, status, bytes, browser
+FROM f WHERE n_tokens >= 10"""
+
+STREAMING_NOT_FOUND_REQUESTS_SQL = f"""WITH {_sql.LOG_FIELDS}
+SELECT file_name, line_no, ts_text, url FROM f WHERE n_tokens >= 9 AND status = '404'"""
+
+STREAMING_MONTHLY_TRAFFIC_SQL = weblogs.MONTHLY_TRAFFIC_SQL
+
+STREAMING_CHANNEL_REVENUE_SQL = sales.CHANNEL_REVENUE_SQL

@@ -259,3 +259,14 @@ SELECT sample_id, class_id, distance FROM (
   WHERE s.label IS NULL AND s.features IS NOT NULL AND len(s.features) = 4
     AND list_bool_and(list_transform(s.features, lambda x: x IS NOT NULL AND isfinite(x))))
 QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY distance, class_id) = 1"""
+
+CLASS_FEATURE_MEANS_SQL = f"""WITH {_VALID_SQL},
+means AS (
+  SELECT class_id, count(*) AS n,
+         [avg(features[1]), avg(features[2]), avg(features[3]), avg(features[4])] AS mean_vector
+  FROM nearest GROUP BY 1
+)
+SELECT c.class_id, coalesce(m.n, 0) AS n_samples, coalesce(m.mean_vector, c.centroid) AS mean_vector,
+       sqrt(list_sum(list_transform(list_zip(c.centroid, coalesce(m.mean_vector, c.centroid)),
+                                    lambda p: (p[1] - p[2]) ^ 2))) AS shift
+FROM class_centroids c LEFT JOIN means m ON m.class_id = c.class_id"""
