@@ -27,22 +27,30 @@ def _paid(staff: DataFrame) -> DataFrame:
     return staff.filter(F.col("salary").isNotNull())
 
 
-def dept_stats(staff: DataFrame) -> DataFrame:
-    """Per department over non-null salaries: ``n``, rounded mean ``dept_avg`` and
-    ``dept_sd``, the sample deviation about the rounded mean.
+def _dept_aggregates(staff: DataFrame, extra: list = ()) -> DataFrame:
+    """One grouped aggregation per department: salary count, rounded mean
+    ``dept_avg``, deviation about the rounded mean ``dept_sd``, min and max (all over
+    non-null salaries; null when a department has none) plus any ``extra``
+    aggregates.
 
     ``sum((s - m)^2) = (n - 1) * var_samp + n * (mean - m)^2`` for the rounded mean
     ``m``, so the deviation needs no second pass. One salary gives 0.0.
     """
-    agg = _paid(staff).groupBy("dno").agg(
+    agg = staff.groupBy("dno").agg(
         F.count("salary").alias("n"), exact_mean("salary").alias("_exact"), F.avg("salary").alias("_mean"),
         F.var_samp("salary").alias("_var"),
-        F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary"))
+        F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary"), *extra)
     m = F.round("_exact", 2).cast("double")
     sd = F.sqrt(F.col("_var") + F.col("n") / (F.col("n") - 1) * F.pow(F.col("_mean") - m, 2))
-    return agg.select("dno", "n", m.alias("dept_avg"),
-                      F.when(F.col("n") > 1, F.round(sd, 2)).otherwise(F.lit(0.0)).alias("dept_sd"),
-                      "min_salary", "max_salary")
+    n = F.col("n")
+    return agg.select("*", m.alias("dept_avg"),
+                      F.when(n > 1, F.round(sd, 2)).when(n == 1, F.lit(0.0)).alias("dept_sd"))
+
+
+def dept_stats(staff: DataFrame) -> DataFrame:
+    """Department salary statistics for departments with at least one salary."""
+    return (_dept_aggregates(_paid(staff)).filter(F.col("n") > 0)
+            .select("dno", "n", "dept_avg", "dept_sd", "min_salary", "max_salary"))
 
 
 def employees_in_state(staff: DataFrame, state: str = "TX") -> DataFrame:
@@ -92,10 +100,11 @@ def dept_salary_offset(staff: DataFrame) -> DataFrame:
 
 
 def dept_salary_summary(staff: DataFrame) -> DataFrame:
-    counts = staff.groupBy("dno").agg(F.count(F.lit(1)).alias("n_rows"),
-                                      F.count_distinct("empno").alias("n_distinct_empno"))
-    stats = dept_stats(staff).select("dno", "min_salary", "max_salary", "dept_avg", "dept_sd")
-    return counts.join(stats, "dno", "left")
+    """Rows, distinct employees and salary statistics per department in a single
+    grouped aggregation (one scan, no join)."""
+    extra = [F.count(F.lit(1)).alias("n_rows"), F.count_distinct("empno").alias("n_distinct_empno")]
+    return _dept_aggregates(staff, extra).select(
+        "dno", "n_rows", "n_distinct_empno", "min_salary", "max_salary", "dept_avg", "dept_sd")
 
 
 def normalised_state():
