@@ -63,16 +63,12 @@ def calendar_month_traffic(lines: DataFrame) -> DataFrame:
 
 def browser_counts(lines: DataFrame) -> DataFrame:
     """Lines per browser name (lines with at least three tokens)."""
-    return _browser_counts(lines)
-
-
-def _browser_counts(lines: DataFrame) -> DataFrame:
     return (log_fields(lines).filter(F.col("n_tokens") >= 3)
             .groupBy("browser").agg(F.count(F.lit(1)).alias("n_requests")))
 
 
 def top_browser(lines: DataFrame) -> DataFrame:
-    counts = _browser_counts(lines)
+    counts = browser_counts(lines)
     return (top_k(counts, 1, [F.col("n_requests").desc(), F.col("browser").asc()])
             .select("browser", "n_requests"))
 
