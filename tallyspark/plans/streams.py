@@ -76,11 +76,22 @@ def streaming_hourly_requests_late_data_job(spark: SparkSession, data_dir: str,
     """Hourly counts by event time; hours still open within the lateness limit when
     the available lines run out are emitted by a later run."""
     out = output_dir(spark, "streaming_hourly_requests_late_data", out_dir)
-    _wait(start_hourly_requests(table_stream(spark, data_dir, "weblog_lines"), f"{out}/hourly",
-                                f"{out}/checkpoints/hourly"))
+    query = start_hourly_requests(table_stream(spark, data_dir, "weblog_lines"), f"{out}/hourly",
+                                  f"{out}/checkpoints/hourly")
+    _wait(query)
+    record_dropped_lines(spark, query, f"{out}/dropped_late_lines")
     return _read(spark, f"{out}/hourly", HOURLY_SCHEMA)
 
 
+def record_dropped_lines(spark: SparkSession, query, path: str) -> None:
+    """Append, per micro-batch of this run, how many lines arrived after their hour
+    had closed and were dropped, so the loss is visible next to the counts."""
+    rows = [(p["batchId"], sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", [])))
+            for p in query.recentProgress]
+    if rows:
+        spark.createDataFrame(rows, "batch_id bigint, dropped_lines bigint").write.mode("append").parquet(path)
+
+
 def streaming_channel_revenue_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = output_dir(spark, "streaming_channel_revenue", out_dir)
     _wait(start_channel_revenue(table_stream(spark, data_dir, "order_records"), f"{out}/channels",

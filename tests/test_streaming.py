@@ -94,3 +94,5 @@ def test_hours_close_after_the_lateness_limit_and_late_lines_drop(spark, landing
     counts = {r.hour_start.hour: r.n_requests for r in got.collect()}
     # 10:30 arrived after the 10:00 hour closed (watermark 13:00), so it is dropped.
     assert counts == {10: 2, 11: 1, 12: 1, 14: 1, 15: 1}
+    dropped = spark.read.parquet(f"{out_dir}/dropped_late_lines").agg({"dropped_lines": "sum"}).first()[0]
+    assert dropped == 1
