@@ -40,11 +40,12 @@ def build_session(master: str = "local[*]", app_name: str = "tallyspark",
 def shared_dir(spark: SparkSession) -> str:
     """The folder for intermediate tables, checkpoints and written reports.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session without
-    that setting gets a fresh private folder instead; a cluster session without it
+    It is the cluster's ``spark.checkpoint.dir`` (or the folder given to
+    ``setCheckpointDir``). Only a local-mode session without either gets a fresh
+    private folder instead; a cluster session without it
     is an error, since a machine-local folder is not visible to the executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master
