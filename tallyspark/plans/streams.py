@@ -20,6 +20,10 @@ from tallyspark.streaming.weblog import (
     latest_version, start_hourly_requests, start_monthly_traffic, start_not_found_requests, start_weblog_ingest,
 )
 
+# Upper bound on the files one micro-batch reads, so a large backlog is processed as
+# several bounded batches (the available-now trigger honours it) instead of one.
+FILES_PER_BATCH = 1000
+
 REQUEST_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("n_tokens", T.IntegerType()), T.StructField("ts_text", T.StringType()),
@@ -52,21 +56,21 @@ def _wait(queries) -> None:
 def streaming_weblog_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the log stream into request and quarantine tables; returns the requests."""
     out = output_dir(spark, "streaming_weblog_ingest", out_dir)
-    _wait(start_weblog_ingest(table_stream(spark, data_dir, "weblog_lines"), f"{out}/requests",
+    _wait(start_weblog_ingest(table_stream(spark, data_dir, "weblog_lines", FILES_PER_BATCH), f"{out}/requests",
                               f"{out}/quarantine", f"{out}/checkpoints/ingest"))
     return _read(spark, f"{out}/requests", REQUEST_SCHEMA)
 
 
 def streaming_not_found_requests_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = output_dir(spark, "streaming_not_found_requests", out_dir)
-    _wait(start_not_found_requests(table_stream(spark, data_dir, "weblog_lines"), f"{out}/not_found",
+    _wait(start_not_found_requests(table_stream(spark, data_dir, "weblog_lines", FILES_PER_BATCH), f"{out}/not_found",
                                    f"{out}/checkpoints/not_found"))
     return _read(spark, f"{out}/not_found", NOT_FOUND_SCHEMA)
 
 
 def streaming_monthly_traffic_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = output_dir(spark, "streaming_monthly_traffic", out_dir)
-    _wait(start_monthly_traffic(table_stream(spark, data_dir, "weblog_lines"), f"{out}/monthly",
+    _wait(start_monthly_traffic(table_stream(spark, data_dir, "weblog_lines", FILES_PER_BATCH), f"{out}/monthly",
                                 f"{out}/quarantine", f"{out}/checkpoints/monthly"))
     return _read(spark, f"{out}/monthly", MONTHLY_SCHEMA, versioned=True)
 
@@ -76,7 +80,7 @@ def streaming_hourly_requests_late_data_job(spark: SparkSession, data_dir: str,
     """Hourly counts by event time; hours still open within the lateness limit when
     the available lines run out are emitted by a later run."""
     out = output_dir(spark, "streaming_hourly_requests_late_data", out_dir)
-    query = start_hourly_requests(table_stream(spark, data_dir, "weblog_lines"), f"{out}/hourly",
+    query = start_hourly_requests(table_stream(spark, data_dir, "weblog_lines", FILES_PER_BATCH), f"{out}/hourly",
                                   f"{out}/checkpoints/hourly")
     _wait(query)
     record_dropped_lines(spark, query, f"{out}/dropped_late_lines")
@@ -94,7 +98,7 @@ def record_dropped_lines(spark: SparkSession, query, path: str) -> None:
 
 def streaming_channel_revenue_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = output_dir(spark, "streaming_channel_revenue", out_dir)
-    _wait(start_channel_revenue(table_stream(spark, data_dir, "order_records"), f"{out}/channels",
+    _wait(start_channel_revenue(table_stream(spark, data_dir, "order_records", FILES_PER_BATCH), f"{out}/channels",
                                 f"{out}/quarantine", f"{out}/checkpoints/channels"))
     return _read(spark, f"{out}/channels", CHANNEL_SCHEMA, versioned=True)
 
