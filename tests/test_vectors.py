@@ -1,4 +1,7 @@
+import os
+
 import numpy as np
+import pytest
 
 from tallyspark.operators.nearest import collect_centroids
 from tallyspark.plans import vectors
@@ -35,9 +38,11 @@ def _lloyd(x: np.ndarray, c: np.ndarray, max_rounds: int = 20):
     return c, np.bincount(prev, minlength=len(c)), rounds
 
 
-def test_kmeans_matches_direct_lloyd_iteration(spark, sf001):
-    samples = read_table(spark, sf001, "specimens")
-    centres = collect_centroids(read_table(spark, sf001, "class_centroids"))
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_kmeans_matches_direct_lloyd_iteration(spark, data_root, dataset):
+    data = os.path.join(data_root, dataset)
+    samples = read_table(spark, data, "specimens")
+    centres = collect_centroids(read_table(spark, data, "class_centroids"))
     got, rounds = vectors.kmeans_centroids(samples, centres)
     valid = vectors.valid_samples(samples, 4).select("features").collect()
     x = np.array([r.features for r in valid])
