@@ -36,8 +36,10 @@ def log_time(ts_text) -> Column:
     def part(start: int, length: int = 2) -> Column:
         return F.substring(head, start, length).try_cast("int")
 
+    # make_timestamp would roll second 60 over into the next minute; a time text
+    # with second 60 is invalid.
     return F.when(
-        head.rlike(LOG_TIME_SHAPE),
+        head.rlike(LOG_TIME_SHAPE) & (part(19) < 60),
         F.try_make_timestamp_ntz(part(8, 4), month_number(F.substring(head, 4, 3)), part(1),
                                  part(13), part(16), part(19)),
     )
