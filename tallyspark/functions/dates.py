@@ -57,9 +57,17 @@ def log_month_name(raw_time_token) -> Column:
     return F.split_part(_col(raw_time_token), F.lit("/"), F.lit(2))
 
 
+MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+
+
 def mdy_date(c) -> Column:
-    """``M/d/yyyy`` text (with or without zero padding, four-digit year) as a date."""
-    return F.try_to_date(_col(c), "M/d/yyyy")
+    """``M/d/yyyy`` text (one or two digit month and day, four-digit year) as a date.
+
+    The shape is checked first: the date parser alone would also accept longer
+    numbers such as a five-digit year.
+    """
+    c = _col(c)
+    return F.when(c.rlike(MDY_SHAPE), F.try_to_date(c, "M/d/yyyy"))
 
 
 def file_day(file_name) -> Column:
