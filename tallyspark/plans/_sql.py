@@ -36,6 +36,7 @@ f AS (
          substr(t[4], 5, 3) || '-' || substr(t[4], 9, 4) AS month,
          t[7] AS url, split_part(t[7], '?', 1) AS path, t[9] AS status,
          CASE WHEN regexp_full_match(t[10], '[+-]?[0-9]+') THEN TRY_CAST(t[10] AS BIGINT) END AS bytes,
+         t[11] AS referrer_token,
          CASE WHEN len(t) >= 3 THEN split_part(t[len(t) - 2], '/', 1) END AS browser
   FROM tok
 )"""

@@ -17,6 +17,7 @@ from tallyspark.functions.numbers import base10_int
 from tallyspark.functions.text import prefix_before
 from tallyspark.operators.heavy_hitters import heavy_hitters
 from tallyspark.operators.moving import trailing_mean
+from tallyspark.operators.once import with_columns_once
 from tallyspark.operators.topk import top_k, top_k_per_group
 from tallyspark.plans._output import output_dir
 from tallyspark.plans._sql import LOG_FIELDS as LOG_FIELDS_SQL
@@ -133,6 +134,22 @@ def host_daily_requests(lines: DataFrame) -> DataFrame:
         F.sum(_bytes_or_zero()).alias("total_bytes")))
 
 
+REFERRER_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)"
+
+
+def referrer_hosts(lines: DataFrame) -> DataFrame:
+    """Requests per referring site, from the quoted referrer (token 11) of full
+    request lines: the host of the referrer URL in lower case, ``(direct)`` for
+    ``"-"`` or an empty referrer, ``(other)`` when no host can be read."""
+    f = with_columns_once(_full(lines).filter(F.col("n_tokens") >= 11),
+                          {"_ref": F.regexp_replace(F.col("referrer_token"), r'^"|"$', "")})
+    ref = F.col("_ref")
+    host = F.lower(F.regexp_extract(ref, REFERRER_HOST, 1))
+    site = (F.when((ref == "-") | (ref == ""), F.lit("(direct)"))
+            .when(host != "", host).otherwise(F.lit("(other)")))
+    return f.groupBy(site.alias("referrer_host")).agg(F.count(F.lit(1)).alias("n_requests"))
+
+
 def monthly_traffic_moving_avg(lines: DataFrame, window_size: int = 3) -> DataFrame:
     f = _full(lines).filter(F.col("ts").isNotNull())
     monthly = (f.groupBy(F.trunc(F.to_date("ts"), "month").alias("month"))
@@ -269,6 +286,10 @@ def host_daily_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_daily_requests(_lines(spark, data_dir))
 
 
+def referrer_hosts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return referrer_hosts(_lines(spark, data_dir))
+
+
 def monthly_traffic_moving_avg_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_traffic_moving_avg(_lines(spark, data_dir))
 
@@ -384,3 +405,10 @@ HOST_DAILY_REQUESTS_SQL = f"""WITH {LOG_FIELDS_SQL}
 SELECT host, ts::DATE AS day, count(*) AS n_requests, count(*) FILTER (WHERE status = '404') AS n_not_found,
        sum(coalesce(bytes, 0))::BIGINT AS total_bytes
 FROM f WHERE n_tokens >= 10 AND ts IS NOT NULL GROUP BY 1, 2"""
+
+REFERRER_HOSTS_SQL = f"""WITH {LOG_FIELDS_SQL},
+r AS (SELECT regexp_replace(referrer_token, '^"|"$', '', 'g') AS ref FROM f WHERE n_tokens >= 11)
+SELECT CASE WHEN ref = '-' OR ref = '' THEN '(direct)'
+            WHEN lower(regexp_extract(ref, '{REFERRER_HOST}', 1)) <> '' THEN lower(regexp_extract(ref, '{REFERRER_HOST}', 1))
+            ELSE '(other)' END AS referrer_host, count(*) AS n_requests
+FROM r GROUP BY 1"""

@@ -27,7 +27,8 @@ def log_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Adds ``n_tokens``, ``host``, ``time_token`` (raw token 4), ``ts_text``, ``ts``
     (local time as timestamp_ntz), ``month`` (``Mon-yyyy`` from the text),
     ``utc_offset`` (token 5 without ``]``, e.g. ``-0500``), ``url``,
-    ``path`` (URL before ``?``), ``status``, ``bytes_token``, ``bytes`` and
+    ``path`` (URL before ``?``), ``status``, ``bytes_token``, ``bytes``,
+    ``referrer_token`` (raw token 11) and
     ``browser``.
 
     The token array is computed once per row (``with_columns_once``): filters on the
@@ -50,6 +51,7 @@ def log_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
         prefix_before(url, "?").alias("path"),
         token("_tok", 9).alias("status"),
         token("_tok", 10).alias("bytes_token"),
+        token("_tok", 11).alias("referrer_token"),
         base10_int(token("_tok", 10)).alias("bytes"),
         prefix_before(token_from_end("_tok", 3), "/").alias("browser"),
     )
