@@ -30,6 +30,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run one report and print its first rows."""
     parser = argparse.ArgumentParser(prog="tallyspark", description="Run one tallyspark report.")
     parser.add_argument("report", nargs="?", help="report name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder of <table>.parquet files")

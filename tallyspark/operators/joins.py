@@ -18,6 +18,7 @@ DEFAULT_MAX_BROADCAST_ROWS = 250_000
 
 
 def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one row more)."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 

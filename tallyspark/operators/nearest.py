@@ -49,6 +49,7 @@ def assign_nearest(samples: DataFrame, centres: list[tuple[int, list[float]]],
 
 
 def nearest_struct(features: str, centres: list[tuple[int, list[float]]]) -> Column:
+    """``struct(distance, class_id)`` of the nearest centre; ties go to the lowest id."""
     if not centres:
         return F.struct(F.lit(None).cast("double").alias("distance"),
                         F.lit(None).cast("int").alias("class_id"))

@@ -13,10 +13,12 @@ def strip(x: str) -> str:
 
 
 def blank_null(x: str) -> str:
+    """Stripped text, null when empty."""
     return f"nullif({strip(x)}, '')"
 
 
 def plain_decimal(x: str, precision: int, scale: int) -> str:
+    """A plain decimal text as ``DECIMAL(precision, scale)``, else null."""
     s = strip(x)
     return (f"CASE WHEN regexp_full_match({s}, '-?[0-9]+(\\.[0-9]+)?') "
             f"THEN TRY_CAST({s} AS DECIMAL({precision},{scale})) END")

@@ -31,6 +31,7 @@ def frequent_categories_raw_split(lines: DataFrame, more_than: int = 10) -> Data
 
 
 def category_price_stats(products: DataFrame) -> DataFrame:
+    """Per category: lines, distinct products, and min, max and mean list price (mean rounded half up to 2 places)."""
     return products.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("product_id").alias("n_products"),

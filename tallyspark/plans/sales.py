@@ -42,23 +42,27 @@ def channel_order_counts(raw: DataFrame) -> DataFrame:
 
 
 def channel_revenue(parsed: DataFrame) -> DataFrame:
+    """Valid order lines and exact gross revenue per channel, rounded half up to 2 places after summing."""
     return (valid_orders(parsed).groupBy(channel_key().alias("channel"))
             .agg(F.count(F.lit(1)).alias("n_orders"), _revenue()))
 
 
 def yearly_revenue(parsed: DataFrame) -> DataFrame:
+    """Valid order lines and gross revenue per order year (first four consecutive digits of the date text)."""
     return (valid_orders(parsed).filter(F.col("order_year").isNotNull())
             .groupBy(F.col("order_year").alias("year"))
             .agg(F.count(F.lit(1)).alias("n_orders"), _revenue()))
 
 
 def channel_year_revenue(parsed: DataFrame) -> DataFrame:
+    """Valid order lines and gross revenue per channel and order year; summing over channels gives ``yearly_revenue``."""
     return (valid_orders(parsed).filter(F.col("order_year").isNotNull())
             .groupBy(channel_key().alias("channel"), F.col("order_year").alias("year"))
             .agg(F.count(F.lit(1)).alias("n_orders"), _revenue()))
 
 
 def category_revenue(parsed: DataFrame) -> DataFrame:
+    """Valid order lines, units and gross revenue per product category (null category is its own group)."""
     return (valid_orders(parsed).groupBy("category")
             .agg(F.count(F.lit(1)).alias("n_orders"),
                  F.sum("quantity").cast("double").alias("units"), _revenue()))
@@ -93,6 +97,7 @@ def order_date(parsed_date_col: str = "order_date"):
 
 
 def monthly_revenue_moving_avg(parsed: DataFrame, window_size: int = 3) -> DataFrame:
+    """Monthly gross revenue and its trailing mean over the last ``window_size`` months present (gaps skipped)."""
     monthly = (with_columns_once(valid_orders(parsed), {"_d": order_date()}).filter(F.col("_d").isNotNull())
                .groupBy(F.trunc("_d", "month").alias("month"))
                .agg(F.sum("amount").alias("_revenue")))
@@ -142,6 +147,7 @@ def store_lookup_last_wins(stores: DataFrame) -> DataFrame:
 
 
 def store_directory_conflicts(stores: DataFrame) -> DataFrame:
+    """Stores listed on more than one line, with the first and the current state and whether they differ."""
     body = stores.filter(F.col("line_no") != 1).select(
         strip_ws("store_id").alias("store_id"), strip_ws("state").alias("state"), "line_no")
     return (body.groupBy("store_id").agg(
@@ -159,6 +165,7 @@ def _per_store(parsed: DataFrame, extra_keys: list[str] = ()) -> DataFrame:
 
 
 def state_revenue(parsed: DataFrame, stores: DataFrame) -> DataFrame:
+    """Exact gross revenue per state of the selling store, over orders whose store id is in the current store list."""
     per_store = _per_store(parsed).filter(F.col("store_id").isNotNull())
     matched = lookup_join(per_store, store_lookup_last_wins(stores), "store_id")
     return matched.groupBy("state").agg(F.sum("_amount").cast("double").alias("revenue"))
@@ -179,6 +186,7 @@ def state_revenue_share(parsed: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def state_channel_revenue(parsed: DataFrame, stores: DataFrame) -> DataFrame:
+    """Matched order lines and gross revenue per store state and channel; summing over channels gives ``state_revenue``."""
     keyed = valid_orders(parsed).withColumn("channel", channel_key())
     per_store = _per_store(keyed, ["channel"]).filter(F.col("store_id").isNotNull())
     matched = lookup_join(per_store, store_lookup_last_wins(stores), "store_id")
@@ -187,6 +195,7 @@ def state_channel_revenue(parsed: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def top_stores_by_revenue(parsed: DataFrame, stores: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` stores with the highest gross revenue (ties by id), with their current state if listed."""
     per_store = (_per_store(parsed).filter(F.col("store_id").isNotNull())
                  .withColumn("revenue", F.col("_amount").cast("double")))
     best = top_k(per_store, k, [F.col("_amount").desc(), F.col("store_id").asc()])

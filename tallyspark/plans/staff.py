@@ -59,6 +59,7 @@ def employees_in_state(staff: DataFrame, state: str = "TX") -> DataFrame:
 
 
 def above_dept_average(staff: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Staff rows paid strictly more than ``factor`` times their department's rounded mean salary."""
     stats = dept_stats(staff).select("dno", "dept_avg")
     joined = lookup_join(_paid(staff), stats, "dno")
     return (joined.filter(F.col("salary") > F.lit(factor) * F.col("dept_avg"))
@@ -66,14 +67,17 @@ def above_dept_average(staff: DataFrame, factor: float = 1.5) -> DataFrame:
 
 
 def state_headcount(staff: DataFrame) -> DataFrame:
+    """Roster rows per state text exactly as written."""
     return staff.groupBy("state").agg(F.count(F.lit(1)).alias("n_employees"))
 
 
 def salary_stddev(staff: DataFrame) -> DataFrame:
+    """Sample standard deviation of all salaries, rounded half up to 2 places; null under two salaries."""
     return staff.agg(F.round(F.stddev_samp("salary"), 2).alias("salary_sd"))
 
 
 def dept_salary_stddev(staff: DataFrame) -> DataFrame:
+    """Per department, the sample deviation of salaries about the rounded department mean."""
     return dept_stats(staff).select("dno", "dept_sd")
 
 
@@ -108,21 +112,25 @@ def dept_salary_summary(staff: DataFrame) -> DataFrame:
 
 
 def normalised_state():
+    """State code stripped and upper-cased, so ``tx`` and `` TX`` merge."""
     return F.upper(strip_ws("state"))
 
 
 def state_dept_headcount(staff: DataFrame) -> DataFrame:
+    """Roster rows per normalised state and department."""
     return (staff.groupBy(normalised_state().alias("state"), "dno")
             .agg(F.count(F.lit(1)).alias("n_employees")))
 
 
 def state_salary_average(staff: DataFrame) -> DataFrame:
+    """Rows and mean salary (rounded half up to 2 places) per normalised state."""
     return (staff.groupBy(normalised_state().alias("state"))
             .agg(F.count(F.lit(1)).alias("n_employees"),
                  F.round(exact_mean("salary"), 2).cast("double").alias("avg_salary")))
 
 
 def salary_band_counts(staff: DataFrame, band: int = 10_000) -> DataFrame:
+    """Rows per department and salary band of ``band`` (salary rounded down to a multiple of it)."""
     band_start = (F.floor(F.col("salary") / band) * band).cast("bigint")
     return (_paid(staff).groupBy("dno", band_start.alias("band_start"))
             .agg(F.count(F.lit(1)).alias("n_employees")))

@@ -37,16 +37,19 @@ def specimen_vector_check(samples: DataFrame, centres: list[tuple[int, list[floa
 
 
 def valid_samples(samples: DataFrame, dims: int | None) -> DataFrame:
+    """Samples whose vector has ``dims`` finite, non-null elements."""
     return samples.filter(vector_problem("features", F.lit(dims)).isNull())
 
 
 def nearest_centroid(samples: DataFrame, centres: list[tuple[int, list[float]]]) -> DataFrame:
+    """Class and distance of the nearest centre for every valid sample, in one projection."""
     valid = valid_samples(samples, _dims(centres))
     return assign_nearest(valid, centres).select("sample_id", "class_id", "distance")
 
 
 def class_sizes(samples: DataFrame, centroids: DataFrame,
                 centres: list[tuple[int, list[float]]]) -> DataFrame:
+    """Samples and mean distance per class of the given centroids, empty classes included."""
     per_class = (nearest_centroid(samples, centres).groupBy("class_id")
                  .agg(F.count(F.lit(1)).alias("n_samples"),
                       F.round(F.avg("distance"), 4).alias("mean_distance")))
@@ -132,12 +135,14 @@ def class_centroids_from_labels(samples: DataFrame, dims: int = TRAINING_DIMS) -
 
 
 def label_unlabelled_specimens(samples: DataFrame, dims: int = TRAINING_DIMS) -> DataFrame:
+    """Nearest fitted class for every valid sample without a label."""
     fitted = collect_centroids(class_centroids_from_labels(samples, dims))
     unlabelled = valid_samples(samples, dims).filter(F.col("label").isNull())
     return assign_nearest(unlabelled, fitted).select("sample_id", "class_id", "distance")
 
 
 def nearest_centroid_accuracy(samples: DataFrame, centres: list[tuple[int, list[float]]]) -> DataFrame:
+    """Per label, how many labelled samples the given centroids put in their own class."""
     labelled = valid_samples(samples, _dims(centres)).filter(F.col("label").isNotNull())
     assigned = assign_nearest(labelled, centres)
     return (assigned.groupBy("label").agg(

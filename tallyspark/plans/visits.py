@@ -32,6 +32,7 @@ def monthly_visits_moving_avg(visits: DataFrame, window_size: int = 3) -> DataFr
 
 
 def site_monthly_visits_moving_avg(visits: DataFrame, window_size: int = 3) -> DataFrame:
+    """Monthly visit sums per site with trailing means over the site's last ``window_size`` months present."""
     monthly = _monthly(visits, ["site_id"])
     return trailing_mean(monthly, "month", {"avg_first": "first_visits",
                                             "avg_returning": "returning_visits"},
@@ -39,6 +40,7 @@ def site_monthly_visits_moving_avg(visits: DataFrame, window_size: int = 3) -> D
 
 
 def visits_by_source_month(visits: DataFrame) -> DataFrame:
+    """Monthly first-time and returning visits per traffic source, with the returning share (4 places)."""
     monthly = _monthly(visits.withColumn("source", strip_ws("source")), ["source"])
     both = F.col("first_visits") + F.col("returning_visits")
     return monthly.withColumn(

@@ -41,6 +41,7 @@ def _full(lines: DataFrame) -> DataFrame:
 
 
 def monthly_traffic(lines: DataFrame) -> DataFrame:
+    """Requests and downloaded megabytes per ``Mon-yyyy`` month of the log's local time."""
     return (_full(lines).groupBy("month")
             .agg(F.count(F.lit(1)).alias("n_requests"),
                  _mb(F.sum(_bytes_or_zero())).alias("download_mb")))
@@ -69,6 +70,7 @@ def browser_counts(lines: DataFrame) -> DataFrame:
 
 
 def top_browser(lines: DataFrame) -> DataFrame:
+    """The browser name (token-position rule) in the most requests; ties to the smallest name."""
     counts = browser_counts(lines)
     return (top_k(counts, 1, [F.col("n_requests").desc(), F.col("browser").asc()])
             .select("browser", "n_requests"))
@@ -84,6 +86,7 @@ def browser_share(counts: DataFrame) -> DataFrame:
 
 
 def daily_traffic(lines: DataFrame) -> DataFrame:
+    """Requests, 4xx/5xx errors and downloaded megabytes per local calendar day."""
     f = _full(lines).filter(F.col("ts").isNotNull())
     error = F.col("status").startswith("4") | F.col("status").startswith("5")
     return (f.groupBy(F.to_date("ts").alias("day"))
@@ -93,6 +96,7 @@ def daily_traffic(lines: DataFrame) -> DataFrame:
 
 
 def hourly_traffic_profile(lines: DataFrame) -> DataFrame:
+    """Requests and mean response size per hour of the local day, over the whole log."""
     f = _full(lines).filter(F.col("ts").isNotNull())
     return (f.groupBy(F.hour("ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_requests"),
@@ -100,10 +104,12 @@ def hourly_traffic_profile(lines: DataFrame) -> DataFrame:
 
 
 def status_counts_by_month(lines: DataFrame) -> DataFrame:
+    """Requests per month and status code; summing over status gives ``monthly_traffic``."""
     return _full(lines).groupBy("month", "status").agg(F.count(F.lit(1)).alias("n_requests"))
 
 
 def top_not_found_urls(lines: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` URLs most often answered 404, ranked (ties by URL)."""
     counts = (log_fields(lines).filter((F.col("n_tokens") >= 9) & (F.col("status") == "404"))
               .groupBy("url").agg(F.count(F.lit(1)).alias("n_requests")))
     return (top_k(counts, k, [F.col("n_requests").desc(), F.col("url").asc()])
@@ -111,12 +117,14 @@ def top_not_found_urls(lines: DataFrame, k: int = 20) -> DataFrame:
 
 
 def top_urls_by_month(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most requested URL paths of every month, ranked (ties by path)."""
     counts = _full(lines).groupBy("month", "path").agg(F.count(F.lit(1)).alias("n_requests"))
     ranked = top_k_per_group(counts, ["month"], k, [F.col("n_requests").desc(), F.col("path").asc()])
     return ranked.select("month", F.col("rank").cast("int").alias("rank"), "path", "n_requests")
 
 
 def host_request_counts(lines: DataFrame) -> DataFrame:
+    """Requests, 404s, bytes and first and last request time per client host."""
     return (_full(lines).groupBy("host").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count(F.when(F.col("status") == "404", F.lit(1))).alias("n_not_found"),
@@ -151,6 +159,7 @@ def referrer_hosts(lines: DataFrame) -> DataFrame:
 
 
 def monthly_traffic_moving_avg(lines: DataFrame, window_size: int = 3) -> DataFrame:
+    """Monthly requests and megabytes with trailing means over the last ``window_size`` months present."""
     f = _full(lines).filter(F.col("ts").isNotNull())
     monthly = (f.groupBy(F.trunc(F.to_date("ts"), "month").alias("month"))
                .agg(F.count(F.lit(1)).alias("n_requests"),
@@ -189,6 +198,7 @@ def approx_distinct_hosts_by_month(lines: DataFrame, rsd: float = 0.01) -> DataF
 
 
 def approx_bytes_percentiles_by_month(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median and 95th percentile response size per month from mergeable quantile sketches."""
     f = _full(lines).filter(F.col("bytes").isNotNull())
     q = F.percentile_approx("bytes", [0.5, 0.95], accuracy)
     return (f.groupBy("month").agg(F.count(F.lit(1)).alias("n_lines"), q.alias("_q"))

@@ -52,11 +52,13 @@ def _pad(c: Column, width: int) -> Column:
 
 
 def fixed_width_lines(df: DataFrame, columns: list[str], width: int = 20) -> DataFrame:
+    """One ``line`` per row: each column left-aligned to at least ``width`` characters."""
     return df.select(F.concat(*[_pad(F.coalesce(F.col(c).cast("string"), F.lit("")), width)
                                 for c in columns]).alias("line"))
 
 
 def write_fixed_width(df: DataFrame, path: str, columns: list[str], width: int = 20) -> None:
+    """Write the fixed-width lines as text files to ``path``."""
     fixed_width_lines(df, columns, width).write.mode("errorifexists").text(path)
 
 
@@ -68,4 +70,5 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def read_lines_back(spark: SparkSession, path: str) -> DataFrame:
+    """Text files written by a report writer, as a ``line`` column."""
     return spark.read.text(path).select(F.col("value").alias("line"))

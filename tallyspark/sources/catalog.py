@@ -41,11 +41,13 @@ def classify_catalog_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_catalog_lines(lines: DataFrame) -> DataFrame:
+    """Product rows of the catalogue lines that are well-formed five-field records."""
     return (classify_catalog_lines(lines).filter(F.col("reason").isNull())
             .select("product_id", "product_name", "category", "brand", "list_price",
                     "file_name", "line_no"))
 
 
 def catalog_rejected_lines(lines: DataFrame) -> DataFrame:
+    """Catalogue lines that are not product records, with the reason."""
     return (classify_catalog_lines(lines).filter(F.col("reason").isNotNull())
             .select("file_name", "line_no", "reason"))

@@ -20,6 +20,7 @@ MAX_SPLITS_BROADCAST = 2_000_000
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files under ``path`` as ``file_name, line_no, line`` (1-based line numbers per file)."""
     raw = (spark.read.text(path)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("file_name"),

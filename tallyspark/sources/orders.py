@@ -23,11 +23,13 @@ UNKNOWN_CHANNEL = "UNKNOWN"
 
 
 def is_header(order_number="order_number") -> Column:
+    """True for a header row (``ordernumber`` in any case, padded or not)."""
     c = F.col(order_number) if isinstance(order_number, str) else order_number
     return F.coalesce(F.lower(strip_ws(c)) == HEADER_MARKER, F.lit(False))
 
 
 def drop_order_headers(raw: DataFrame) -> DataFrame:
+    """Order lines without the header rows found anywhere in the export."""
     return raw.filter(~is_header())
 
 

@@ -30,6 +30,7 @@ def _with_parsed(raw: DataFrame) -> DataFrame:
 
 
 def parse_site_visits(raw: DataFrame) -> DataFrame:
+    """Typed visit rows; header rows and rows whose date or counts do not parse are dropped."""
     return (_with_parsed(raw)
             .filter(F.col("_date").isNotNull() & F.col("_first").isNotNull()
                     & F.col("_returning").isNotNull())
@@ -39,6 +40,7 @@ def parse_site_visits(raw: DataFrame) -> DataFrame:
 
 
 def site_visits_rejected_rows(raw: DataFrame) -> DataFrame:
+    """Non-header visit rows that do not parse, with the raw texts and ``bad_date`` or ``bad_count``."""
     reason = (F.when(F.col("_date").isNull(), "bad_date")
               .when(F.col("_first").isNull() | F.col("_returning").isNull(), "bad_count"))
     return (_with_parsed(raw).withColumn("reason", reason).filter(F.col("reason").isNotNull())

@@ -112,6 +112,7 @@ def hourly_request_counts(lines: DataFrame, lateness: str = "2 hours") -> DataFr
 
 def start_hourly_requests(lines: DataFrame, output_path: str, checkpoint: str, lateness: str = "2 hours",
                           trigger: str | None = None) -> StreamingQuery:
+    """Start the hourly request count stream, appending each hour to ``output_path`` once it closes."""
     return (hourly_request_counts(lines, lateness).writeStream.format("parquet").outputMode("append")
             .option("path", output_path).option("checkpointLocation", checkpoint)
             .trigger(**trigger_args(trigger)).start())
