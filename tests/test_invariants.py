@@ -97,3 +97,23 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, report, table):
     one = report(prepare(raw.coalesce(1)))
     many = report(prepare(raw.repartition(7)))
     assert not diff([tuple(r) for r in one.collect()], [tuple(r) for r in many.collect()])
+
+
+def test_order_and_category_totals_add_up(spark, sf001):
+    raw = read_table(spark, sf001, "order_records")
+    parsed = parse_order_records(raw)
+    valid = valid_orders(parsed)
+    n_valid = valid.count()
+    totals = sales.order_totals(parsed)
+    assert _sum(totals, "n_lines") == drop_order_headers(raw).count()
+    assert _sum(totals, "n_valid") == n_valid
+    assert _sum(sales.category_revenue(parsed), "n_orders") == n_valid
+    exact = float(valid.agg(F.sum("amount")).first()[0])
+    assert _sum(totals, "value") == pytest.approx(exact, abs=0.005 * totals.count())
+
+
+def test_visit_sums_agree_across_reports(spark, sf001):
+    parsed = parse_site_visits(read_table(spark, sf001, "site_visits"))
+    first = _sum(parsed, "first_visits")
+    assert _sum(visits.visits_by_source_month(parsed), "first_visits") == first
+    assert _sum(visits.site_monthly_visits_moving_avg(parsed), "first_visits") == first
