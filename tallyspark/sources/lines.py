@@ -69,18 +69,36 @@ def read_centroids_csv(spark: SparkSession, path: str) -> DataFrame:
     return lines.select((F.col("line_no") - 1).cast("int").alias("class_id"), values.alias("centroid"))
 
 
-def read_csv_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_csv_lines(spark: SparkSession, path: str, columns: list[str],
+                   header_marker: tuple[str, str] | None = None) -> DataFrame:
     """Quote-aware CSV files as string columns plus ``file_name`` and ``line_no``.
 
     Fields are unquoted and stripped of surrounding white space; an empty field is
-    an empty string.
-
-    Lines that are not well formed or have a different field count get null fields
-    and ``well_formed = false`` so that callers can quarantine them.
+    an empty string. Lines that are not well formed or have a different field count
+    get null fields and ``well_formed = false`` so that callers can quarantine them.
+    ``header_marker=(column, word)`` drops lines whose ``column`` equals ``word``
+    ignoring case, wherever they occur.
     """
     lines = with_columns_once(read_text_lines(spark, path),
                               {"_f": split_fields("line", len(columns)), "_ok": well_formed("line", len(columns))})
-    return lines.select(
+    out = lines.select(
         "file_name", "line_no",
         *[F.when(F.col("_ok"), F.get("_f", i)).alias(name) for i, name in enumerate(columns)],
         F.col("_ok").alias("well_formed"))
+    if header_marker:
+        col, word = header_marker
+        out = out.filter(~F.coalesce(F.lower(F.col(col)) == word.lower(), F.lit(False)))
+    return out
+
+
+def read_lookup(spark: SparkSession, path: str, key: int = 0, value: int = 4) -> DataFrame:
+    """A CSV lookup file (line 1 is a header) as ``key, value``: fields ``key`` and
+    ``value`` (0-based) of every other line, stripped; when a key repeats, its
+    last line wins. One grouped aggregation, so the file may be large."""
+    width = max(key, value) + 1
+    lines = with_columns_once(read_text_lines(spark, path).filter(F.col("line_no") > 1),
+                              {"_f": F.split(F.col("line"), ",", -1)})
+    rows = lines.filter(F.size("_f") >= width).select(
+        strip_ws(F.get("_f", key)).alias("key"), strip_ws(F.get("_f", value)).alias("value"), "file_name", "line_no")
+    return rows.groupBy("key").agg(
+        F.max_by("value", F.struct("file_name", "line_no")).alias("value"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.plans import sales, staff
 from tallyspark.sinks.reports import keyed_json_lines, write_fixed_width, write_keyed_json
-from tallyspark.sources.lines import read_centroids_csv, read_csv_lines, read_delimited, read_text_lines
+from tallyspark.sources.lines import read_centroids_csv, read_csv_lines, read_delimited, read_lookup, read_text_lines
 from tallyspark.sources.orders import parse_order_records
 from tallyspark.sources.tables import read_table
 from tests import rows
@@ -92,3 +92,19 @@ def test_centroid_file_reader_numbers_classes_by_position(spark, out_dir):
         fh.write("a,b\n1.5, 2\n0, -1.25")
     got = sorted((r.class_id, r.centroid) for r in read_centroids_csv(spark, out_dir).collect())
     assert got == [(1, [1.5, 2.0]), (2, [0.0, -1.25])]
+
+
+def test_lookup_file_last_line_wins_and_header_is_skipped(spark, out_dir):
+    os.makedirs(out_dir)
+    with open(os.path.join(out_dir, "stores.csv"), "w") as fh:
+        fh.write("StoreID,Name,City,Zip,State\n1,a,x,0,OR\n2,b,y,0,NV\n1,a,x,0, WA \n3,c\n")
+    got = {tuple(r) for r in read_lookup(spark, out_dir).collect()}
+    assert got == {("1", "WA"), ("2", "NV")}
+
+
+def test_quoted_csv_header_marker_drops_repeated_headers(spark, out_dir):
+    os.makedirs(out_dir)
+    with open(os.path.join(out_dir, "orders.csv"), "w") as fh:
+        fh.write('OrderNumber,Channel\n"A1",Web\norderNUMBER,channel\n"A2","Sh,op"\n')
+    got = read_csv_lines(spark, out_dir, ["order_number", "channel"], ("order_number", "ordernumber")).collect()
+    assert sorted((r.line_no, r.order_number, r.channel) for r in got) == [(2, "A1", "Web"), (4, "A2", "Sh,op")]
