@@ -64,3 +64,22 @@ def test_lookup_join_gives_the_same_rows_without_broadcast(spark, sf001):
     assert "strategy=broadcast" in plan(small, "extended")
     assert "strategy=broadcast" not in plan(large, "extended")
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+
+
+def test_no_report_evaluates_python_per_row(spark, data_root):
+    import inspect
+    import os
+
+    from tallyspark.__main__ import jobs
+
+    data = os.path.join(data_root, "sf0.001")
+    arrow_batched = {"approx_top_urls"}
+    checked = 0
+    for name, job in sorted(jobs().items()):
+        if "out_dir" in inspect.signature(job).parameters or name.startswith("streaming"):
+            continue
+        text = plan(job(spark, data))
+        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
+        assert ("MapInPandas" in text) == (name in arrow_batched), name
+        checked += 1
+    assert checked >= 50
