@@ -83,3 +83,15 @@ def test_no_report_evaluates_python_per_row(spark, data_root):
         assert ("MapInPandas" in text) == (name in arrow_batched), name
         checked += 1
     assert checked >= 50
+
+
+def test_scans_read_only_the_columns_used(spark, sf001):
+    cases = [
+        (staff.employees_in_state_job, "struct<empno:string,name:string,state:string>"),
+        (staff.salary_band_counts_job, "struct<dno:string,salary:double>"),
+        (weblogs.host_request_counts_job, "struct<line:string>"),
+        (sales.channel_year_revenue_job, "struct<order_number:string,channel:string,order_date:string,"
+                                         "quantity:string,unit_price:string>"),
+    ]
+    for job, schema in cases:
+        assert f"ReadSchema: {schema}" in plan(job(spark, sf001)), job.__name__
