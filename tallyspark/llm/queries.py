@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.byte_bpe import decode_texts, encode_texts
 from tallyspark.llm.decontamination import find_test_items
 from tallyspark.llm.license_scan import scan_licenses
 from tallyspark.llm.line_dedup import remove_boilerplate_lines
@@ -57,3 +58,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document under the word tokenizer in ``TOKENIZER_DIR``."""
     return count_tokens(read_table(spark, data_dir, "documents"),
                         os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded with the multilingual byte-level vocabulary in
+    ``TOKENIZER_DIR`` and decoded again: number of tokens and digests of both."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks)
+    return decode_texts(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
