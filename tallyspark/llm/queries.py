@@ -15,6 +15,7 @@ from tallyspark.llm.byte_bpe import decode_texts, encode_texts
 from tallyspark.llm.decontamination import find_test_items
 from tallyspark.llm.license_scan import scan_licenses
 from tallyspark.llm.line_dedup import remove_boilerplate_lines
+from tallyspark.llm.ngram_join import near_duplicates
 from tallyspark.llm.pseudonyms import pseudonymise
 from tallyspark.llm.quality_rules import text_quality
 from tallyspark.llm.token_counts import count_tokens
@@ -68,3 +69,8 @@ def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_texts(encoded, ranks).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
