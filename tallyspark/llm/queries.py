@@ -17,6 +17,7 @@ from tallyspark.llm.license_scan import scan_licenses
 from tallyspark.llm.line_dedup import remove_boilerplate_lines
 from tallyspark.llm.ngram_join import near_duplicates
 from tallyspark.llm.pseudonyms import pseudonymise
+from tallyspark.llm.quality_classifier import fold, score_quality
 from tallyspark.llm.quality_rules import text_quality
 from tallyspark.llm.token_counts import count_tokens
 from tallyspark.sources.tables import read_table
@@ -74,3 +75,11 @@ def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document as learnt from the labels of four folds in five."""
+    labels = read_table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0)
+    scored = score_quality(read_table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
