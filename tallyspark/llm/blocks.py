@@ -62,8 +62,8 @@ def unpack(table: pa.Table | pa.RecordBatch, row: int) -> A.Texts:
     return A.Texts(0, np.frombuffer(data, np.uint8), bounds)
 
 
-def distinct_words(blocks: DataFrame, splitter: Callable[[], Splitter]) -> DataFrame:
-    """Each block's distinct words: ``word`` (bytes), ``word_hash`` and ``block``."""
+def distinct_words(blocks: DataFrame, splitter: Callable[[], Splitter], with_bytes: bool = True) -> DataFrame:
+    """Each block's distinct words: ``word_hash``, ``block`` and, if wanted, the ``word``'s bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, seen = splitter(), {}
         for batch in batches:
@@ -74,13 +74,14 @@ def distinct_words(blocks: DataFrame, splitter: Callable[[], Splitter]) -> DataF
                 known = seen.get(block, np.zeros(0, np.uint64))
                 new = ~np.isin(hashes, known, assume_unique=True)
                 seen[block] = np.union1d(known, hashes[new])
-                data, first = texts.data.tobytes(), first[new]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([data[a:b] for a, b in zip(starts[first], ends[first])], pa.binary()),
-                     pa.array(hashes[new].view(np.int64)), pa.array(np.full(len(first), block, np.int32))],
-                    ["word", "word_hash", "block"])
-
-    return blocks.mapInArrow(run, "word binary, word_hash bigint, block int")
+                columns = {"word_hash": pa.array(hashes[new].view(np.int64)),
+                           "block": pa.array(np.full(int(new.sum()), block, np.int32))}
+                if with_bytes:
+                    data, first = texts.data.tobytes(), first[new]
+                    columns["word"] = pa.array([data[a:b] for a, b in zip(starts[first], ends[first])], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return blocks.mapInArrow(run, "word_hash bigint, block int" + ", word binary" * with_bytes)
 
 
 def find(sorted_hashes: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -19,6 +19,7 @@ from tallyspark.llm.ngram_join import near_duplicates
 from tallyspark.llm.pseudonyms import pseudonymise
 from tallyspark.llm.quality_classifier import fold, score_quality
 from tallyspark.llm.quality_rules import text_quality
+from tallyspark.llm.recurrent_lm import score_texts
 from tallyspark.llm.token_counts import count_tokens
 from tallyspark.sources.tables import read_table
 
@@ -83,3 +84,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_quality(read_table(spark, data_dir, "documents"), labels)
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood of every document under a language model learnt from six folds in seven."""
+    scored = score_texts(read_table(spark, data_dir, "documents"), fold("doc_id", 7) != 2)
+    return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
