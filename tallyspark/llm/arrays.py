@@ -156,3 +156,10 @@ def per_row(rows: np.ndarray, count: int, weights: np.ndarray | None = None) ->
     if weights is None:
         return np.bincount(rows, minlength=count)
     return np.bincount(rows, weights, minlength=count).astype(np.int64)
+
+
+def row_order(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The order by row and, within a row, by key."""
+    order = np.argsort(keys)
+    small = len(rows) == 0 or rows.max() < 1 << 16
+    return order[np.argsort(rows[order].astype(np.uint16 if small else np.int64), kind="stable")]

@@ -5,7 +5,8 @@ share one of their first shingles, however shingles are ordered, so only short p
 need to be compared. Rare shingles come first in the order. A document whose prefix
 would still meet many others gets a longer one, and a pair must then share as many more
 prefix shingles before its sets are compared: a set of ``n`` shingles has a prefix of
-``n - ceil(t n) + m`` and its pairs need ``m`` shared ones.
+``n - ceil(t n) + m`` and its pairs need ``m`` shared ones, and so many that the rest of the
+sets can still make up the similarity.
 
 Texts with equal sets are one node. Each list of nodes with a common prefix shingle
 first links all to one of them, which joins large groups of near copies without
@@ -34,7 +35,7 @@ from tallyspark.llm.storage import stored
 from tallyspark.llm.tables import SCHEMA as TABLE_SCHEMA
 from tallyspark.llm.tables import add_up, parts_of
 
-SLOTS = 1 << 20
+SLOTS = 1 << 22
 MAX_MATCHES = 4
 
 
@@ -44,13 +45,14 @@ def shingle_sets(texts: A.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     words = A.hash_spans(texts.data, starts, ends, A.FOLDED_VALUES)
     hashes, at = A.windows(words, rows, size)
     rows_of = rows[at]
-    count = A.per_row(rows, len(texts))
-    for n in range(1, size):  # short texts: all their words
-        short, begin = A.windows(words, rows, n)
-        chosen = count[rows[begin]] == n
+    few = np.flatnonzero((A.per_row(rows, len(texts)) < size)[rows])  # words of short texts
+    count = A.per_row(rows[few], len(texts))
+    for n in range(1, size):
+        short, begin = A.windows(words[few], rows[few], n)
+        chosen = count[rows[few][begin]] == n
         hashes = np.concatenate((hashes, A.mix(short[chosen] + np.uint64(n))))
-        rows_of = np.concatenate((rows_of, rows[begin][chosen]))
-    order = np.lexsort((hashes, rows_of))
+        rows_of = np.concatenate((rows_of, rows[few][begin][chosen]))
+    order = A.row_order(rows_of, hashes)
     hashes, rows_of = hashes[order], rows_of[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (rows_of[1:] != rows_of[:-1])
@@ -87,24 +89,23 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
 def shingle_frequency(docs: DataFrame, size: int) -> np.ndarray:
     """How many texts hold a shingle of each of ``SLOTS`` hash slots."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, np.int64)
+        counts = np.zeros(SLOTS, np.float32)
         for batch in batches:
             for texts in A.texts_of(batch.column(1)):
                 hashes, _ = shingle_sets(texts, size)
-                counts += np.bincount((hashes % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+                np.add.at(counts, (hashes % np.uint64(SLOTS)).astype(np.int64), np.float32(1))
         yield parts_of(counts, TaskContext.get().partitionId(), 16)
 
-    return add_up(docs.mapInArrow(run, TABLE_SCHEMA), SLOTS, "int64")
+    return add_up(docs.mapInArrow(run, TABLE_SCHEMA), SLOTS, "float32")
 
 
 def prefixes(docs: DataFrame, frequency: np.ndarray, size: int, percent: int) -> DataFrame:
     """``shingle``, ``node`` and ``matches`` (shared ones that its pairs need) of each prefix."""
-    usual = frequency.mean()
-    excess = np.maximum(frequency - usual - 4 * np.sqrt(usual + 1), 0)  # what one frequent shingle adds to its slot
-    levels = docs.sparkSession.sparkContext.broadcast(np.ceil(np.log2(excess + 1)).astype(np.uint8))
+    usual = float(frequency.mean())
+    shared = docs.sparkSession.sparkContext.broadcast(frequency)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level, seen = levels.value, np.zeros(0, np.int64)
+        seen = np.zeros(0, np.int64)
         for batch in batches:
             for texts in A.texts_of(batch.column(1)):
                 hashes, rows = shingle_sets(texts, size)
@@ -113,13 +114,13 @@ def prefixes(docs: DataFrame, frequency: np.ndarray, size: int, percent: int) ->
                 first[np.unique(nodes, return_index=True)[1]] = True
                 first &= ~np.isin(nodes, seen)  # equal sets are listed once by each task
                 seen = np.concatenate((seen, nodes[first]))
-                slot_level = level[(hashes % np.uint64(SLOTS)).astype(np.int64)]
-                order = np.lexsort((hashes, slot_level, rows))
-                hashes, slot_level = hashes[order], slot_level[order]
+                often = shared.value[(hashes % np.uint64(SLOTS)).astype(np.int64)]
+                order = np.lexsort((often, rows))  # equally frequent ones stay in the order of their hashes
+                hashes, often = hashes[order], often[order]
                 begin = np.cumsum(sizes) - sizes
                 rank = np.arange(len(hashes)) - begin[rows]
                 length = sizes - (percent * sizes + 99) // 100 + 1
-                cost = np.bincount(rows, np.where(rank < length[rows], np.exp2(slot_level) - 1, 0), len(texts))
+                cost = np.bincount(rows, np.where(rank < length[rows], np.maximum(often - 2 * usual - 8, 0), 0), len(texts))
                 matches = 1 + np.minimum(MAX_MATCHES - 1, np.log2(1 + cost / 64).astype(np.int64))
                 matches = np.minimum(matches, np.maximum(sizes - length + 1, 1))
                 chosen = (rank < (length + matches - 1)[rows]) & first[rows]
@@ -152,9 +153,29 @@ def shared_only(lists: DataFrame) -> DataFrame:
     return lists.repartition("shingle").sortWithinPartitions("shingle", "node").mapInArrow(run, lists.schema)
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def promising(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that may be similar by the prefix shingles they share. What is common to both
+    sets lies in both prefixes or behind the end of the one that ends first."""
+    behind = [f"(n_{x} - least(n_{x}, n_{x} - ceil({percent} * n_{x} / 100) + matches_{x}))" for x in "ab"]
+    return (pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+            .groupBy("node_a", "node_b", "n_a", "n_b", "matches_a", "matches_b").agg(F.count("*").alias("shared"))
+            .where("shared >= least(matches_a, matches_b)")
+            .where(f"{100 + percent} * (shared + greatest({', '.join(behind)})) >= {percent} * (n_a + n_b)")
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
+
+
+def similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose shingle sets are similar enough."""
+    def collect(part: A.Texts, wanted: pa.Array) -> pa.RecordBatch:
+        hashes, rows = shingle_sets(part, size)
+        count, found = set_nodes(hashes, rows, len(part))
+        ends = np.cumsum(count)
+        same = np.flatnonzero(found == wanted.to_numpy())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found[same]), pa.array([hashes[ends[i] - count[i]:ends[i]].tobytes() for i in same], pa.binary())],
+            ["node", "shingles"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for a, b in zip(batch.column("set_a"), batch.column("set_b")):
@@ -163,8 +184,14 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 kept.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
+    pairs = stored(pairs, "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # stored, so that Spark knows its size and moves the texts only if it must
+    wanted = stored(nodes.join(ends, "node", "left_semi").select("id", "node"), "pair-ends")
+    chosen = texts.join(wanted, texts["id"].eqNullSafe(wanted["id"])).select("node", "text")
+    sets = stored(_rows(chosen, collect, "node bigint, shingles binary").dropDuplicates(["node"]), "pair-sets")
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(run, "a bigint, b bigint")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
@@ -173,41 +200,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id of all texts that links lead to. Links need a similarity of ``percent`` / 100."""
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     described = stored(describe_sets(texts, size), "shingle-sets")
-    shared = stored(shared_only(prefixes(texts, shingle_frequency(texts, size), size, percent)), "shared-shingles")
     sizes = described.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n"))
-    nodes = stored(shared.select("node").distinct().join(sizes, "node"), "candidates")
-
-    def collect(part: A.Texts, wanted: pa.Array) -> pa.RecordBatch:
-        hashes, rows = shingle_sets(part, size)
-        count, found = set_nodes(hashes, rows, len(part))
-        ends = np.cumsum(count)
-        same = np.flatnonzero(found == wanted.to_numpy())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(found[same]), pa.array([hashes[ends[i] - count[i]:ends[i]].tobytes() for i in same], pa.binary())],
-            ["node", "shingles"])
-
-    chosen = texts.join(nodes.select("id", "node"), texts["id"].eqNullSafe(nodes["id"])).select("node", "text")
-    sets = stored(_rows(chosen, collect, "node bigint, shingles binary").dropDuplicates(["node"]), "candidate-sets")
-
-    hub = F.min_by("node", F.xxhash64("node", F.pmod("shingle", F.lit(4)))).alias("hub")
-    hubs = stored(shared.groupBy("shingle").agg(hub), "hubs")
-    stars = (shared.join(hubs, "shingle").where("node != hub")
-             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-    linked = stored(similar(stars, sets, percent), "links")
+    nodes = stored(sizes, "nodes")
+    shared = shared_only(prefixes(texts, shingle_frequency(texts, size), size, percent))
+    shared = stored(shared.join(nodes.select("node", "n"), "node"), "shared-shingles")
+
+    side = lambda rows, name: rows.select("shingle", *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "shingle"])
+    hubs = shared.groupBy("shingle").agg(F.min_by(F.struct("node", "n", "matches"), F.xxhash64("node")).alias("hub"))
+    hubs = stored(hubs.select("shingle", "hub.*"), "hubs")
+    stars = side(shared, "a").join(side(hubs, "b"), "shingle").where("node_a != node_b")
+    linked = stored(similar(promising(stars, percent), texts, nodes, size, percent), "links")
     groups = stored(connected_components(linked), "components")
 
-    grouped = shared.join(nodes.select("node", "n"), "node").join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     apart = stored(grouped.join(mixed.select("shingle"), "shingle", "left_semi"), "lists-apart")
-    side = lambda name: apart.select("shingle", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "n", "matches", "component")])
-    pairs = (side("a").join(side("b"), "shingle")
-             .where("node_a < node_b and component_a != component_b")
-             .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-             .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-             .agg(F.count("*").alias("shared"), F.min(F.least("matches_a", "matches_b")).alias("needed"))
-             .where("shared >= needed").select("a", "b"))
-    groups = connected_components(linked.unionAll(similar(pairs, sets, percent)))
+    pairs = side(apart, "a").join(side(apart, "b"), "shingle").where("node_a < node_b and component_a != component_b")
+    groups = connected_components(linked.unionAll(similar(promising(pairs, percent), texts, nodes, size, percent)))
 
     labelled = stored(described.join(groups, "node", "left").select(
         "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("label")), "labels")
