@@ -61,8 +61,13 @@ def texts_of(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     _, ends, data = column.buffers()
     bounds = np.frombuffer(ends, np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    at = 0
-    while at < len(column):
+    yield from slices(data, bounds, limit)
+
+
+def slices(data: np.ndarray, bounds: np.ndarray, limit: int) -> Iterator[Texts]:
+    """The texts between ``bounds`` in slices of about ``limit`` bytes; a longer text is alone."""
+    at, n = 0, len(bounds) - 1
+    while at < n:
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + limit, "right")) - 1)
         yield Texts(at, data[bounds[at]:bounds[to]], bounds[at:to + 1] - bounds[at])
         at = to

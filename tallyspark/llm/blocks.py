@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm import arrays as A
 
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 32 << 20
 MIN_BLOCKS = 16
-CODEC = "zstd"
 
 #: Finds words in texts: start, end and row of each, and their hashes.
 Splitter = Callable[[A.Texts], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
+def codec() -> pa.Codec:
+    return pa.Codec("zstd", compression_level=6)
+
+
 def deal_into_blocks(docs: DataFrame, columns: list[str], text_col: str) -> DataFrame:
     """Rows of a block number, ``columns`` as lists, and their texts compressed together."""
     chosen = docs.select(*columns, F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("_text"))
@@ -43,7 +46,7 @@ def deal_into_blocks(docs: DataFrame, columns: list[str], text_col: str) -> Data
                 offsets = pa.array(cuts, pa.int32())
                 lists = [pa.ListArray.from_arrays(offsets, batch.column(i + 1).take(pa.array(rows)))
                          for i in range(len(columns))]
-                texts = [pa.compress(part.data[part.bounds[a]:part.bounds[b]].tobytes(), CODEC, asbytes=True)
+                texts = [codec().compress(part.data[part.bounds[a]:part.bounds[b]].tobytes(), asbytes=True)
                          for a, b in zip(cuts, cuts[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(blocks[rows[cuts[:-1]]], pa.int32()), *lists,
@@ -58,30 +61,35 @@ def unpack(table: pa.Table | pa.RecordBatch, row: int) -> A.Texts:
     """The texts of one row that ``deal_into_blocks`` made."""
     lengths = table.column("lengths")[row].values.to_numpy()
     bounds = np.concatenate(([0], np.cumsum(lengths))).astype(np.int64)
-    data = pa.decompress(table.column("texts")[row].as_py(), int(bounds[-1]), CODEC) if bounds[-1] else b""
+    data = codec().decompress(table.column("texts")[row].as_py(), int(bounds[-1])) if bounds[-1] else b""
     return A.Texts(0, np.frombuffer(data, np.uint8), bounds)
 
 
-def distinct_words(blocks: DataFrame, splitter: Callable[[], Splitter], with_bytes: bool = True) -> DataFrame:
-    """Each block's distinct words: ``word_hash``, ``block`` and, if wanted, the ``word``'s bytes."""
+def small_slices(texts: A.Texts) -> Iterator[A.Texts]:
+    """``texts`` in slices small enough for work on every character."""
+    return A.slices(texts.data, texts.bounds, A.SLICE_BYTES // 8)
+
+
+def distinct_words(blocks: DataFrame, splitter: Callable[[], Splitter], as_bytes: bool) -> DataFrame:
+    """Each block's distinct words: ``block`` and ``word``, its bytes or its hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, seen = splitter(), {}
         for batch in batches:
-            for row in range(batch.num_rows):
-                texts, block = unpack(batch, row), batch.column("block")[row].as_py()
+            for block, texts in ((batch.column("block")[row].as_py(), part) for row in range(batch.num_rows)
+                                 for part in small_slices(unpack(batch, row))):
                 starts, ends, _, hashes = split(texts)
                 hashes, first = np.unique(hashes, return_index=True)
                 known = seen.get(block, np.zeros(0, np.uint64))
-                new = ~np.isin(hashes, known, assume_unique=True)
-                seen[block] = np.union1d(known, hashes[new])
-                columns = {"word_hash": pa.array(hashes[new].view(np.int64)),
-                           "block": pa.array(np.full(int(new.sum()), block, np.int32))}
-                if with_bytes:
-                    data, first = texts.data.tobytes(), first[new]
-                    columns["word"] = pa.array([data[a:b] for a, b in zip(starts[first], ends[first])], pa.binary())
-                yield pa.RecordBatch.from_pydict(columns)
-
-    return blocks.mapInArrow(run, "word_hash bigint, block int" + ", word binary" * with_bytes)
+                at = np.searchsorted(known, hashes)
+                new = np.ones(len(hashes), bool)
+                new[at < len(known)] = known[at[at < len(known)]] != hashes[at < len(known)]
+                seen[block] = np.insert(known, at[new], hashes[new])
+                data, first = texts.data.tobytes(), np.sort(first[new])
+                words = pa.array([data[a:b] for a, b in zip(starts[first], ends[first])], pa.binary()) if as_bytes else pa.array(
+                    hashes[new].view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), block, np.int32)), words], ["block", "word"])
+
+    return blocks.mapInArrow(run, f"block int, word {'binary' if as_bytes else 'bigint'}")
 
 
 def find(sorted_hashes: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -112,31 +112,42 @@ def _splitter() -> B.Splitter:
     return lambda texts: pre_tokens(texts, kinds)
 
 
+def id_type(ranks: bytes) -> str:
+    """The smallest unsigned type that holds every id of the vocabulary."""
+    return "<u2" if max(read_ranks(ranks).values()) < 1 << 16 else "<u4"
+
+
 def encode_words(words: DataFrame, ranks: bytes) -> DataFrame:
-    """``words`` with the ids of each, as little-endian 32-bit integers. All rows of a word come
-    to one task in a row, so each distinct word is encoded once."""
+    """The hash of each of ``words`` with its packed ids. All rows of a word come to one task in a
+    row, so each distinct word is encoded once."""
+    kind = id_type(ranks)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens={})
         last_word, last_ids = None, b""
         for batch in batches:
             coded = batch.column("word").dictionary_encode()
-            ids = []
-            for word in coded.dictionary.to_pylist():
+            words, ids = coded.dictionary.to_pylist(), []
+            for word in words:
                 if word != last_word:
-                    last_word, last_ids = word, np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
+                    last_word, last_ids = word, np.array(encoding.encode_ordinary(word.decode()), kind).tobytes()
                 ids.append(last_ids)
+            bounds = np.concatenate(([0], np.cumsum([len(w) for w in words], dtype=np.int64)))
+            hashes = A.hash_spans(np.frombuffer(b"".join(words), np.uint8), bounds[:-1], bounds[1:]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word_hash"), batch.column("block"), pa.array(ids, pa.binary()).take(coded.indices)],
-                ["word_hash", "block", "ids"])
+                [batch.column("block"), pa.array(hashes).take(coded.indices), pa.array(ids, pa.binary()).take(coded.indices)],
+                ["block", "word_hash", "ids"])
 
     return (words.repartition("word").sortWithinPartitions("word")
-            .mapInArrow(run, "word_hash bigint, block int, ids binary"))
+            .mapInArrow(run, "block int, word_hash bigint, ids binary"))
 
 
 def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id and the token ids of its text, ``ids`` (array<int>)."""
     dealt = B.deal_into_blocks(docs, [id_col], text_col)
-    words = encode_words(B.distinct_words(dealt, _splitter), read_shared_file(docs.sparkSession, rank_file))
+    ranks = read_shared_file(docs.sparkSession, rank_file)
+    kind = id_type(ranks)
+    words = encode_words(B.distinct_words(dealt, _splitter, as_bytes=True), ranks)
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
         split = _splitter()
@@ -144,21 +155,20 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
         hashes = words.column("word_hash").to_numpy()
         packed = words.column("ids").cast(pa.large_binary()).combine_chunks()
         packed = packed.chunk(0) if isinstance(packed, pa.ChunkedArray) and packed.num_chunks else packed
-        ids, bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        ids, bounds = np.zeros(0, kind), np.zeros(1, np.int64)
         if len(hashes):
-            bounds = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset:packed.offset + len(packed) + 1] // 4
-            ids = np.frombuffer(packed.buffers()[2], "<i4", int(bounds[-1]))
+            bounds = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset:packed.offset + len(packed) + 1] // np.dtype(kind).itemsize
+            ids = np.frombuffer(packed.buffers()[2], kind, int(bounds[-1]))
         out = []
         for row in range(texts.num_rows):
-            part = B.unpack(texts, row)
-            _, _, rows, found = split(part)
-            at = B.find(hashes, found.view(np.int64))
-            flat = B.gather(ids, bounds, at)
-            sizes = np.bincount(rows, bounds[at + 1] - bounds[at], len(part)).astype(np.int64)
-            ends = np.concatenate(([0], np.cumsum(sizes)))
-            out.append(pa.table([texts.column(id_col)[row].values,
-                                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))],
-                                [id_col, "ids"]))
+            doc_ids = texts.column(id_col)[row].values
+            for part in B.small_slices(B.unpack(texts, row)):
+                _, _, rows, found = split(part)
+                at = B.find(hashes, found.view(np.int64))
+                sizes = np.bincount(rows, bounds[at + 1] - bounds[at], len(part)).astype(np.int64)
+                ends = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
+                flat = pa.array(B.gather(ids, bounds, at).astype(np.int32))
+                out.append(pa.table([doc_ids.slice(part.first, len(part)), pa.ListArray.from_arrays(ends, flat)], [id_col, "ids"]))
         return pa.concat_tables(out)
 
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids array<int>"
@@ -175,12 +185,12 @@ def decode_texts(encoded: DataFrame, rank_file: str, id_col: str = "doc_id") ->
         table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         bounds = np.concatenate(([0], np.cumsum([len(t) for t in table])))
         data = np.frombuffer(b"".join(table), np.uint8)
-        for batch in batches:
-            ids = [row.values.to_numpy() for row in batch.column("ids")]
+        for batch in (b.slice(at, 100) for b in batches for at in range(0, b.num_rows, 100)):
+            ids = [np.zeros(0, np.int64) if row.values is None else row.values.to_numpy() for row in batch.column("ids")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(id_col), batch.column("ids"),
                  pa.array([B.gather(data, bounds, x).tobytes() for x in ids], pa.binary()),
                  pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())], [id_col, "ids", "decoded", "id_bytes"])
 
-    id_type = encoded.schema[id_col].dataType.simpleString()
-    return encoded.select(id_col, "ids").mapInArrow(run, f"`{id_col}` {id_type}, ids array<int>, decoded binary, id_bytes binary")
+    id_kind = encoded.schema[id_col].dataType.simpleString()
+    return encoded.select(id_col, "ids").mapInArrow(run, f"`{id_col}` {id_kind}, ids array<int>, decoded binary, id_bytes binary")

@@ -291,11 +291,12 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
         return split
 
     dealt = B.deal_into_blocks(docs, [id_col], text_col)
-    used = B.distinct_words(dealt, splitter, with_bytes=False).join(counts.select("word_hash", "n"), "word_hash")
+    used = B.distinct_words(dealt, splitter, as_bytes=False).join(
+        counts.select(F.col("word_hash").alias("word"), "n"), "word")
     end_count = counts.where(F.col("word_hash") == int(END.view(np.int64)[0])).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        hashes, n = known.column("word_hash").to_numpy().view(np.uint64), known.column("n").to_numpy()
+        hashes, n = known.column("word").to_numpy().view(np.uint64), known.column("n").to_numpy()
         hashes, n = np.append(hashes, END), np.append(n, end_count)
         order = np.argsort(hashes)
         hashes, n, out, w = hashes[order], n[order], [], unpack(weights)
