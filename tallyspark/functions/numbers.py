@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import _col
 
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 SIGNED_INT = r"^[+-]?[0-9]+$"
 UNSIGNED_INT = r"^[0-9]+$"
 
@@ -27,6 +28,13 @@ def plain_decimal(c, precision: int, scale: int) -> Column:
     return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast(f"decimal({precision},{scale})"))
 
 
+def plain_double(c) -> Column:
+    """Number text, with an exponent or without, as a double; ``NaN``, ``Infinity`` and type
+    suffixes such as ``12.5d`` are not numbers here."""
+    c = _col(c)
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))
+
+
 def base10_int(c) -> Column:
     """An optionally signed base-10 integer as bigint; null for ``-`` or other text."""
     c = _col(c)

@@ -11,9 +11,10 @@ size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.dates import month_number
 from tallyspark.functions.text import blank_to_null, strip_ws
 from tallyspark.operators.joins import lookup_join
 from tallyspark.operators.moving import trailing_mean
@@ -96,6 +97,24 @@ def order_date(parsed_date_col: str = "order_date"):
             .when(d.rlike(ISO_DATE), build(ISO_DATE, 1, 2, 3)))
 
 
+ANY_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})( .*)?$"
+DAY_MONTH_NAME = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})( .*)?$"
+ANY_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( .*)?$"
+
+
+def any_order_date(c: str = "order_date") -> Column:
+    """A date in any way the exports write it: ``M/d/yyyy``, ``M/d/yy`` (from 2000 on), ``dd-Mon-yyyy`` or
+    ``yyyy-MM-dd``, with or without a time after a space."""
+    d = strip_ws(c)
+    part = lambda pattern, i: F.regexp_extract(d, pattern, i)
+    year = F.when(F.length(part(ANY_MDY, 3)) == 2, F.concat(F.lit("20"), part(ANY_MDY, 3))).otherwise(part(ANY_MDY, 3))
+    text = (F.when(d.rlike(ANY_MDY), F.concat_ws("-", year, part(ANY_MDY, 1), part(ANY_MDY, 2)))
+            .when(d.rlike(DAY_MONTH_NAME), F.concat_ws(
+                "-", part(DAY_MONTH_NAME, 3), F.coalesce(month_number(part(DAY_MONTH_NAME, 2)), F.lit(0)), part(DAY_MONTH_NAME, 1)))
+            .when(d.rlike(ANY_ISO), F.concat_ws("-", *[part(ANY_ISO, i) for i in (1, 2, 3)])))
+    return F.try_to_date(text, "yyyy-M-d")
+
+
 def monthly_revenue_moving_avg(parsed: DataFrame, window_size: int = 3) -> DataFrame:
     """Monthly gross revenue and its trailing mean over the last ``window_size`` months present (gaps skipped)."""
     monthly = (with_columns_once(valid_orders(parsed), {"_d": order_date()}).filter(F.col("_d").isNotNull())
@@ -108,8 +127,8 @@ def monthly_revenue_moving_avg(parsed: DataFrame, window_size: int = 3) -> DataF
 
 def channel_month_revenue(parsed: DataFrame) -> DataFrame:
     """Order lines and gross revenue per channel and order month, over valid rows
-    whose date reads as ``M/d/yyyy`` (optionally with a time) or ``yyyy-MM-dd``."""
-    dated = with_columns_once(valid_orders(parsed), {"_d": order_date()}).filter(F.col("_d").isNotNull())
+    whose date is readable (see ``any_order_date``)."""
+    dated = with_columns_once(valid_orders(parsed), {"_d": any_order_date()}).filter(F.col("_d").isNotNull())
     return (dated.groupBy(channel_key().alias("channel"), F.trunc("_d", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_orders"), _revenue()))
 
@@ -117,14 +136,14 @@ def channel_month_revenue(parsed: DataFrame) -> DataFrame:
 def repeat_customers(raw: DataFrame) -> DataFrame:
     """Customers who ordered on more than one day: distinct order numbers and order
     days, first and last order date. Uses every non-header line whose customer name
-    (stripped, case kept) is not empty and whose date reads as ``M/d/yyyy``
-    (optionally with a time) or ``yyyy-MM-dd``; amounts are not needed.
+    (stripped, case kept) is not empty and whose date is readable
+    (see ``any_order_date``); amounts are not needed.
 
     Distinct counts are planned as two aggregations, the first by (customer, order)
     and (customer, day), so a customer with a large share of all lines is combined on
     the map side.
     """
-    rows = with_columns_once(drop_order_headers(raw), {"_d": order_date()}).select(
+    rows = with_columns_once(drop_order_headers(raw), {"_d": any_order_date()}).select(
         blank_to_null("customer_name").alias("customer"), blank_to_null("order_number").alias("order_number"),
         F.col("_d").alias("day"))
     rows = rows.filter(F.col("customer").isNotNull() & F.col("day").isNotNull())
@@ -134,6 +153,38 @@ def repeat_customers(raw: DataFrame) -> DataFrame:
         .filter(F.col("n_days") > 1))
 
 
+def customer_cohorts(raw: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, and how many of them, and what share, ordered
+    again in each later month. Every non-header line with a customer and a readable date counts."""
+    months = (drop_order_headers(raw).select(blank_to_null("customer_name").alias("customer"),
+                                             F.trunc(any_order_date(), "month").alias("month"))
+              .where("customer is not null and month is not null").distinct())
+    first = F.min("month").over(Window.partitionBy("customer"))
+    counted = (months.withColumn("cohort", first)
+               .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"))
+               .agg(F.count("*").alias("n_customers")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort"))
+    return counted.select("cohort", "months_since", "n_customers", (F.col("n_customers") / size).alias("share"))
+
+
+def categories_bought_together(raw: DataFrame) -> DataFrame:
+    """Ordered pairs of categories found in the same orders: the number of such orders, the
+    confidence (share of the category's orders that hold the other) and the lift over chance."""
+    held = (drop_order_headers(raw).select(blank_to_null("order_number").alias("order_number"),
+                                           blank_to_null("category").alias("category"))
+            .where("order_number is not null and category is not null")
+            .groupBy("order_number").agg(F.collect_set("category").alias("categories")))
+    total = held.count()
+    one = held.select(F.explode("categories").alias("category")).groupBy("category").agg(F.count("*").alias("n"))
+    pairs = (held.where(F.size("categories") > 1).withColumn("category", F.explode("categories"))
+             .select("category", F.explode("categories").alias("other_category")).where("category != other_category")
+             .groupBy("category", "other_category").agg(F.count("*").alias("n_orders")))
+    other = one.select(F.col("category").alias("other_category"), F.col("n").alias("n_other"))
+    return pairs.join(one, "category").join(other, "other_category").select(
+        "category", "other_category", "n_orders", (F.col("n_orders") / F.col("n")).alias("confidence"),
+        (F.col("n_orders") * F.lit(float(total)) / (F.col("n") * F.col("n_other"))).alias("lift"))
+
+
 # ---------------------------------------------------------------- store reports
 
 def store_lookup_last_wins(stores: DataFrame) -> DataFrame:
@@ -321,6 +372,14 @@ def state_revenue_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_revenue_share(_parsed(spark, data_dir), _stores(spark, data_dir))
 
 
+def customer_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_cohorts(_orders(spark, data_dir))
+
+
+def categories_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories_bought_together(_orders(spark, data_dir))
+
+
 def state_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_revenue(_parsed(spark, data_dir), _stores(spark, data_dir))
 
@@ -448,13 +507,17 @@ UNMATCHED_STORE_REVENUE_SQL = f"""WITH {ORDER_ROWS_SQL}
 SELECT v.store_id, count(*) AS n_orders, sum(v.amount)::DOUBLE AS revenue
 FROM valid v LEFT JOIN lookup l ON v.store_id = l.store_id WHERE l.store_id IS NULL GROUP BY 1"""
 
+def _any_date(c: str) -> str:
+    """DuckDB date of an order date text in any of the exports' formats."""
+    day = f"split_part({c}, ' ', 1)"
+    tried = [(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%m/%d/%Y"), (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}", "%m/%d/%y"),
+             (r"[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}", "%d-%b-%Y"), (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "%Y-%m-%d")]
+    return "(CASE " + " ".join(f"WHEN regexp_full_match({day}, '{p}') THEN try_strptime({day}, '{f}')" for p, f in tried) + " END)::DATE"
+
+
 CHANNEL_MONTH_REVENUE_SQL = f"""WITH {ORDER_ROWS_SQL},
 dated AS (
-  SELECT channel_key, amount, CASE
-    WHEN regexp_full_match(order_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?)?')
-      THEN try_strptime(split_part(order_date, ' ', 1), '%m/%d/%Y')
-    WHEN regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-      THEN try_strptime(order_date, '%Y-%m-%d') END AS d
+  SELECT channel_key, amount, {_any_date('order_date')} AS d
   FROM valid
 )
 SELECT channel_key AS channel, date_trunc('month', d)::DATE AS month, count(*) AS n_orders,
@@ -471,18 +534,33 @@ FROM per_state"""
 
 REPEAT_CUSTOMERS_SQL = f"""WITH {ORDER_ROWS_SQL},
 dated AS (
-  SELECT {_bn('customer_name')} AS customer, {_bn('order_number')} AS order_number, CASE
-    WHEN regexp_full_match({_st('order_date')}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?)?')
-      THEN try_strptime(split_part({_st('order_date')}, ' ', 1), '%m/%d/%Y')::DATE
-    WHEN regexp_full_match({_st('order_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-      THEN try_strptime({_st('order_date')}, '%Y-%m-%d')::DATE END AS day
+  SELECT {_bn('customer_name')} AS customer, {_bn('order_number')} AS order_number, {_any_date(_st('order_date'))} AS day
   FROM body
 )
 SELECT customer, count(DISTINCT order_number) AS n_orders, count(DISTINCT day) AS n_days,
        min(day) AS first_order, max(day) AS last_order
 FROM dated WHERE customer IS NOT NULL AND day IS NOT NULL GROUP BY 1 HAVING count(DISTINCT day) > 1"""
 
-KEYED_JSON_REPORT_SQL = f"""WITH {ORDER_ROWS_SQL}
-SELECT to_json(channel_key) || chr(9) || '[' || count(*) || ', ' || (round(sum(amount), 2)::DOUBLE)::VARCHAR || ']'
+KEYED_JSON_REPORT_SQL = rf"""WITH {ORDER_ROWS_SQL}
+SELECT to_json(channel_key) || chr(9) || '[' || count(*) || ', ' || regexp_replace((round(sum(amount), 2)::DOUBLE)::VARCHAR, '\.0$', '') || ']'
        AS line
 FROM valid GROUP BY channel_key"""
+
+CUSTOMER_COHORTS_SQL = f"""WITH {ORDER_ROWS_SQL},
+months AS (
+  SELECT DISTINCT {_bn('customer_name')} AS customer, date_trunc('month', {_any_date(_st('order_date'))})::DATE AS month FROM body
+),
+firsts AS (SELECT customer, month, min(month) OVER (PARTITION BY customer) AS cohort FROM months
+           WHERE customer IS NOT NULL AND month IS NOT NULL),
+counted AS (SELECT cohort, date_diff('month', cohort, month)::INTEGER AS months_since, count(*) AS n_customers FROM firsts GROUP BY 1, 2)
+SELECT c.cohort, c.months_since, c.n_customers, c.n_customers / z.n_customers AS share
+FROM counted c JOIN counted z ON c.cohort = z.cohort AND z.months_since = 0"""
+
+CATEGORIES_BOUGHT_TOGETHER_SQL = f"""WITH {ORDER_ROWS_SQL},
+held AS (SELECT DISTINCT {_bn('order_number')} AS o, {_bn('category')} AS c FROM body
+         WHERE {_bn('order_number')} IS NOT NULL AND {_bn('category')} IS NOT NULL),
+one AS (SELECT c, count(*) AS n FROM held GROUP BY 1),
+pairs AS (SELECT a.c AS a, b.c AS b, count(*) AS n FROM held a JOIN held b ON a.o = b.o AND a.c <> b.c GROUP BY 1, 2)
+SELECT p.a AS category, p.b AS other_category, p.n AS n_orders, p.n / x.n AS confidence,
+       p.n * (SELECT count(DISTINCT o) FROM held)::DOUBLE / (x.n * y.n) AS lift
+FROM pairs p JOIN one x ON p.a = x.c JOIN one y ON p.b = y.c"""

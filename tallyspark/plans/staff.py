@@ -8,7 +8,7 @@ holding a large share of all staff never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numbers import exact_mean
@@ -27,6 +27,11 @@ def _paid(staff: DataFrame) -> DataFrame:
     return staff.filter(F.col("salary").isNotNull())
 
 
+def _exact(value) -> Column:
+    """A double as the decimal it is written as, so that limits are compared exactly."""
+    return (F.col(value) if isinstance(value, str) else value).cast("decimal(18,4)")
+
+
 def _dept_aggregates(staff: DataFrame, extra: list = ()) -> DataFrame:
     """One grouped aggregation per department: salary count, rounded mean
     ``dept_avg``, deviation about the rounded mean ``dept_sd``, min and max (all over
@@ -62,7 +67,7 @@ def above_dept_average(staff: DataFrame, factor: float = 1.5) -> DataFrame:
     """Staff rows paid strictly more than ``factor`` times their department's rounded mean salary."""
     stats = dept_stats(staff).select("dno", "dept_avg")
     joined = lookup_join(_paid(staff), stats, "dno")
-    return (joined.filter(F.col("salary") > F.lit(factor) * F.col("dept_avg"))
+    return (joined.filter(_exact("salary") > _exact(F.lit(factor)) * _exact("dept_avg"))
             .select("empno", "name", "salary", "dept_avg"))
 
 
@@ -86,7 +91,7 @@ def above_dept_stddev(staff: DataFrame, factor: float = 1.5) -> DataFrame:
     subtracted (this is not a z-score)."""
     stats = dept_stats(staff).select("dno", "dept_sd")
     joined = lookup_join(_paid(staff), stats, "dno")
-    return (joined.filter(F.col("salary") > F.lit(factor) * F.col("dept_sd"))
+    return (joined.filter(_exact("salary") > _exact(F.lit(factor)) * _exact("dept_sd"))
             .select("empno", "dno", "name", "salary", "dept_sd"))
 
 
@@ -263,7 +268,7 @@ EMPLOYEES_IN_STATE_SQL = "SELECT empno, name FROM staff WHERE state = 'TX'"
 
 ABOVE_DEPT_AVERAGE_SQL = f"""WITH {_DEPT_SQL}
 SELECT s.empno, s.name, s.salary, d.dept_avg FROM staff s JOIN dept d ON s.dno = d.dno
-WHERE s.salary > 1.5 * d.dept_avg"""
+WHERE s.salary::DECIMAL(18,4) > 1.5 * d.dept_avg::DECIMAL(18,4)"""
 
 STATE_HEADCOUNT_SQL = "SELECT state, count(*) AS n_employees FROM staff GROUP BY state"
 
@@ -278,7 +283,7 @@ DEPT_SALARY_STDDEV_SQL = f"WITH {_DEPT_SQL} SELECT dno, dept_sd FROM dept_sd"
 
 ABOVE_DEPT_STDDEV_SQL = f"""WITH {_DEPT_SQL}
 SELECT s.empno, s.dno, s.name, s.salary, d.dept_sd FROM staff s JOIN dept_sd d ON s.dno = d.dno
-WHERE s.salary > 1.5 * d.dept_sd"""
+WHERE s.salary::DECIMAL(18,4) > 1.5 * d.dept_sd::DECIMAL(18,4)"""
 
 DEPT_SALARY_OFFSET_SQL = f"""WITH {_DEPT_SQL}
 SELECT dno, dept_avg, round(dept_avg::DECIMAL(30,10) - (SELECT avg(salary)::DECIMAL(30,10) FROM staff), 2)::DOUBLE AS avg_offset FROM dept"""

@@ -7,8 +7,7 @@ last run are read, and results continue exactly where they stopped.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,6 +23,9 @@ from tallyspark.streaming.weblog import (
 # several bounded batches (the available-now trigger honours it) instead of one.
 FILES_PER_BATCH = 1000
 
+# How Spark reports a folder that is missing or holds no files yet.
+NOTHING_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
 REQUEST_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("n_tokens", T.IntegerType()), T.StructField("ts_text", T.StringType()),
@@ -39,10 +41,12 @@ HOURLY_SCHEMA = "hour_start timestamp, hour_end timestamp, n_requests bigint"
 def _read(spark: SparkSession, path: str, schema, versioned: bool = False) -> DataFrame:
     """A written table (its newest version when ``versioned``), or an empty one with
     ``schema`` when nothing was written yet."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and not os.path.exists(local):
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
     if versioned:
         return latest_version(df)
     return df.drop("batch_id") if "batch_id" in df.columns else df

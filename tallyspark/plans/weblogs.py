@@ -9,7 +9,7 @@ conversion.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import file_day, log_month_name
@@ -24,16 +24,18 @@ from tallyspark.plans._sql import LOG_FIELDS as LOG_FIELDS_SQL
 from tallyspark.sinks.reports import write_keyed_json, write_table
 from tallyspark.sources.access_log import log_fields, parse_access_log, weblog_rejected_lines
 from tallyspark.sources.tables import read_table
+from tallyspark.streaming.weblog import event_time
 
 MB = 1048576.0
 
 
 def _mb(total) -> F.Column:
-    return F.round(total / F.lit(MB), 2)
+    return F.round(total.cast("double") / F.lit(MB), 2)
 
 
 def _bytes_or_zero():
-    return F.coalesce(F.col("bytes"), F.lit(0))
+    """Response bytes as a decimal: two corrupt lines must not overflow a month's total."""
+    return F.coalesce(F.col("bytes"), F.lit(0)).cast("decimal(20,0)")
 
 
 def _full(lines: DataFrame) -> DataFrame:
@@ -128,7 +130,7 @@ def host_request_counts(lines: DataFrame) -> DataFrame:
     return (_full(lines).groupBy("host").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count(F.when(F.col("status") == "404", F.lit(1))).alias("n_not_found"),
-        F.sum(_bytes_or_zero()).alias("total_bytes"),
+        F.sum(_bytes_or_zero()).try_cast("bigint").alias("total_bytes"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 
 
@@ -139,7 +141,7 @@ def host_daily_requests(lines: DataFrame) -> DataFrame:
     return (f.groupBy("host", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count(F.when(F.col("status") == "404", F.lit(1))).alias("n_not_found"),
-        F.sum(_bytes_or_zero()).alias("total_bytes")))
+        F.sum(_bytes_or_zero()).try_cast("bigint").alias("total_bytes")))
 
 
 REFERRER_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)"
@@ -158,12 +160,37 @@ def referrer_hosts(lines: DataFrame) -> DataFrame:
     return f.groupBy(site.alias("referrer_host")).agg(F.count(F.lit(1)).alias("n_requests"))
 
 
+def _as_sessions(rows: DataFrame, keys: list[str], pause: str) -> DataFrame:
+    """Merge rows of ``start_at``, ``end_at``, ``n``, ``entry`` and ``exit`` that follow each other by at
+    most ``pause`` within ``keys``. Of several URLs at the first or last moment the smallest stays."""
+    order = Window.partitionBy(*keys).orderBy("start_at", "end_at")
+    new = F.col("start_at") > F.lag("end_at").over(order) + F.expr(f"INTERVAL {pause}")
+    numbered = rows.withColumn("_new", F.when(new, 1).otherwise(0)).withColumn("_session", F.sum("_new").over(order))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("start_at").alias("start_at"), F.max("end_at").alias("end_at"), F.sum("n").alias("n"),
+        F.min(F.struct("start_at", "entry"))["entry"].alias("entry"),
+        F.min(F.struct(-F.unix_micros("end_at"), "exit"))["exit"].alias("exit"))
+
+
+def visitor_sessions(lines: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """Visits of each client host: requests that follow each other by at most ``pause``, with the first
+    and last URL. Visits are formed per host and day first and then joined across days, so
+    a crawler's requests are spread over tasks."""
+    once = lines.dropDuplicates(["file_name", "line_no"])
+    timed = _full(once).select("host", "url", event_time().alias("start_at")).where("start_at is not null")
+    rows = timed.select("host", F.to_date("start_at").alias("day"), "start_at", F.col("start_at").alias("end_at"),
+                        F.lit(1).cast("bigint").alias("n"), F.col("url").alias("entry"), F.col("url").alias("exit"))
+    visits = _as_sessions(_as_sessions(rows, ["host", "day"], pause).drop("_session"), ["host"], pause)
+    return visits.select("host", F.col("start_at").alias("session_start"), F.col("end_at").alias("session_end"),
+                         F.col("n").alias("n_requests"), F.col("entry").alias("entry_url"), F.col("exit").alias("exit_url"))
+
+
 def monthly_traffic_moving_avg(lines: DataFrame, window_size: int = 3) -> DataFrame:
     """Monthly requests and megabytes with trailing means over the last ``window_size`` months present."""
     f = _full(lines).filter(F.col("ts").isNotNull())
     monthly = (f.groupBy(F.trunc(F.to_date("ts"), "month").alias("month"))
                .agg(F.count(F.lit(1)).alias("n_requests"),
-                    (F.sum(_bytes_or_zero()) / F.lit(MB)).alias("_mb")))
+                    (F.sum(_bytes_or_zero()).cast("double") / F.lit(MB)).alias("_mb")))
     averaged = trailing_mean(monthly, "month", {"avg_requests": "n_requests", "avg_mb": "_mb"},
                              window_size)
     return averaged.select("month", "n_requests", F.round("_mb", 2).alias("mb"),
@@ -321,6 +348,10 @@ def approx_bytes_percentiles_by_month_job(spark: SparkSession, data_dir: str) ->
     return approx_bytes_percentiles_by_month(_lines(spark, data_dir))
 
 
+def visitor_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visitor_sessions(_lines(spark, data_dir))
+
+
 def approx_top_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_urls(_lines(spark, data_dir))
 

@@ -1,9 +1,8 @@
 """Text report formats and table output.
 
 Keyed JSON report: one line per key, ``<key as JSON><TAB><values as JSON array>``,
-e.g. ``"Web"\t[2, 24.5]``, lines ordered by key text. Numbers are written the way
-Python's ``json`` module writes them: integers plainly, floats in shortest decimal
-form with no exponent (``24.5``, ``100.0``).
+e.g. ``"Web"\t[2, 24.5]``, lines ordered by key text. Numbers are written plainly, floats in shortest decimal
+form with no exponent (``24.5``, ``100``). A single value is written without the array.
 
 Fixed-width report: every field left-aligned and padded with spaces to at least
 ``width`` characters, never cut, fields joined with no separator.
@@ -22,7 +21,7 @@ def json_value(df: DataFrame, name: str) -> Column:
     c = F.col(name)
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
         digits = c.cast("decimal(38,10)").cast("string")
-        trimmed = F.regexp_replace(F.regexp_replace(digits, "0+$", ""), r"\.$", ".0")
+        trimmed = F.regexp_replace(F.regexp_replace(digits, "0+$", ""), r"\.$", "")
         return F.when(c.isNull(), "null").otherwise(trimmed)
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         return F.coalesce(c.cast("string"), F.lit("null"))
@@ -35,7 +34,8 @@ def json_value(df: DataFrame, name: str) -> Column:
 
 def keyed_json_lines(df: DataFrame, key: str, values: list[str]) -> DataFrame:
     """One ``line`` per row plus the key, for ordering."""
-    vals = F.concat(F.lit("["), F.concat_ws(", ", *[json_value(df, v) for v in values]), F.lit("]"))
+    vals = F.concat_ws(", ", *[json_value(df, v) for v in values])
+    vals = vals if len(values) == 1 else F.concat(F.lit("["), vals, F.lit("]"))
     return df.select(F.col(key).alias("_key"),
                      F.concat(json_value(df, key), F.lit("\t"), vals).alias("line"))
 

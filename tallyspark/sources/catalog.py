@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.numbers import base10_int
+from tallyspark.functions.numbers import base10_int, plain_double
 from tallyspark.functions.text import strip_ws
 from tallyspark.operators.once import with_columns_once
 from tallyspark.sources.csv_text import first_field, split_fields, well_formed
@@ -36,7 +36,7 @@ def classify_catalog_lines(lines: DataFrame) -> DataFrame:
         F.get(f, 1).alias("product_name"),
         F.get(f, 2).alias("category"),
         F.get(f, 3).alias("brand"),
-        F.get(f, 4).try_cast("double").alias("list_price"),
+        plain_double(F.get(f, 4)).alias("list_price"),
         reason.alias("reason"))
 
 

@@ -68,6 +68,6 @@ def order_records_quarantine(raw: DataFrame) -> DataFrame:
     reason = (F.when(q_bad & p_bad, "bad_both").when(q_bad, "bad_quantity")
               .when(p_bad, "bad_price"))
     return (drop_order_headers(raw)
-            .select("order_number", F.col("quantity").alias("raw_quantity"),
+            .select(blank_to_null("order_number").alias("order_number"), F.col("quantity").alias("raw_quantity"),
                     F.col("unit_price").alias("raw_unit_price"), reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))

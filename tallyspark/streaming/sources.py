@@ -20,11 +20,10 @@ def parquet_stream(spark: SparkSession, folder: str, schema, file_glob: str | No
 def table_stream(spark: SparkSession, data_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The files of one table in a data folder as a stream: ``<table>.parquet`` and the
-    files ``<table>-<anything>.parquet`` that land there later, oldest first. The
-    schema is read once, from the footer of the first file."""
-    glob = f"{{{table}.parquet,{table}-*.parquet}}"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(data_dir).schema
-    return parquet_stream(spark, data_dir, schema, glob, max_files_per_trigger)
+    files ``<table>-<anything>.parquet`` that land there later, oldest first; each may be
+    a folder of part files. The schema is read once, from the footer of the first file."""
+    path = f"{data_dir.rstrip('/')}/{{{table}.parquet,{table}-*.parquet}}"
+    return parquet_stream(spark, path, spark.read.parquet(path).schema, max_files_per_trigger=max_files_per_trigger)
 
 
 def trigger_args(trigger: str | None) -> dict:

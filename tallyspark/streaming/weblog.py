@@ -65,7 +65,7 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
     """Running request and byte totals per ``Mon-yyyy`` month (streaming aggregation)."""
     return (log_fields(lines).filter(F.col("n_tokens") >= 10).groupBy("month")
             .agg(F.count(F.lit(1)).alias("n_requests"),
-                 F.sum(F.coalesce(F.col("bytes"), F.lit(0))).alias("total_bytes")))
+                 F.sum(F.coalesce(F.col("bytes"), F.lit(0)).cast("decimal(20,0)")).alias("total_bytes")))
 
 
 def start_monthly_traffic(lines: DataFrame, result_path: str, quarantine_path: str, checkpoint: str,
@@ -78,7 +78,7 @@ def start_monthly_traffic(lines: DataFrame, result_path: str, quarantine_path: s
     the state stays small without a watermark.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("month", "n_requests", F.round(F.col("total_bytes") / F.lit(MB), 2).alias("download_mb"))
+        (batch.select("month", "n_requests", F.round(F.col("total_bytes").cast("double") / F.lit(MB), 2).alias("download_mb"))
          .write.mode("overwrite").parquet(f"{result_path}/batch_id={batch_id}"))
 
     totals = (monthly_totals(lines).writeStream.outputMode("complete").foreachBatch(publish)

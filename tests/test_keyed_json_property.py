@@ -16,5 +16,5 @@ AMOUNTS = st.integers(min_value=-10**11, max_value=10**11).map(lambda c: c / 100
 def test_lines_match_json_dumps(spark, rows):
     df = spark.createDataFrame(rows, "k string, n bigint, v double")
     got = sorted(r.line for r in keyed_json_lines(df, "k", ["n", "v"]).collect())
-    want = sorted(json.dumps(k, ensure_ascii=False) + "\t" + json.dumps([n, v]) for k, n, v in rows)
+    want = sorted(json.dumps(k, ensure_ascii=False) + "\t" + json.dumps([n, int(v) if v == int(v) else v]) for k, n, v in rows)
     assert got == want

@@ -50,7 +50,7 @@ def test_keyed_json_format(spark):
     df = spark.createDataFrame([("Web", 2, 24.5), ("Über", 10, 100.0), ("Big", 3, 19293494.2)],
                                "channel string, n_orders bigint, revenue double")
     got = {r.line for r in keyed_json_lines(df, "channel", ["n_orders", "revenue"]).collect()}
-    assert got == {'"Web"\t[2, 24.5]', '"Über"\t[10, 100.0]', '"Big"\t[3, 19293494.2]'}
+    assert got == {'"Web"\t[2, 24.5]', '"Über"\t[10, 100]', '"Big"\t[3, 19293494.2]'}
 
 
 def test_keyed_report_files_are_ordered_by_key(spark, sf001, out_dir):
