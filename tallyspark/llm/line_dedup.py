@@ -67,7 +67,7 @@ def remove_boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col:
     often = (lines.groupBy(*LINE).agg(F.count("*").alias("n"), F.min("site").alias("low"), F.max("site").alias("high"))
              .where((F.col("n") >= min_sites) & (F.col("low") != F.col("high"))).select(*LINE))
     shared = stored(lines.join(often, LINE, "left_semi"), "shared-lines")
-    found = boilerplate(shared, min_sites, precision, margin)
+    found = stored(boilerplate(shared, min_sites, precision, margin), "boilerplate-lines")
     dropped = (shared.join(found, LINE).where(F.struct(*TEXT, "position") != F.col("first"))
                .groupBy(*TEXT).agg(F.collect_set("position").alias("dropped")))
     whole = docs.select(F.struct("*").alias("row"))
