@@ -88,6 +88,7 @@ def distinct_words(blocks: DataFrame, splitter: Callable[[], Splitter], as_bytes
                 words = pa.array([data[a:b] for a, b in zip(starts[first], ends[first])], pa.binary()) if as_bytes else pa.array(
                     hashes[new].view(np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), block, np.int32)), words], ["block", "word"])
+        pa.default_memory_pool().release_unused()
 
     return blocks.mapInArrow(run, f"block int, word {'binary' if as_bytes else 'bigint'}")
 

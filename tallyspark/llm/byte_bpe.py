@@ -169,6 +169,7 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
                 ends = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
                 flat = pa.array(B.gather(ids, bounds, at).astype(np.int32))
                 out.append(pa.table([doc_ids.slice(part.first, len(part)), pa.ListArray.from_arrays(ends, flat)], [id_col, "ids"]))
+        pa.default_memory_pool().release_unused()  # else waiting workers keep what this block took
         return pa.concat_tables(out)
 
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids array<int>"

@@ -221,7 +221,8 @@ def draw_runs(tokens: np.ndarray, rows: np.ndarray, n: int, share: float, seed:
 
 
 def fit(texts: DataFrame, words: Vocabulary, share: float, warm_up: int) -> np.ndarray:
-    """Weights trained on all ``texts``: first on ``warm_up`` runs, then in every task at once."""
+    """Weights trained on all ``texts``: first on ``warm_up`` runs (repeated if there
+    are fewer), then in every task at once."""
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in A.texts_of(batch.column(0)):
@@ -242,7 +243,7 @@ def fit(texts: DataFrame, words: Vocabulary, share: float, warm_up: int) -> np.n
     start = initial_weights()
     if not first:
         return start
-    sample = np.stack([np.frombuffer(r.run, np.int16) for r in first])
+    sample = np.stack([np.frombuffer(r.run, np.int16) for r in first])[np.arange(warm_up) % len(first)]
     for rate in (1e-2, 5e-3, 2e-3):
         start = train(start, sample, rate)
     total = add_up(runs.mapInArrow(learn, TABLE_SCHEMA), SIZE + 16, "float64")
