@@ -250,7 +250,7 @@ def fit(texts: DataFrame, words: Vocabulary, share: float, warm_up: int) -> np.n
     return (total[:SIZE] / total[SIZE]).astype(np.float32)
 
 
-def log_likelihood(w: dict[str, np.ndarray], tokens: np.ndarray, rows: np.ndarray, n: int, lanes: int = 512) -> np.ndarray:
+def log_likelihood(w: dict[str, np.ndarray], tokens: np.ndarray, rows: np.ndarray, n: int, lanes: int = 1024) -> np.ndarray:
     """For each text the summed natural log probability of its classes and frequent words."""
     count = np.bincount(rows, minlength=n)
     begin, out = np.cumsum(count) - count, np.zeros(n)
@@ -300,7 +300,7 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
         hashes, n = known.column("word").to_numpy().view(np.uint64), known.column("n").to_numpy()
         hashes, n = np.append(hashes, END), np.append(n, end_count)
         order = np.argsort(hashes)
-        hashes, n, out, w = hashes[order], n[order], [], unpack(weights)
+        hashes, n, out, read, total_rows = hashes[order], n[order], [], [], 0
         for i in range(texts.num_rows):
             part = B.unpack(texts, i)
             found, endings, rows = words_of(part)
@@ -309,12 +309,17 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
             tokens = words.tokens(found, endings)
             rare = tokens >= FREQUENT
             from_counts = np.where(rare, np.log10(c + 1) - words.rare_total[np.where(rare, tokens - FREQUENT, 0)], 0)
+            read.append((tokens.astype(np.int16), (rows + total_rows).astype(np.int32)))
+            total_rows += len(part)
             n_tokens = np.bincount(rows, minlength=len(part))
             columns = [n_tokens, np.bincount(rows[c > 0], minlength=len(part)), np.full(len(part), total),
                        np.bincount(rows, np.log10(c + 1), len(part)) - n_tokens * np.log10(total + distinct + 1),
-                       log_likelihood(w, tokens, rows, len(part)) / np.log(10) + np.bincount(rows, from_counts, len(part))]
+                       np.bincount(rows, from_counts, len(part))]
             out.append(pa.table([texts.column(id_col)[i].values, *map(pa.array, columns)], names))
-        return pa.concat_tables(out)
+        # all texts of the block step through the network together, which costs far less for each
+        result, by_network = pa.concat_tables(out), log_likelihood(unpack(weights), *map(np.concatenate, zip(*read)), total_rows)
+        score = result.column("score").to_numpy() + by_network / np.log(10)
+        return result.set_column(result.num_columns - 1, "score", pa.array(score))
 
     names = [id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
