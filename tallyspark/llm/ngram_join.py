@@ -6,10 +6,13 @@ need to be compared. Rare shingles come first in the order. A document whose pre
 would still meet many others gets a longer one, and a pair must then share as many more
 prefix shingles before its sets are compared: a set of ``n`` shingles has a prefix of
 ``n - ceil(t n) + m`` and its pairs need ``m`` shared ones, and so many that the rest of the
-sets can still make up the similarity.
+sets can still make up the similarity. Each prefix shingle carries its place in the set, as a pair
+of about equal sets has to share one in little more than half of the prefix: a copy with
+too many shingles of its own meets no other copy of the same text.
 
 Texts with equal sets are one node. Each list of nodes with a common prefix shingle
-first links all to one of them, which joins large groups of near copies without
+first links all to the node with the fewest rarer shingles, most likely the text that the others
+were copied from, which joins large groups of near copies without
 their pairs; then all pairs of nodes that are still apart are compared. How often shingles occur
 is estimated from all texts in a table of fixed size; it decides only the order, never
 a result.
@@ -100,7 +103,8 @@ def shingle_frequency(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, frequency: np.ndarray, size: int, percent: int) -> DataFrame:
-    """``shingle``, ``node`` and ``matches`` (shared ones that its pairs need) of each prefix."""
+    """``shingle``, ``node``, ``matches`` (shared ones that its pairs need) and ``rest`` (shingles of the
+    set from this one to the last) of each prefix."""
     usual = float(frequency.mean())
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
 
@@ -126,10 +130,10 @@ def prefixes(docs: DataFrame, frequency: np.ndarray, size: int, percent: int) ->
                 chosen = (rank < (length + matches - 1)[rows]) & first[rows]
                 rows = rows[chosen]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[chosen].view(np.int64)), pa.array(nodes[rows]), pa.array(matches[rows].astype(np.int8))],
-                    ["shingle", "node", "matches"])
+                    [pa.array(hashes[chosen].view(np.int64)), pa.array(nodes[rows]), pa.array(matches[rows].astype(np.int8)),
+                     pa.array((sizes[rows] - rank[chosen]).astype(np.int32))], ["shingle", "node", "matches", "rest"])
 
-    return docs.mapInArrow(run, "shingle bigint, node bigint, matches tinyint")
+    return docs.mapInArrow(run, "shingle bigint, node bigint, matches tinyint, rest int")
 
 
 def shared_only(lists: DataFrame) -> DataFrame:
@@ -153,15 +157,19 @@ def shared_only(lists: DataFrame) -> DataFrame:
     return lists.repartition("shingle").sortWithinPartitions("shingle", "node").mapInArrow(run, lists.schema)
 
 
-def promising(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` that may be similar by the prefix shingles they share. What is common to both
-    sets lies in both prefixes or behind the end of the one that ends first."""
-    behind = [f"(n_{x} - least(n_{x}, n_{x} - ceil({percent} * n_{x} / 100) + matches_{x}))" for x in "ab"]
-    return (pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-            .groupBy("node_a", "node_b", "n_a", "n_b", "matches_a", "matches_b").agg(F.count("*").alias("shared"))
-            .where("shared >= least(matches_a, matches_b)")
-            .where(f"{100 + percent} * (shared + greatest({', '.join(behind)})) >= {percent} * (n_a + n_b)")
-            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
+def within_reach(percent: int, a: str = "a", b: str = "b") -> str:
+    """Whether two similar sets can share this shingle as one of the first that they need to share."""
+    return (f"{percent} * (n_{a} + n_{b}) <= {100 + percent} * "
+            f"(least(rest_{a}, rest_{b}) + least(matches_{a}, matches_{b}) - 1)")
+
+
+def promising(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that may be similar by all the shingles ``within_reach`` that they share. Whatever else
+    is common to both sets comes behind the last of these."""
+    return (shared.groupBy("node_a", "node_b", "n_a", "n_b", F.least("matches_a", "matches_b").alias("needed"))
+            .agg(F.count("*").alias("shared"), F.min(F.least("rest_a", "rest_b")).alias("rest"))
+            .where(f"shared >= needed and {100 + percent} * (shared + rest - 1) >= {percent} * (n_a + n_b)")
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
 
 
 def similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -206,16 +214,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = stored(shared.join(nodes.select("node", "n"), "node"), "shared-shingles")
 
     side = lambda rows, name: rows.select("shingle", *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "shingle"])
-    hubs = shared.groupBy("shingle").agg(F.min_by(F.struct("node", "n", "matches"), F.xxhash64("node")).alias("hub"))
-    hubs = stored(hubs.select("shingle", "hub.*"), "hubs")
-    stars = side(shared, "a").join(side(hubs, "b"), "shingle").where("node_a != node_b")
-    linked = stored(similar(promising(stars, percent), texts, nodes, size, percent), "links")
+    similar_size = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    hubs = shared.groupBy("shingle").agg(
+        F.min_by(F.struct("node", "n", "matches", "rest"), F.struct(F.expr("n - rest"), F.xxhash64("node"))).alias("hub"))
+    stars = side(shared, "a").join(side(hubs.select("shingle", "hub.*"), "b"), "shingle").where("node_a != node_b")
+    stars = stars.where(similar_size).where(within_reach(percent)).select(
+        F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+    linked = stored(similar(stars, texts, nodes, size, percent), "links")
     groups = stored(connected_components(linked), "components")
 
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     apart = stored(grouped.join(mixed.select("shingle"), "shingle", "left_semi"), "lists-apart")
-    pairs = side(apart, "a").join(side(apart, "b"), "shingle").where("node_a < node_b and component_a != component_b")
+    # the smaller set of a pair shares a shingle that is within reach of a set of its own size
+    smaller = side(apart, "a").where(within_reach(percent, "a", "a"))
+    pairs = smaller.join(side(apart, "b"), "shingle").where("component_a != component_b").where(
+        "n_a < n_b or n_a = n_b and node_a < node_b").where(similar_size).where(within_reach(percent))
     groups = connected_components(linked.unionAll(similar(promising(pairs, percent), texts, nodes, size, percent)))
 
     labelled = stored(described.join(groups, "node", "left").select(

@@ -98,6 +98,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id for r in keep_one_of_each(docs).collect()} == {g for _, g in want.values()}
 
 
+def test_near_duplicates_of_unequal_length_match_all_pairs(spark):
+    rng = random.Random(12)
+    texts = []
+    for _ in range(4):
+        base = prose(rng, 150).split()
+        for _ in range(40):  # copies that lost or gained words, many of them just beyond the limit
+            copy = list(base)
+            for _ in range(rng.randint(0, 5)):
+                at = rng.randrange(len(copy) - 20)
+                copy[at:at + rng.choice((0, 1, 12))] = prose(rng, rng.choice((0, 1, 12))).split()
+            texts.append(" ".join(copy))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table(spark, texts)).collect()}
+    want = direct_groups(texts)
+    assert got == want
+    assert 4 < len({group for _, group in want.values()}) < len(texts)
+
+
 def test_bytes_go_round(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = byte_bpe.read_ranks(open(path, "rb").read())
