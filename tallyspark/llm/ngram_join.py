@@ -40,6 +40,8 @@ from tallyspark.llm.tables import add_up, parts_of
 
 SLOTS = 1 << 22
 MAX_MATCHES = 4
+#: Bits of the filter that tells which texts' sets are needed.
+FILTER_BITS = 1 << 27
 
 
 def shingle_sets(texts: A.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +128,7 @@ def prefixes(docs: DataFrame, frequency: np.ndarray, size: int, percent: int) ->
                 length = sizes - (percent * sizes + 99) // 100 + 1
                 cost = np.bincount(rows, np.where(rank < length[rows], np.maximum(often - 2 * usual - 8, 0), 0), len(texts))
                 matches = 1 + np.minimum(MAX_MATCHES - 1, np.log2(1 + cost / 64).astype(np.int64))
-                matches = np.minimum(matches, np.maximum(sizes - length + 1, 1))
+                matches = np.minimum(matches, 1 + sizes // 128)  # a few more places are much of a short prefix
                 chosen = (rank < (length + matches - 1)[rows]) & first[rows]
                 rows = rows[chosen]
                 yield pa.RecordBatch.from_arrays(
@@ -172,17 +174,41 @@ def promising(shared: DataFrame, percent: int) -> DataFrame:
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
 
 
-def similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose shingle sets are similar enough."""
-    def collect(part: A.Texts, wanted: pa.Array) -> pa.RecordBatch:
-        hashes, rows = shingle_sets(part, size)
-        count, found = set_nodes(hashes, rows, len(part))
-        ends = np.cumsum(count)
-        same = np.flatnonzero(found == wanted.to_numpy())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(found[same]), pa.array([hashes[ends[i] - count[i]:ends[i]].tobytes() for i in same], pa.binary())],
-            ["node", "shingles"])
+def node_filter(nodes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which each of ``nodes`` has its bit set."""
+    slot = F.pmod("node", F.lit(FILTER_BITS)) + 1
+    parts = nodes.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    out = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for row in parts.toLocalIterator():
+        out[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return out.reshape(-1)
+
+
+def sets_of(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``shingles`` of each of ``nodes``, and of few others. The texts stay where they are."""
+    shared = texts.sparkSession.sparkContext.broadcast(node_filter(nodes))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.int64)
+        for batch in batches:
+            for part in A.texts_of(batch.column(1)):
+                hashes, rows = shingle_sets(part, size)
+                count, found = set_nodes(hashes, rows, len(part))
+                ends = np.cumsum(count)
+                _, first = np.unique(found, return_index=True)
+                slot = found[first] % FILTER_BITS
+                wanted = shared.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0
+                chosen = first[wanted & ~np.isin(found[first], seen) & (count[first] > 0)]
+                seen = np.concatenate((seen, found[chosen]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[chosen]), pa.array([hashes[ends[i] - count[i]:ends[i]].tobytes() for i in chosen], pa.binary())],
+                    ["node", "shingles"])
+
+    return texts.mapInArrow(run, "node bigint, shingles binary").dropDuplicates(["node"])
+
+
+def similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose shingle sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
@@ -193,11 +219,7 @@ def similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, per
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     pairs = stored(pairs, "pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    # stored, so that Spark knows its size and moves the texts only if it must
-    wanted = stored(nodes.join(ends, "node", "left_semi").select("id", "node"), "pair-ends")
-    chosen = texts.join(wanted, texts["id"].eqNullSafe(wanted["id"])).select("node", "text")
-    sets = stored(_rows(chosen, collect, "node bigint, shingles binary").dropDuplicates(["node"]), "pair-sets")
+    sets = sets_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")), size)
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a bigint, b bigint")
 
@@ -220,7 +242,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stars = side(shared, "a").join(side(hubs.select("shingle", "hub.*"), "b"), "shingle").where("node_a != node_b")
     stars = stars.where(similar_size).where(within_reach(percent)).select(
         F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
-    linked = stored(similar(stars, texts, nodes, size, percent), "links")
+    linked = stored(similar(stars, texts, size, percent), "links")
     groups = stored(connected_components(linked), "components")
 
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -230,7 +252,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smaller = side(apart, "a").where(within_reach(percent, "a", "a"))
     pairs = smaller.join(side(apart, "b"), "shingle").where("component_a != component_b").where(
         "n_a < n_b or n_a = n_b and node_a < node_b").where(similar_size).where(within_reach(percent))
-    groups = connected_components(linked.unionAll(similar(promising(pairs, percent), texts, nodes, size, percent)))
+    groups = connected_components(linked.unionAll(similar(promising(pairs, percent), texts, size, percent)))
 
     labelled = stored(described.join(groups, "node", "left").select(
         "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("label")), "labels")
