@@ -3,8 +3,8 @@
 The output is factored by class: the network predicts the next word's class, then, for
 the most frequent words, the word within its class. Other words are grouped by their last two
 bytes and share each group's probability by their counts, with room for words never seen, so
-every text has a proper likelihood. Training runs truncated backpropagation in each task over runs of words
-drawn from all training texts, and averages the tasks' weights. Scoring carries the
+every text has a proper likelihood. Training runs truncated backpropagation in each task over every word
+of its training texts, and averages the tasks' weights. Scoring carries the
 state from window to window through the whole text.
 
 Words end at ASCII white space, A-Z as a-z; each text closes with an end token. Word counts cover all
@@ -206,28 +206,26 @@ def train(flat: np.ndarray, runs: np.ndarray, rate: float, batch: int = 64) -> n
     return flat
 
 
-def draw_runs(tokens: np.ndarray, rows: np.ndarray, n: int, share: float, seed: int) -> np.ndarray:
-    """Runs of up to ``RUN`` words that cover about ``share`` of each text, -1 after its end."""
+def cut_runs(tokens: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Each text's words as runs of ``RUN``, -1 after its end."""
     count = np.bincount(rows, minlength=n)
     begin = np.cumsum(count) - count
     pieces = -(-count // RUN)
     text = np.repeat(np.arange(n), pieces)
     offset = (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * RUN
-    chosen = np.random.default_rng(seed).random(len(text)) < share
-    text, offset = text[chosen], offset[chosen]
     at = offset[:, None] + np.arange(RUN)
     inside = at < count[text][:, None]
     return np.where(inside, tokens[np.minimum(begin[text][:, None] + at, len(tokens) - 1)], -1).astype(np.int16)
 
 
-def fit(texts: DataFrame, words: Vocabulary, share: float, warm_up: int) -> np.ndarray:
+def fit(texts: DataFrame, words: Vocabulary, warm_up: int) -> np.ndarray:
     """Weights trained on all ``texts``: first on ``warm_up`` runs (repeated if there
     are fewer), then in every task at once."""
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in A.texts_of(batch.column(0)):
                 hashes, endings, rows = words_of(part)
-                runs = draw_runs(words.tokens(hashes, endings), rows, len(part), share, int(hashes.sum() % np.uint64(1 << 32)))
+                runs = cut_runs(words.tokens(hashes, endings), rows, len(part))
                 yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in runs], pa.binary())], ["run"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +236,7 @@ def fit(texts: DataFrame, words: Vocabulary, share: float, warm_up: int) -> np.n
         if seen:
             yield parts_of(np.concatenate((mine * seen, np.full(16, seen))).astype(np.float64), TaskContext.get().partitionId(), 16)
 
-    runs = stored(texts.select("text").mapInArrow(draw, "run binary"), "training-runs")
+    runs = stored(texts.select("text").mapInArrow(cut, "run binary"), "training-runs")
     first = runs.orderBy(F.xxhash64("run")).limit(warm_up).collect()
     start = initial_weights()
     if not first:
@@ -275,15 +273,15 @@ def log_likelihood(w: dict[str, np.ndarray], tokens: np.ndarray, rows: np.ndarra
 
 
 def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text",
-                share: float = 0.125, warm_up: int = 2048) -> DataFrame:
+                warm_up: int = 2048) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
     ``base_score`` (log10 likelihood by smoothed word counts) and ``score`` (by the network).
-    ``trains`` marks the rows to learn from; ``share`` of their words trains the network."""
+    ``trains`` marks the rows to learn from."""
     learnt = docs.where(trains).select(docs[text_col].cast("string").alias("text"))
     counts = stored(count_words(learnt), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     words = vocabulary(counts)
-    weights = fit(learnt, words, share, warm_up)
+    weights = fit(learnt, words, warm_up)
 
     def splitter() -> B.Splitter:
         def split(texts: A.Texts) -> tuple[np.ndarray, ...]:

@@ -155,6 +155,14 @@ def test_language_model(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_every_word_trains_the_network():
+    texts = ["one two three", "", "word " * 200, *(f"short text {i}" for i in range(40))]
+    tokens = np.arange(sum(len(t.split()) + 1 for t in texts))
+    rows = np.repeat(np.arange(len(texts)), [len(t.split()) + 1 for t in texts])
+    runs = recurrent_lm.cut_runs(tokens, rows, len(texts))
+    assert runs[runs >= 0].tolist() == tokens.tolist()
+
+
 def test_gradient_of_the_network():
     rng = np.random.default_rng(0)
     flat = recurrent_lm.initial_weights().astype(float)
