@@ -33,7 +33,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sources share."""
+    """Every document without the lines that many sources share."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     return remove_boilerplate_lines(docs).select("row.doc_id", "row.text", "n_removed")
 

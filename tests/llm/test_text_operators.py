@@ -65,6 +65,15 @@ def test_line_dedup_keeps_the_first_copy(spark):
     assert few.agg(F.sum("n_removed")).first()[0] == 0
 
 
+def test_short_and_long_lines_have_their_own_site_limits(spark):
+    passage = prose(random.Random(13), 50)
+    texts = [f"own text number {i}\nRead more." + "\nBy chance" * (i < 19) + f"\n{passage}" * (i < 3) + f"\n{passage[:-8]}" * (i < 2)
+             for i in range(20)]
+    rows = {r.row.doc_id: r.row.text for r in remove_boilerplate_lines(table(spark, texts, [f"site{i}" for i in range(20)])).collect()}
+    assert rows[0] == texts[0] and rows[19] == "own text number 19"
+    assert rows[1] == f"own text number 1\nBy chance\n{passage[:-8]}" and rows[2] == "own text number 2\nBy chance"
+
+
 def direct_groups(texts):
     sets = {}
     for i, text in enumerate(texts):
