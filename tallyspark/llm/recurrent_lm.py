@@ -1,7 +1,8 @@
 """Score texts with a gated recurrent language model trained on the corpus.
 
 The output is factored by class: the network predicts the next word's class, then, for
-the most frequent words, the word within its class. Other words are grouped by their last two
+all but rare words, the word within its class. There are about as many classes as words in each, and both
+grow with the training words. Rare and unseen words are grouped by their last two
 bytes and share each group's probability by their counts, with room for words never seen, so
 every text has a proper likelihood. Training runs truncated backpropagation in each task over every word
 of its training texts, and averages the tasks' weights. Scoring carries the
@@ -30,13 +31,24 @@ from tallyspark.llm.storage import stored
 from tallyspark.llm.tables import SCHEMA as TABLE_SCHEMA
 from tallyspark.llm.tables import add_up, parts_of
 
-CLASSES, CLASS_SIZE, ENDINGS, STATE = 32, 32, 61, 32
-FREQUENT = CLASSES * CLASS_SIZE
+ENDINGS, STATE = 61, 32
+#: Least number of classes, and of words in each.
+SIDE = 32
+#: A word is rare if it occurs less often than the square root of all occurrences over this. Words above that grow
+#: more slowly than the corpus, so that their weights still fit into each task.
+RARE = 64
 END = np.array([0x5EED], np.uint64)
 WINDOW, RUN = 16, 64
-_SHAPES = {"inputs": (FREQUENT + ENDINGS, 3 * STATE), "gates": (STATE, 3 * STATE), "classes": (STATE + 1, CLASSES + ENDINGS),
-           "words": (CLASSES, STATE + 1, CLASS_SIZE)}
-SIZE = -(-sum(int(np.prod(s)) for s in _SHAPES.values()) // 16) * 16
+
+
+def _shapes(side: int) -> dict[str, tuple[int, ...]]:
+    return {"inputs": (side * side + ENDINGS, STATE), "mix": (STATE + 1, 3 * STATE), "gates": (STATE, 3 * STATE),
+            "classes": (STATE + 1, side + ENDINGS), "words": (side, STATE + 1, side)}
+
+
+def size_of(side: int) -> int:
+    """Number of weights, filled up for ``add_up``."""
+    return -(-sum(int(np.prod(s)) for s in _shapes(side).values()) // 16) * 16
 
 
 def words_of(texts: A.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,43 +79,48 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """The frequent words' sorted hashes with their numbers, and log10 of the total that a rare
-    word's count is divided by, for each ending."""
+    """The sorted hashes of all words but rare ones with their numbers, log10 of the total that a rare
+    word's count is divided by, for each ending, and the number of classes."""
 
     hashes: np.ndarray
     numbers: np.ndarray
     rare_total: np.ndarray
+    side: int
 
     def tokens(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.numbers[at], FREQUENT + endings)
+        return np.where(self.hashes[at] == hashes, self.numbers[at], self.side ** 2 + endings)
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    end = int(END.view(np.int64)[0])
-    top = [r.word_hash for r in counts.where(F.col("word_hash") != end).orderBy(F.desc("n"), "word_hash").limit(FREQUENT - 1).collect()]
-    hashes = np.array([end, *top], np.int64).view(np.uint64)
+    n, other = F.col("n"), F.col("word_hash") != int(END.view(np.int64)[0])
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    own = n >= total ** 0.5 / RARE
+    top = counts.where(other & own).select("word_hash", "n").toArrow()
+    found = top.column("word_hash").to_numpy()
+    hashes = np.append(END, found[np.lexsort((found, -top.column("n").to_numpy()))].view(np.uint64))
     order = np.argsort(hashes)
     totals = np.ones(ENDINGS)
-    known = F.broadcast(counts.sparkSession.createDataFrame([(int(h),) for h in hashes.view(np.int64)], "word_hash bigint"))
-    for row in counts.join(known, "word_hash", "left_anti").groupBy("ending").agg((F.sum("n") + F.count("*")).alias("total")).collect():
+    for row in counts.where(other & ~own).groupBy("ending").agg((F.sum("n") + F.count("*")).alias("total")).collect():
         totals[row.ending] += row.total
-    return Vocabulary(hashes[order], order, np.log10(totals))
+    return Vocabulary(hashes[order], order, np.log10(totals), max(SIDE, int(np.ceil(len(hashes) ** 0.5))))
 
 
-def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
+def unpack(flat: np.ndarray, side: int = SIDE) -> dict[str, np.ndarray]:
     """Views of the weights in one flat array."""
     out, at = {}, 0
-    for name, shape in _SHAPES.items():
+    for name, shape in _shapes(side).items():
         n = int(np.prod(shape))
         out[name] = flat[at:at + n].reshape(shape)
         at += n
     return out
 
 
-def initial_weights() -> np.ndarray:
-    flat = np.random.default_rng(5).normal(0, 0.1, SIZE).astype(np.float32)
-    unpack(flat)["words"][:, -1] = 0
+def initial_weights(side: int = SIDE) -> np.ndarray:
+    flat = np.random.default_rng(5).normal(0, 0.1, size_of(side)).astype(np.float32)
+    w = unpack(flat, side)
+    w["inputs"] *= 5
+    w["words"][:, -1] = 0
     return flat
 
 
@@ -113,7 +130,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def step(w: dict[str, np.ndarray], state: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
     """The state after reading ``tokens``, and what backpropagation needs."""
-    given, own = w["inputs"][tokens], state @ w["gates"]
+    given, own = w["inputs"][tokens] @ w["mix"][:-1] + w["mix"][-1], state @ w["gates"]
     both = _sigmoid(given[:, :2 * STATE] + own[:, :2 * STATE])
     reset, keep = both[:, :STATE], both[:, STATE:]
     new = np.tanh(given[:, 2 * STATE:] + reset * own[:, 2 * STATE:])
@@ -127,10 +144,11 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 def predict(w: dict[str, np.ndarray], states: np.ndarray, tokens: np.ndarray,
             slopes: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Natural log probability of each token's class and, if frequent, of the word in it.
-    With ``slopes``, adds the weights' gradients there and returns those of the states."""
+    """Natural log probability of each token's class and, if not rare, of the word in it.
+    With ``slopes``, adds the gradients of the mean loss by the weights there and returns those by the states."""
+    side = len(w["words"])
     states = np.concatenate((states, np.ones((len(states), 1), np.float32)), 1)
-    classes = np.where(tokens < FREQUENT, tokens // CLASS_SIZE, tokens - FREQUENT + CLASSES)
+    classes = np.where(tokens < side ** 2, tokens // side, tokens - side ** 2 + side)
     every = np.arange(len(tokens))
     logs = _log_softmax(states @ w["classes"])
     out = logs[every, classes]
@@ -138,28 +156,31 @@ def predict(w: dict[str, np.ndarray], states: np.ndarray, tokens: np.ndarray,
     if slopes is not None:
         error = np.exp(logs)
         error[every, classes] -= 1
+        error /= max(1, len(tokens))
         slopes["classes"] += states.T @ error
         back = error @ w["classes"].T
     order = np.argsort(classes, kind="stable")
-    cuts = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
+    cuts = np.searchsorted(classes[order], np.arange(side + 1))
+    for c in np.flatnonzero(np.diff(cuts)):
         some = order[cuts[c]:cuts[c + 1]]
-        if len(some):
-            logs, word, own = _log_softmax(states[some] @ w["words"][c]), tokens[some] % CLASS_SIZE, np.arange(len(some))
-            out[some] += logs[own, word]
-            if slopes is not None:
-                error = np.exp(logs)
-                error[own, word] -= 1
-                slopes["words"][c] += states[some].T @ error
-                back[some] += error @ w["words"][c].T
+        given = states[some]
+        logs, word, own = _log_softmax(given @ w["words"][c]), tokens[some] % side, np.arange(len(some))
+        out[some] += logs[own, word]
+        if slopes is not None:
+            error = np.exp(logs)
+            error[own, word] -= 1
+            error /= len(tokens)
+            slopes["words"][c] += given.T @ error
+            back[some] += error @ w["words"][c].T
     return out, back if back is None else back[:, :-1]
 
 
-def window_slopes(w: dict[str, np.ndarray], state: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def window_slopes(w: dict[str, np.ndarray], state: np.ndarray, tokens: np.ndarray, flat: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float]:
     """Gradient of the mean loss over one window (``tokens``: steps x texts, -1 after a text's end),
-    backpropagated to the window's start only, with the state after it and the loss."""
-    flat = np.zeros(SIZE, np.float32)
-    slopes, kept, states = unpack(flat), [], []
+    backpropagated to the window's start only, with the state after it and the loss. ``flat``: zeros to add the gradient to."""
+    side = len(w["words"])
+    flat = np.zeros(size_of(side), np.float32) if flat is None else flat
+    slopes, kept, states = unpack(flat, side), [], []
     there = tokens >= 0
     read = np.maximum(tokens, 0)
     for t in range(len(tokens)):
@@ -181,15 +202,22 @@ def window_slopes(w: dict[str, np.ndarray], state: np.ndarray, tokens: np.ndarra
         on_gates = np.concatenate((d_reset, d_keep, d_new * reset), 1)
         slopes["gates"] += before.T @ on_gates
         carried = carried * ~here + change * keep + on_gates @ w["gates"].T + from_output[t]
-    np.add.at(slopes["inputs"], tokens[there], given[there])
-    flat /= max(1, there.sum())
+    order = np.argsort(tokens[there], kind="stable")
+    words, given = tokens[there][order], given[there][order]
+    slopes["mix"][:-1] += w["inputs"][words].T @ given
+    slopes["mix"][-1] += given.sum(0)
+    if len(words):
+        words, first = np.unique(words, return_index=True)
+        slopes["inputs"][words] += np.add.reduceat(given @ w["mix"][:-1].T, first)
     return flat, state, -float(logs.mean()) if len(logs) else 0.0
 
 
-def train(flat: np.ndarray, runs: np.ndarray, rate: float, batch: int = 64) -> np.ndarray:
-    """One pass of Adam over ``runs`` (texts x words), window by window with the state carried on."""
-    flat = flat.copy()
-    w, mean, square, n = unpack(flat), np.zeros(SIZE, np.float32), np.zeros(SIZE, np.float32), 0
+def train(flat: np.ndarray, runs: np.ndarray, rate: float, side: int = SIDE, batch: int = 64) -> np.ndarray:
+    """One pass of Adam over ``runs`` (texts x words), window by window with the state carried on.
+    Of the words' weights, each window changes only those that it used."""
+    flat, slope = flat.copy(), np.zeros(len(flat), np.float32)
+    w, slopes, n = unpack(flat, side), unpack(slope, side), 0
+    means, squares = unpack(np.zeros(len(flat), np.float32), side), unpack(np.zeros(len(flat), np.float32), side)
     for at in range(0, len(runs), batch):
         some = runs[at:at + batch].T.astype(np.int64)
         state = np.zeros((some.shape[1], STATE), np.float32)
@@ -197,12 +225,18 @@ def train(flat: np.ndarray, runs: np.ndarray, rate: float, batch: int = 64) -> n
             window = some[begin:begin + WINDOW]
             if (window < 0).all():
                 break
-            slope, state, _ = window_slopes(w, state, window)
-            slope *= min(1, 1 / (np.linalg.norm(slope) + 1e-6))
+            _, state, _ = window_slopes(w, state, window, slope)
+            read = np.unique(window[window >= 0])
+            used = [("mix", ...), ("gates", ...), ("classes", ...), ("inputs", read),
+                    *(("words", c) for c in np.unique(read[read < side ** 2] // side))]
+            shrink = min(1, 1 / (sum(float(np.vdot(x, x)) for x in (slopes[name][i] for name, i in used)) ** 0.5 + 1e-6))
             n += 1
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope ** 2 - square)
-            flat -= rate * (mean / (1 - 0.9 ** n)) / (np.sqrt(square / (1 - 0.99 ** n)) + 1e-6)
+            for name, i in used:
+                change, mean, square = slopes[name][i] * np.float32(shrink), means[name][i], squares[name][i]
+                mean += 0.1 * (change - mean)
+                square += 0.01 * (change ** 2 - square)
+                means[name][i], squares[name][i], slopes[name][i] = mean, square, 0
+                w[name][i] -= rate * (mean / (1 - 0.9 ** n)) / (np.sqrt(square / (1 - 0.99 ** n)) + 1e-6)
     return flat
 
 
@@ -215,7 +249,7 @@ def cut_runs(tokens: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     offset = (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * RUN
     at = offset[:, None] + np.arange(RUN)
     inside = at < count[text][:, None]
-    return np.where(inside, tokens[np.minimum(begin[text][:, None] + at, len(tokens) - 1)], -1).astype(np.int16)
+    return np.where(inside, tokens[np.minimum(begin[text][:, None] + at, len(tokens) - 1)], -1).astype(np.int32)
 
 
 def fit(texts: DataFrame, words: Vocabulary, warm_up: int) -> np.ndarray:
@@ -231,25 +265,26 @@ def fit(texts: DataFrame, words: Vocabulary, warm_up: int) -> np.ndarray:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mine, seen = start, 0
         for batch in batches:
-            runs = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int16).reshape(-1, RUN)
-            mine, seen = train(mine, runs, 1e-3), seen + len(runs)
+            runs = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int32).reshape(-1, RUN)
+            mine, seen = train(mine, runs, 1e-3, words.side), seen + len(runs)
         if seen:
-            yield parts_of(np.concatenate((mine * seen, np.full(16, seen))).astype(np.float64), TaskContext.get().partitionId(), 16)
+            changes = np.concatenate(((mine - start) * np.float32(seen), np.full(16, seen, np.float32)))
+            yield parts_of(changes, TaskContext.get().partitionId(), 16)
 
     runs = stored(texts.select("text").mapInArrow(cut, "run binary"), "training-runs")
     first = runs.orderBy(F.xxhash64("run")).limit(warm_up).collect()
-    start = initial_weights()
+    start = initial_weights(words.side)
     if not first:
         return start
-    sample = np.stack([np.frombuffer(r.run, np.int16) for r in first])[np.arange(warm_up) % len(first)]
+    sample = np.stack([np.frombuffer(r.run, np.int32) for r in first])[np.arange(warm_up) % len(first)]
     for rate in (1e-2, 5e-3, 2e-3):
-        start = train(start, sample, rate)
-    total = add_up(runs.mapInArrow(learn, TABLE_SCHEMA), SIZE + 16, "float64")
-    return (total[:SIZE] / total[SIZE]).astype(np.float32)
+        start = train(start, sample, rate, words.side)
+    total = add_up(runs.mapInArrow(learn, TABLE_SCHEMA), len(start) + 16, "float32")
+    return start + total[:-16] / total[-1]
 
 
 def log_likelihood(w: dict[str, np.ndarray], tokens: np.ndarray, rows: np.ndarray, n: int, lanes: int = 1024) -> np.ndarray:
-    """For each text the summed natural log probability of its classes and frequent words."""
+    """For each text the summed natural log probability of its classes and of its words that are not rare."""
     count = np.bincount(rows, minlength=n)
     begin, out = np.cumsum(count) - count, np.zeros(n)
     order = np.argsort(-count, kind="stable")
@@ -305,9 +340,9 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
             at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
             c = np.where(hashes[at] == found, n[at], 0)
             tokens = words.tokens(found, endings)
-            rare = tokens >= FREQUENT
-            from_counts = np.where(rare, np.log10(c + 1) - words.rare_total[np.where(rare, tokens - FREQUENT, 0)], 0)
-            read.append((tokens.astype(np.int16), (rows + total_rows).astype(np.int32)))
+            rare = tokens >= words.side ** 2
+            from_counts = np.where(rare, np.log10(c + 1) - words.rare_total[np.where(rare, tokens - words.side ** 2, 0)], 0)
+            read.append((tokens.astype(np.int32), (rows + total_rows).astype(np.int32)))
             total_rows += len(part)
             n_tokens = np.bincount(rows, minlength=len(part))
             columns = [n_tokens, np.bincount(rows[c > 0], minlength=len(part)), np.full(len(part), total),
@@ -315,7 +350,7 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
                        np.bincount(rows, from_counts, len(part))]
             out.append(pa.table([texts.column(id_col)[i].values, *map(pa.array, columns)], names))
         # all texts of the block step through the network together, which costs far less for each
-        result, by_network = pa.concat_tables(out), log_likelihood(unpack(weights), *map(np.concatenate, zip(*read)), total_rows)
+        result, by_network = pa.concat_tables(out), log_likelihood(unpack(weights, words.side), *map(np.concatenate, zip(*read)), total_rows)
         score = result.column("score").to_numpy() + by_network / np.log(10)
         return result.set_column(result.num_columns - 1, "score", pa.array(score))
 

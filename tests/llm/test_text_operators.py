@@ -6,12 +6,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyspark.llm import byte_bpe, recurrent_lm
+from tallyspark.llm.arrays import texts_of
 from tallyspark.llm.decontamination import drop_contaminated, find_test_items
 from tallyspark.llm.license_scan import scan_licenses
 from tallyspark.llm.line_dedup import drop_boilerplate, remove_boilerplate_lines
@@ -172,6 +174,14 @@ def test_every_word_trains_the_network():
     assert runs[runs >= 0].tolist() == tokens.tolist()
 
 
+def test_classes_grow_with_the_words(spark):
+    texts = [" ".join(f"w{i}" for i in range(3000))] * 20
+    words = recurrent_lm.vocabulary(recurrent_lm.count_words(table(spark, texts)))
+    hashes, endings, _ = recurrent_lm.words_of(next(texts_of(pa.array([texts[0] + " unseen"]))))
+    tokens = words.tokens(hashes, endings)
+    assert len(set(tokens)) == 3002 and words.side == 55 and (tokens >= 55 ** 2).sum() == 1
+
+
 def test_gradient_of_the_network():
     rng = np.random.default_rng(0)
     flat = recurrent_lm.initial_weights().astype(float)
