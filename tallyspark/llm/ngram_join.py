@@ -262,8 +262,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id.
-    Documents without words stay."""
-    found = near_duplicates(docs, id_col, text_col, **options)
-    copies = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy")).distinct()
-    return docs.join(copies, docs[id_col] == copies["_copy"], "left_anti")
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id, and only
+    one of several with that id. Documents without words stay."""
+    key = F.struct(docs[id_col].isNull().alias("no_id"), docs[id_col].alias("id"), F.monotonically_increasing_id().alias("number"))
+    # stored, as row numbers can change when a table is computed again
+    numbered = stored(docs.select(F.struct("*").alias("row"), key.alias("key")), "numbered-rows")
+    found = near_duplicates(numbered.select("key", F.col("row")[text_col].alias("text")), "key", "text", **options)
+    copies = found.where("key != component_id").select("key.number")
+    return numbered.join(copies, F.col("key.number") == copies["number"], "left_anti").select("row.*")

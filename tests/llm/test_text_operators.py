@@ -109,6 +109,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id for r in keep_one_of_each(docs).collect()} == {g for _, g in want.values()}
 
 
+def test_one_row_of_each_group_stays_whatever_its_ids(spark):
+    copied, unique = prose(random.Random(14), 30), prose(random.Random(15), 30)
+    rows = [(1, copied), (1, copied), (2, copied), (2, unique), (None, copied), (3, None), (3, "")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, copied), (2, unique), (3, None), (3, "")], key=str)
+
+
 def test_near_duplicates_of_unequal_length_match_all_pairs(spark):
     rng = random.Random(12)
     texts = []
