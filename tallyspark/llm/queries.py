@@ -16,11 +16,13 @@ from tallyspark.llm.decontamination import find_test_items
 from tallyspark.llm.license_scan import scan_licenses
 from tallyspark.llm.line_dedup import remove_boilerplate_lines
 from tallyspark.llm.ngram_join import near_duplicates
+from tallyspark.llm.packing import pack_examples
 from tallyspark.llm.pseudonyms import pseudonymise
 from tallyspark.llm.quality_classifier import fold, score_quality
 from tallyspark.llm.quality_rules import text_quality
 from tallyspark.llm.recurrent_lm import score_texts
 from tallyspark.llm.token_counts import count_tokens
+from tallyspark.llm.whitening import fixed_point, whiten
 from tallyspark.sources.tables import read_table
 
 #: Key of the pseudonyms when the session sets none under ``tallyspark.pseudonym.key``.
@@ -91,3 +93,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_texts(read_table(spark, data_dir, "documents"), fold("doc_id", 7) != 2)
     return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 32 strongest components, uncorrelated and of equal spread."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = vectors.select("vec_id", fixed_point(vectors["embedding"], 64, 1_000_000).alias("x"))
+    return whiten(vectors).withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens as pieces of training sequences of at most 2048 tokens."""
+    pieces = pack_examples(read_table(spark, data_dir, "documents"),
+                           os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
