@@ -3,7 +3,8 @@
 Documents are dealt into blocks of some tens of megabytes. Each block lists its distinct words
 once; those rows, not the millions of occurrences, are shuffled to the table and back. A
 block's texts then meet the values of all their words and put them in the order of the
-text. A frequent word costs one row for each block, a hot key never more.
+text. A frequent word costs one row for each block, a hot key never more. A task takes several
+blocks, one after another, so its memory doesn't grow with the corpus.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm import arrays as A
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 MIN_BLOCKS = 16
 
 #: Finds words in texts: start, end and row of each, and their hashes.
@@ -54,7 +55,7 @@ def deal_into_blocks(docs: DataFrame, columns: list[str], text_col: str) -> Data
                     ["block", *columns, "lengths", "texts"])
 
     block = F.pmod(F.xxhash64(*columns, "_text"), F.lit(n)).cast("int").alias("block")
-    return chosen.select(block, *columns, "_text").mapInArrow(run, schema).repartition(n, "block")
+    return chosen.select(block, *columns, "_text").mapInArrow(run, schema).repartition("block")
 
 
 def unpack(table: pa.Table | pa.RecordBatch, row: int) -> A.Texts:

@@ -15,7 +15,7 @@ repeated results.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -112,6 +112,11 @@ def _splitter() -> B.Splitter:
     return lambda texts: pre_tokens(texts, kinds)
 
 
+def unsplit_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    """Encodes each text as a single word, however long it is."""
+    return tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+
 def id_type(ranks: bytes) -> str:
     """The smallest unsigned type that holds every id of the vocabulary."""
     return "<u2" if max(read_ranks(ranks).values()) < 1 << 16 else "<u4"
@@ -123,7 +128,7 @@ def encode_words(words: DataFrame, ranks: bytes) -> DataFrame:
     kind = id_type(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens={})
+        encoding = unsplit_encoding(read_ranks(ranks))
         last_word, last_ids = None, b""
         for batch in batches:
             coded = batch.column("word").dictionary_encode()
@@ -142,15 +147,45 @@ def encode_words(words: DataFrame, ranks: bytes) -> DataFrame:
             .mapInArrow(run, "block int, word_hash bigint, ids binary"))
 
 
+class Decoder:
+    """The table of token bytes."""
+
+    def __init__(self, ranks: bytes) -> None:
+        tokens = {rank: token for token, rank in read_ranks(ranks).items()}
+        table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.bounds = np.concatenate(([0], np.cumsum([len(t) for t in table])))
+        self.data = np.frombuffer(b"".join(table), np.uint8)
+
+    def rows(self, ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+        """For each row of ``ids`` the bytes that they stand for, and the ids as 32-bit integers."""
+        parts = [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+        return [pa.array([B.gather(self.data, self.bounds, x).tobytes() for x in parts], pa.binary()),
+                pa.array([x.astype("<u4").tobytes() for x in parts], pa.binary())]
+
+
 def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id and the token ids of its text, ``ids`` (array<int>)."""
-    dealt = B.deal_into_blocks(docs, [id_col], text_col)
     ranks = read_shared_file(docs.sparkSession, rank_file)
+    return _assembled(docs, ranks, id_col, text_col, {"ids": "array<int>"}, lambda: lambda ids, bounds: [
+        pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))])
+
+
+def round_trip(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: its id, the token ids of its text as little-endian 32-bit integers, ``id_bytes``, and
+    the bytes that these decode to, ``decoded``."""
+    ranks = read_shared_file(docs.sparkSession, rank_file)
+    return _assembled(docs, ranks, id_col, text_col, {"decoded": "binary", "id_bytes": "binary"}, lambda: Decoder(ranks).rows)
+
+
+def _assembled(docs: DataFrame, ranks: bytes, id_col: str, text_col: str, columns: dict[str, str],
+               finisher: Callable[[], Callable[[np.ndarray, np.ndarray], list[pa.Array]]]) -> DataFrame:
+    """Each row's id and the ``columns`` that the finisher makes of some rows' token ids and their bounds."""
+    dealt = B.deal_into_blocks(docs, [id_col], text_col)
     kind = id_type(ranks)
     words = encode_words(B.distinct_words(dealt, _splitter, as_bytes=True), ranks)
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        split = _splitter()
+        split, finish = _splitter(), finisher()
         words = words.sort_by("word_hash").combine_chunks()
         hashes = words.column("word_hash").to_numpy()
         packed = words.column("ids").cast(pa.large_binary()).combine_chunks()
@@ -166,13 +201,12 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
                 _, _, rows, found = split(part)
                 at = B.find(hashes, found.view(np.int64))
                 sizes = np.bincount(rows, bounds[at + 1] - bounds[at], len(part)).astype(np.int64)
-                ends = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
-                flat = pa.array(B.gather(ids, bounds, at).astype(np.int32))
-                out.append(pa.table([doc_ids.slice(part.first, len(part)), pa.ListArray.from_arrays(ends, flat)], [id_col, "ids"]))
+                made = finish(B.gather(ids, bounds, at), np.concatenate(([0], np.cumsum(sizes))))
+                out.append(pa.table([doc_ids.slice(part.first, len(part)), *made], [id_col, *columns]))
         pa.default_memory_pool().release_unused()  # else waiting workers keep what this block took
         return pa.concat_tables(out)
 
-    schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids array<int>"
+    schema = ", ".join([f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}", *(f"{c} {t}" for c, t in columns.items())])
     return dealt.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(assemble, schema)
 
 
@@ -182,16 +216,11 @@ def decode_texts(encoded: DataFrame, rank_file: str, id_col: str = "doc_id") ->
     ranks = read_shared_file(encoded.sparkSession, rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in read_ranks(ranks).items()}
-        table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
-        bounds = np.concatenate(([0], np.cumsum([len(t) for t in table])))
-        data = np.frombuffer(b"".join(table), np.uint8)
+        decoder = Decoder(ranks)
         for batch in (b.slice(at, 100) for b in batches for at in range(0, b.num_rows, 100)):
             ids = [np.zeros(0, np.int64) if row.values is None else row.values.to_numpy() for row in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(id_col), batch.column("ids"),
-                 pa.array([B.gather(data, bounds, x).tobytes() for x in ids], pa.binary()),
-                 pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())], [id_col, "ids", "decoded", "id_bytes"])
+            made = decoder.rows(np.concatenate(ids), np.concatenate(([0], np.cumsum([len(x) for x in ids]))))
+            yield pa.RecordBatch.from_arrays([batch.column(id_col), batch.column("ids"), *made], [id_col, "ids", "decoded", "id_bytes"])
 
     id_kind = encoded.schema[id_col].dataType.simpleString()
     return encoded.select(id_col, "ids").mapInArrow(run, f"`{id_col}` {id_kind}, ids array<int>, decoded binary, id_bytes binary")

@@ -7,9 +7,8 @@ with the largest dot product of both, weighted by how scarce each of the three i
 fits, one is cut to fill the sequence. The rest of a slice of documents that fills no
 sequence is cut into sequences of powers of two, which need no padding.
 
-Every task packs the documents that it reads, some megabytes at a time, so nothing is shuffled and memory
-stays bounded. Texts are cut at single spaces, where tokens never join, and each distinct piece of a slice is
-encoded once.
+Every task encodes and packs the documents that it reads, some megabytes at a time, so nothing is shuffled and
+memory stays bounded.
 
 Defined results: a null or empty text has no tokens but its end token; repeated rows are packed each for itself;
 an empty table gives no rows. Other columns are ignored.
@@ -17,52 +16,48 @@ an empty table gives no rows. Other columns are ignored.
 
 from __future__ import annotations
 
-import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
-from tokenizers import Tokenizer
 
 from tallyspark.llm import arrays as A
-from tallyspark.llm.blocks import gather
+from tallyspark.llm.byte_bpe import PATTERN, read_ranks, unsplit_encoding
 from tallyspark.llm.token_counts import read_shared_file
 
-#: Bytes of text that are encoded and packed together, and bytes in one call of the tokenizer.
-SLICE_BYTES, CALL_BYTES = 8 << 20, 1 << 18
-
-
-def _solid(data: np.ndarray) -> np.ndarray:
-    """Bytes of characters that are surely not white space: ASCII signs and Latin letters with accents."""
-    latin = data == 0xC3
-    latin[1:] |= latin[:-1]
-    return (data > 0x20) & (data < 0x7F) | latin
-
-
-def encode(tokenizer: Tokenizer, texts: A.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts, one after another, and their bounds."""
-    data = texts.data
-    if not len(data):
-        return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-    solid = _solid(data)
-    cuts = np.flatnonzero((data[1:-1] == 0x20) & solid[:-2] & solid[2:]) + 1
-    starts = np.unique(np.concatenate((cuts, texts.bounds[:-1][np.diff(texts.bounds) > 0])))
-    ends = np.append(starts[1:], len(data))
-    _, first, which = np.unique(A.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    pieces = [raw[starts[i]:ends[i]].decode() for i in first]
-    calls = np.cumsum([len(p) for p in pieces]) // CALL_BYTES
-    edges = [0, *(np.flatnonzero(np.diff(calls)) + 1), len(pieces)]
-    ids = [np.array(e.ids, np.uint32) for a, b in zip(edges, edges[1:])
-           for e in tokenizer.encode_batch(pieces[a:b], add_special_tokens=False)]
-    bounds = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int64)
-    rows = np.searchsorted(texts.bounds, starts, "right") - 1
-    sizes = np.bincount(rows, np.diff(bounds)[which], len(texts)).astype(np.int64)
-    return gather(np.concatenate(ids), bounds, which), np.concatenate(([0], np.cumsum(sizes)))
+#: Bytes of text that are encoded and packed together.
+SLICE_BYTES = 8 << 20
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
+
+class Encoder:
+    """Encodes texts; special strings get their own ids."""
+
+    def __init__(self, ranks: dict[bytes, int], special_ids: dict[str, int]) -> None:
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special_ids)
+        self.unsplit = unsplit_encoding(ranks)
+
+    def text(self, text: str) -> list[np.ndarray]:
+        # the library's splitter fails on white space of some hundred thousand characters: all of it but
+        # the last character is one word, except at the end of the text
+        out, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            out += [self.encoding.encode_to_numpy(text[at:space.start()], allowed_special="all"), self.unsplit.encode_to_numpy(text[space.start():end])]
+            at = end
+        return [*out, self.encoding.encode_to_numpy(text[at:], allowed_special="all")]
+
+    def all(self, texts: A.Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, one after another, and their bounds."""
+        ids = [self.text(texts.row(i).decode()) for i in range(len(texts))]
+        sizes = [sum(map(len, parts)) for parts in ids]
+        return np.concatenate([np.zeros(0, np.uint32), *(p for parts in ids for p in parts)]), np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)
 
 
 @dataclass
@@ -176,12 +171,13 @@ class Packer:
             self.close(chosen)
 
 
-def pack_examples(examples: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Limits(), id_col: str = "doc_id",
-                  text_col: str = "text", prompt_col: str | None = None) -> DataFrame:
+def pack_examples(examples: DataFrame, rank_file: str, special_ids: dict[str, int], end_id: int, limits: Limits = Limits(),
+                  id_col: str = "doc_id", text_col: str = "text", prompt_col: str | None = None) -> DataFrame:
     """One row per piece: the example's id, ``start`` and ``length`` within the example's tokens (prompt, text, then ``end_id``),
     ``ids`` (packed little-endian unsigned 32-bit integers), ``doc_tokens``, ``loss_tokens`` (of the piece), ``sequence_id`` and
-    ``offset`` within that sequence. Tokens of ``prompt_col`` bear no loss."""
-    content = read_shared_file(examples.sparkSession, tokenizer_file).decode()
+    ``offset`` within that sequence. Tokens of ``prompt_col`` bear no loss.
+    ``special_ids`` has the ids of special strings that texts may hold."""
+    ranks = read_shared_file(examples.sparkSession, rank_file)
 
     def texts_in(batch: pa.RecordBatch) -> Iterator[tuple[int, list[A.Texts]]]:
         """The rows of ``batch`` in slices, each with its prompts and texts."""
@@ -192,14 +188,11 @@ def pack_examples(examples: DataFrame, tokenizer_file: str, end_id: int, limits:
             yield part.first, [A.Texts(0, c.data[c.bounds[rows][0]:c.bounds[rows][-1]], c.bounds[rows] - c.bounds[rows][0]) for c in columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = Encoder(read_ranks(ranks), special_ids)
         sequence = TaskContext.get().partitionId() << 32
         for batch in (b for b in batches if b.num_rows):
             for first, columns in texts_in(batch):
-                encoded = [encode(tokenizer, c) for c in columns]
+                encoded = [encoder.all(c) for c in columns]
                 prompts = np.diff(encoded[0][1]) if len(encoded) > 1 else np.zeros(len(columns[0]), np.int64)
                 sizes = sum(np.diff(bounds) for _, bounds in encoded) + 1
                 packer = Packer(sizes, prompts, limits)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.byte_bpe import decode_texts, encode_texts
+from tallyspark.llm.byte_bpe import round_trip
 from tallyspark.llm.decontamination import find_test_items
 from tallyspark.llm.license_scan import scan_licenses
 from tallyspark.llm.line_dedup import remove_boilerplate_lines
@@ -69,9 +69,8 @@ def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded with the multilingual byte-level vocabulary in
     ``TOKENIZER_DIR`` and decoded again: number of tokens and digests of both."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks)
-    return decode_texts(encoded, ranks).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("id_bytes", 256).alias("ids_sha256"),
+    return round_trip(read_table(spark, data_dir, "documents"), ranks).select(
+        "doc_id", (F.octet_length("id_bytes") / 4).cast("bigint").alias("n_tokens"), F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
@@ -105,5 +104,5 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens as pieces of training sequences of at most 2048 tokens."""
     pieces = pack_examples(read_table(spark, data_dir, "documents"),
-                           os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=1)
+                           os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256}, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

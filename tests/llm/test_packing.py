@@ -11,12 +11,21 @@ from tokenizers import Tokenizer
 from tallyspark.llm.packing import Limits, pack_examples
 
 SCHEMA = "doc_id bigint, text string, prompt string, ids string"
-ODD = [None, "", " ", "a  b   c  d", "été  là\n\n x <|endoftext|> <|endoftext|>y", "中文 　 z", "it's we'll"]
+ODD = [None, "", " ", "a  b   c  d", "été  là\n\n x <|endoftext|> <|endoftext|>y", "中文 　 z", "it's we'll", "a" + " \t" * 300_000 + "b", " " * 600_000]
+
+
+SPECIAL = {"<|endoftext|>": 50256}
+
+
+@pytest.fixture(scope="module")
+def rank_file():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 @pytest.fixture(scope="module")
-def tokenizer_file():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer():
+    """Another library's tokenizer with the same vocabulary."""
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def texts(seed, n):
@@ -44,11 +53,10 @@ def rebuilt(rows):
     return out
 
 
-def test_every_token_is_in_one_piece_without_padding(spark, tokenizer_file):
+def test_every_token_is_in_one_piece_without_padding(spark, rank_file, tokenizer):
     given = [*ODD, *texts(1, 400), "word " * 600_000]
     docs = spark.createDataFrame([(i, t, "p", "x") for i, t in enumerate(given)], SCHEMA).coalesce(1)
-    rows = pack_examples(docs, tokenizer_file, 1).collect()
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    rows = pack_examples(docs, rank_file, SPECIAL, 1).collect()
     found = rebuilt(rows)
     for i, text in enumerate(given):
         assert found[i] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
@@ -57,12 +65,11 @@ def test_every_token_is_in_one_piece_without_padding(spark, tokenizer_file):
     assert len(rows) < len(given) + 1.5 * len(lengths)  # few documents are cut
 
 
-def test_three_limits_hold_together(spark, tokenizer_file):
+def test_three_limits_hold_together(spark, rank_file, tokenizer):
     prompts, answers = texts(2, 300), texts(3, 300)
     docs = spark.createDataFrame([(i, a, p, "x") for i, (a, p) in enumerate(zip(answers, prompts))], SCHEMA)
     limits = Limits(512, 6, 200)
-    rows = pack_examples(docs, tokenizer_file, 1, limits, prompt_col="prompt").collect()
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    rows = pack_examples(docs, rank_file, SPECIAL, 1, limits, prompt_col="prompt").collect()
     found, n_prompt = rebuilt(rows), {}
     for i, (prompt, answer) in enumerate(zip(prompts, answers)):
         before, after = (tokenizer.encode(t, add_special_tokens=False).ids for t in (prompt, answer))
@@ -73,7 +80,7 @@ def test_three_limits_hold_together(spark, tokenizer_file):
         assert sum(r.length for r in members) <= 512 and len(members) <= 6 and sum(r.loss_tokens for r in members) <= 200
 
 
-def test_empty_table_and_impossible_limits(spark, tokenizer_file):
-    assert pack_examples(spark.createDataFrame([], SCHEMA), tokenizer_file, 1).count() == 0
+def test_empty_table_and_impossible_limits(spark, rank_file, tokenizer):
+    assert pack_examples(spark.createDataFrame([], SCHEMA), rank_file, SPECIAL, 1).count() == 0
     with pytest.raises(ValueError):
         Limits(loss_tokens=0)

@@ -141,6 +141,8 @@ def test_bytes_go_round(spark):
     pieces = ["a", "'s", "'", "'re", "ll", " ", "  ", "\n", "é", "　", "7", "!?", "²", "\U0001f600", "<|endoftext|>"]
     texts = ODD + ["".join(rng.choices(pieces, k=40)) for _ in range(300)]
     rows = byte_bpe.decode_texts(byte_bpe.encode_texts(table(spark, texts), path), path).collect()
+    again = {r.doc_id: (bytes(r.id_bytes), bytes(r.decoded)) for r in byte_bpe.round_trip(table(spark, texts), path).collect()}
+    assert again == {r.doc_id: (bytes(r.id_bytes), bytes(r.decoded)) for r in rows}
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row.doc_id] or ""
@@ -261,3 +263,10 @@ def test_empty_tables(spark):
     for result in (text_quality(empty), near_duplicates(empty), drop_boilerplate(empty), byte_bpe.encode_texts(empty, path),
                    pseudonymise(empty, "k"), scan_licenses(empty), recurrent_lm.score_texts(empty, F.lit(True))):
         assert result.count() == 0
+
+
+def test_long_white_space_goes_round(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    texts = ["a" + " \t" * 1_200_000 + "b", "\n" * 700_000]  # the library alone fails on these
+    rows = byte_bpe.round_trip(table(spark, texts), path).orderBy("doc_id").collect()
+    assert [bytes(r.decoded).decode() for r in rows] == texts
