@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import _col
+from tallyspark.functions.text import _col, strip_ws
 
 LOG_TIME_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -74,3 +74,22 @@ def file_day(file_name) -> Column:
     """The date written as ``yyyyMMdd`` in the last eight characters of a file name."""
     tail = F.substring(_col(file_name), -8, 8)
     return F.when(tail.rlike(r"^[0-9]{8}$"), F.try_to_date(tail, "yyyyMMdd"))
+
+
+TIME_OF_DAY = "( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?"
+ANY_MDY = rf"^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{2}}|[0-9]{{4}}){TIME_OF_DAY}$"
+DAY_MONTH_NAME = rf"^([0-9]{{1,2}})-([A-Za-z]{{3}})-([0-9]{{4}}){TIME_OF_DAY}$"
+ANY_ISO = rf"^([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}}){TIME_OF_DAY}$"
+
+
+def any_order_date(c: str = "order_date") -> Column:
+    """A date in any way the exports write it: ``M/d/yyyy``, ``M/d/yy`` (from 2000 on), ``dd-Mon-yyyy`` or
+    ``yyyy-MM-dd``, with or without a time after a space."""
+    d = strip_ws(c)
+    part = lambda pattern, i: F.regexp_extract(d, pattern, i)
+    year = F.when(F.length(part(ANY_MDY, 3)) == 2, F.concat(F.lit("20"), part(ANY_MDY, 3))).otherwise(part(ANY_MDY, 3))
+    text = (F.when(d.rlike(ANY_MDY), F.concat_ws("-", year, part(ANY_MDY, 1), part(ANY_MDY, 2)))
+            .when(d.rlike(DAY_MONTH_NAME), F.concat_ws(
+                "-", part(DAY_MONTH_NAME, 3), F.coalesce(month_number(part(DAY_MONTH_NAME, 2)), F.lit(0)), part(DAY_MONTH_NAME, 1)))
+            .when(d.rlike(ANY_ISO), F.concat_ws("-", *[part(ANY_ISO, i) for i in (1, 2, 3)])))
+    return F.try_to_date(text, "yyyy-M-d")

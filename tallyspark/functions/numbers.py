@@ -28,6 +28,17 @@ def plain_decimal(c, precision: int, scale: int) -> Column:
     return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast(f"decimal({precision},{scale})"))
 
 
+GROUPED_DECIMAL = r"-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?"
+
+
+def grouped_decimal(c, precision: int, scale: int) -> Column:
+    """As ``plain_decimal``, for text that may also have commas between thousands and
+    double quotes around it: ``"1,234.50"`` is 1234.50."""
+    c = _col(c)
+    written = c.rlike(f'^({GROUPED_DECIMAL}|"{GROUPED_DECIMAL}")$')
+    return F.when(written, F.translate(c, '",', "").try_cast(f"decimal({precision},{scale})"))
+
+
 def plain_double(c) -> Column:
     """Number text, with an exponent or without, as a double; ``NaN``, ``Infinity`` and type
     suffixes such as ``12.5d`` are not numbers here."""

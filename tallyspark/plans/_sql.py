@@ -24,6 +24,14 @@ def plain_decimal(x: str, precision: int, scale: int) -> str:
             f"THEN TRY_CAST({s} AS DECIMAL({precision},{scale})) END")
 
 
+def grouped_decimal(x: str, precision: int, scale: int) -> str:
+    """As ``plain_decimal``, also with commas between thousands and double quotes around the text."""
+    s = strip(x)
+    number = "-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\\.[0-9]+)?"
+    return (f"CASE WHEN regexp_full_match({s}, '{number}|\"{number}\"') "
+            f"THEN TRY_CAST(translate({s}, '\",', '') AS DECIMAL({precision},{scale})) END")
+
+
 # Access-log lines split into tokens, with the positional fields every log report uses.
 LOG_FIELDS = rf"""
 tok AS (

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.dates import month_number
+from tallyspark.functions.dates import TIME_OF_DAY, any_order_date
 from tallyspark.functions.text import blank_to_null, strip_ws
 from tallyspark.operators.joins import lookup_join
 from tallyspark.operators.moving import trailing_mean
@@ -97,24 +97,6 @@ def order_date(parsed_date_col: str = "order_date"):
             .when(d.rlike(ISO_DATE), build(ISO_DATE, 1, 2, 3)))
 
 
-ANY_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})( .*)?$"
-DAY_MONTH_NAME = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})( .*)?$"
-ANY_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( .*)?$"
-
-
-def any_order_date(c: str = "order_date") -> Column:
-    """A date in any way the exports write it: ``M/d/yyyy``, ``M/d/yy`` (from 2000 on), ``dd-Mon-yyyy`` or
-    ``yyyy-MM-dd``, with or without a time after a space."""
-    d = strip_ws(c)
-    part = lambda pattern, i: F.regexp_extract(d, pattern, i)
-    year = F.when(F.length(part(ANY_MDY, 3)) == 2, F.concat(F.lit("20"), part(ANY_MDY, 3))).otherwise(part(ANY_MDY, 3))
-    text = (F.when(d.rlike(ANY_MDY), F.concat_ws("-", year, part(ANY_MDY, 1), part(ANY_MDY, 2)))
-            .when(d.rlike(DAY_MONTH_NAME), F.concat_ws(
-                "-", part(DAY_MONTH_NAME, 3), F.coalesce(month_number(part(DAY_MONTH_NAME, 2)), F.lit(0)), part(DAY_MONTH_NAME, 1)))
-            .when(d.rlike(ANY_ISO), F.concat_ws("-", *[part(ANY_ISO, i) for i in (1, 2, 3)])))
-    return F.try_to_date(text, "yyyy-M-d")
-
-
 def monthly_revenue_moving_avg(parsed: DataFrame, window_size: int = 3) -> DataFrame:
     """Monthly gross revenue and its trailing mean over the last ``window_size`` months present (gaps skipped)."""
     monthly = (with_columns_once(valid_orders(parsed), {"_d": order_date()}).filter(F.col("_d").isNotNull())
@@ -512,7 +494,7 @@ def _any_date(c: str) -> str:
     day = f"split_part({c}, ' ', 1)"
     tried = [(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%m/%d/%Y"), (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}", "%m/%d/%y"),
              (r"[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}", "%d-%b-%Y"), (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "%Y-%m-%d")]
-    return "(CASE " + " ".join(f"WHEN regexp_full_match({day}, '{p}') THEN try_strptime({day}, '{f}')" for p, f in tried) + " END)::DATE"
+    return "(CASE " + " ".join(f"WHEN regexp_full_match({c}, '{p}{TIME_OF_DAY}') THEN try_strptime({day}, '{f}')" for p, f in tried) + " END)::DATE"
 
 
 CHANNEL_MONTH_REVENUE_SQL = f"""WITH {ORDER_ROWS_SQL},

@@ -35,7 +35,7 @@ REQUEST_SCHEMA = T.StructType([
 MONTHLY_SCHEMA = "month string, n_requests bigint, download_mb double"
 NOT_FOUND_SCHEMA = "file_name string, line_no bigint, ts_text string, url string"
 CHANNEL_SCHEMA = "channel string, n_orders bigint, revenue double"
-HOURLY_SCHEMA = "hour_start timestamp, hour_end timestamp, n_requests bigint"
+HOURLY_SCHEMA = "hour_start timestamp, hour_end timestamp, n_requests bigint, n_late bigint, closed boolean"
 
 
 def _read(spark: SparkSession, path: str, schema, versioned: bool = False) -> DataFrame:
@@ -81,23 +81,11 @@ def streaming_monthly_traffic_job(spark: SparkSession, data_dir: str, out_dir: s
 
 def streaming_hourly_requests_late_data_job(spark: SparkSession, data_dir: str,
                                             out_dir: str | None = None) -> DataFrame:
-    """Hourly counts by event time; hours still open within the lateness limit when
-    the available lines run out are emitted by a later run."""
+    """Closed hours by event time with their requests, and the lines that came too late to count. All hours, open ones
+    included, are in the folder ``hourly``."""
     out = output_dir(spark, "streaming_hourly_requests_late_data", out_dir)
-    query = start_hourly_requests(table_stream(spark, data_dir, "weblog_lines", FILES_PER_BATCH), f"{out}/hourly",
-                                  f"{out}/checkpoints/hourly")
-    _wait(query)
-    record_dropped_lines(spark, query, f"{out}/dropped_late_lines")
-    return _read(spark, f"{out}/hourly", HOURLY_SCHEMA)
-
-
-def record_dropped_lines(spark: SparkSession, query, path: str) -> None:
-    """Append, per micro-batch of this run, how many lines arrived after their hour
-    had closed and were dropped, so the loss is visible next to the counts."""
-    rows = [(p["batchId"], sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", [])))
-            for p in query.recentProgress]
-    if rows:
-        spark.createDataFrame(rows, "batch_id bigint, dropped_lines bigint").write.mode("append").parquet(path)
+    _wait(start_hourly_requests(table_stream(spark, data_dir, "weblog_lines", FILES_PER_BATCH), f"{out}/hourly", f"{out}/checkpoints/hourly"))
+    return _read(spark, f"{out}/hourly", HOURLY_SCHEMA, versioned=True).where("closed").drop("closed")
 
 
 def streaming_channel_revenue_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,3 +108,14 @@ SELECT file_name, line_no, ts_text, url FROM f WHERE n_tokens >= 9 AND status =
 STREAMING_MONTHLY_TRAFFIC_SQL = weblogs.MONTHLY_TRAFFIC_SQL
 
 STREAMING_CHANNEL_REVENUE_SQL = sales.CHANNEL_REVENUE_SQL
+
+STREAMING_HOURLY_REQUESTS_LATE_DATA_SQL = f"""WITH {_sql.LOG_FIELDS},
+timed AS (
+  SELECT received_at, date_trunc('hour', try_strptime(substr(ts_text, 1, 20) || ' ' || regexp_replace(regexp_extract_all(line, '[^ \\t\\n\\r\\x0B\\f]+')[5], '\\]$', ''),
+                                                      '%d/%b/%Y:%H:%M:%S %z')) AS hour_start
+  FROM f WHERE n_tokens >= 10
+)
+SELECT hour_start, hour_start + INTERVAL 1 HOUR AS hour_end, count(*) FILTER (WHERE received_at <= hour_start + INTERVAL 3 HOUR) AS n_requests,
+       count(*) FILTER (WHERE received_at > hour_start + INTERVAL 3 HOUR) AS n_late
+FROM timed WHERE hour_start IS NOT NULL GROUP BY hour_start
+HAVING hour_start + INTERVAL 3 HOUR < (SELECT max(received_at) FROM timed WHERE hour_start IS NOT NULL)"""

@@ -17,6 +17,7 @@ from tallyspark.functions.vectors import vector_problem
 from tallyspark.operators.nearest import (
     array_distance, assign_nearest, collect_centroids, nearest_struct, vector_mean_columns,
 )
+from tallyspark.operators.neighbours import neighbour_distance
 from tallyspark.plans._output import output_dir
 from tallyspark.sinks.reports import write_table
 from tallyspark.sources.tables import read_table
@@ -207,6 +208,12 @@ def nearest_centroid_accuracy_job(spark: SparkSession, data_dir: str) -> DataFra
     return nearest_centroid_accuracy(_samples(spark, data_dir), _centres(spark, data_dir))
 
 
+def specimen_outliers_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distance of every valid sample to its fifth nearest other: far samples are likely measuring errors."""
+    valid = valid_samples(_samples(spark, data_dir), _dims(_centres(spark, data_dir))).select("sample_id", "features")
+    return neighbour_distance(valid, output_dir(spark, "specimen_outliers", out_dir)).select("sample_id", "neighbour_distance")
+
+
 # ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _VALID_SQL = """
@@ -275,3 +282,11 @@ SELECT c.class_id, coalesce(m.n, 0) AS n_samples, coalesce(m.mean_vector, c.cent
        sqrt(list_sum(list_transform(list_zip(c.centroid, coalesce(m.mean_vector, c.centroid)),
                                     lambda p: (p[1] - p[2]) ^ 2))) AS shift
 FROM class_centroids c LEFT JOIN means m ON m.class_id = c.class_id"""
+
+SPECIMEN_OUTLIERS_SQL = f"""WITH {_VALID_SQL},
+numbered AS (SELECT sample_id, features, row_number() OVER () AS i FROM valid),
+ranked AS (
+  SELECT a.i, sqrt(list_sum(list_transform(list_zip(a.features, b.features), lambda p: (p[1] - p[2]) ^ 2))) AS distance
+  FROM numbered a JOIN numbered b ON a.i <> b.i QUALIFY row_number() OVER (PARTITION BY a.i ORDER BY distance) = 5
+)
+SELECT n.sample_id, r.distance AS neighbour_distance FROM numbered n LEFT JOIN ranked r ON n.i = r.i"""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import strip_ws
+from tallyspark.operators.change_points import steady_periods
 from tallyspark.operators.moving import trailing_mean
 from tallyspark.plans._output import output_dir
 from tallyspark.plans._sql import strip as _st
@@ -74,6 +77,27 @@ def visits_by_source_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits_by_source_month(_parsed(spark, data_dir))
 
 
+def traffic_change_points(visits: DataFrame) -> DataFrame:
+    """Periods in which each site's daily visits kept one level: first and last day, number of days and mean visits.
+
+    Visits are summed by site and day first, so one task gets a row for each day of a site at most."""
+    daily = visits.groupBy("site_id", "visit_date").agg(F.sum(F.col("first_visits") + F.col("returning_visits")).alias("visits"))
+
+    def divide(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("visit_date")
+        starts = steady_periods(days.visits.to_numpy(np.float64))
+        ends = [*starts[1:], len(days)]
+        return pd.DataFrame({"site_id": days.site_id.iloc[0], "start_date": days.visit_date.iloc[starts].to_numpy(),
+                             "end_date": days.visit_date.iloc[[e - 1 for e in ends]].to_numpy(), "n_days": [e - s for s, e in zip(starts, ends)],
+                             "mean_visits": [days.visits.iloc[s:e].mean() for s, e in zip(starts, ends)]})
+
+    return daily.groupBy("site_id").applyInPandas(divide, "site_id string, start_date date, end_date date, n_days bigint, mean_visits double")
+
+
+def traffic_change_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic_change_points(_parsed(spark, data_dir))
+
+
 # ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _VISIT_ROWS_SQL = f"""

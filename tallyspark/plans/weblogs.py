@@ -150,9 +150,8 @@ REFERRER_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)"
 def referrer_hosts(lines: DataFrame) -> DataFrame:
     """Requests per referring site, from the quoted referrer (token 11) of full
     request lines: the host of the referrer URL in lower case, ``(direct)`` for
-    ``"-"`` or an empty referrer, ``(other)`` when no host can be read."""
-    f = with_columns_once(_full(lines).filter(F.col("n_tokens") >= 11),
-                          {"_ref": F.regexp_replace(F.col("referrer_token"), r'^"|"$', "")})
+    ``"-"`` or an empty referrer, ``(other)`` when there is none or no host can be read."""
+    f = with_columns_once(_full(lines), {"_ref": F.regexp_replace(F.col("referrer_token"), r'^"|"$', "")})
     ref = F.col("_ref")
     host = F.lower(F.regexp_extract(ref, REFERRER_HOST, 1))
     site = (F.when((ref == "-") | (ref == ""), F.lit("(direct)"))
@@ -448,7 +447,7 @@ SELECT host, ts::DATE AS day, count(*) AS n_requests, count(*) FILTER (WHERE sta
 FROM f WHERE n_tokens >= 10 AND ts IS NOT NULL GROUP BY 1, 2"""
 
 REFERRER_HOSTS_SQL = f"""WITH {LOG_FIELDS_SQL},
-r AS (SELECT regexp_replace(referrer_token, '^"|"$', '', 'g') AS ref FROM f WHERE n_tokens >= 11)
+r AS (SELECT regexp_replace(referrer_token, '^"|"$', '', 'g') AS ref FROM f WHERE n_tokens >= 10)
 SELECT CASE WHEN ref = '-' OR ref = '' THEN '(direct)'
             WHEN lower(regexp_extract(ref, '{REFERRER_HOST}', 1)) <> '' THEN lower(regexp_extract(ref, '{REFERRER_HOST}', 1))
             ELSE '(other)' END AS referrer_host, count(*) AS n_requests

@@ -98,21 +98,32 @@ def event_time(ts_text: str = "ts_text", utc_offset: str = "utc_offset") -> Colu
 
 
 def hourly_request_counts(lines: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Requests per event-time hour. An hour is closed once the watermark (latest
-    event time seen minus ``lateness``) passes its end; it is then emitted once and
-    lines for it that arrive later are dropped, which bounds the state kept."""
+    """Requests per event-time hour: ``n_requests``, ``n_late`` and the ``latest`` receipt of any.
+
+    A line is late if the collector received it more than ``lateness`` after the end of its hour. That is a property of the line,
+    so the same lines are late however the stream is cut into batches."""
     timed = (log_fields(lines).filter(F.col("n_tokens") >= 10)
              .withColumn("event_time", event_time()).filter(F.col("event_time").isNotNull()))
-    return (timed.withWatermark("event_time", lateness)
-            .groupBy(F.window("event_time", "1 hour").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("n_requests"))
-            .select(F.col("hour.start").alias("hour_start"), F.col("hour.end").alias("hour_end"),
-                    "n_requests"))
+    hour = timed.withColumn("hour_start", F.date_trunc("hour", "event_time"))
+    late = F.col("received_at") > F.col("hour_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {lateness}")
+    return hour.groupBy("hour_start").agg(F.count(F.when(~late, 1)).alias("n_requests"), F.count(F.when(late, 1)).alias("n_late"),
+                                          F.max("received_at").alias("latest"))
+
+
+def with_closed_hours(hours: DataFrame, lateness: str = "2 hours") -> DataFrame:
+    """Hours with their end and whether they are ``closed``: some line arrived so late that no other for this hour can still be on time."""
+    newest = F.broadcast(hours.agg(F.max("latest").alias("newest")))
+    end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
+    return hours.crossJoin(newest).select("hour_start", end.alias("hour_end"), "n_requests", "n_late",
+                                          (F.col("newest") > end + F.expr(f"INTERVAL {lateness}")).alias("closed"))
 
 
 def start_hourly_requests(lines: DataFrame, output_path: str, checkpoint: str, lateness: str = "2 hours",
                           trigger: str | None = None) -> StreamingQuery:
-    """Start the hourly request count stream, appending each hour to ``output_path`` once it closes."""
-    return (hourly_request_counts(lines, lateness).writeStream.format("parquet").outputMode("append")
-            .option("path", output_path).option("checkpointLocation", checkpoint)
-            .trigger(**trigger_args(trigger)).start())
+    """Start the hourly request count stream. The state holds one row for each hour of the log. Each trigger publishes all
+    hours as a new version, ``batch_id=<n>``; on-time and late lines of all hours add up to the lines read."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with_closed_hours(batch, lateness).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+
+    return (hourly_request_counts(lines, lateness).writeStream.outputMode("complete").foreachBatch(publish)
+            .option("checkpointLocation", checkpoint).trigger(**trigger_args(trigger)).start())

@@ -5,12 +5,12 @@ import os
 
 import pytest
 
-from tallyspark.plans import catalog, sales, staff, streams, vectors, visits, weblogs
+from tallyspark.plans import catalog, customers, navigation, order_table, rollup, sales, staff, streams, vectors, visits, weblogs
 from tests.compare import diff, duckdb_rows
 
 SKIP = {"ORDER_ROWS_SQL", "LOG_FIELDS_SQL"}
 CASES = []
-for module in (catalog, visits, sales, staff, vectors, weblogs, streams):
+for module in (catalog, visits, sales, staff, vectors, weblogs, streams, order_table, customers, navigation, rollup):
     for const in sorted(dir(module)):
         if const.endswith("_SQL") and not const.startswith("_") and const not in SKIP:
             name = const[:-4].lower()

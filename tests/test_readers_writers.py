@@ -1,12 +1,14 @@
 """Readers and writers: exact round trips through new folders."""
 
+import datetime
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tallyspark.plans import sales, staff
 from tallyspark.sinks.reports import keyed_json_lines, write_fixed_width, write_keyed_json
-from tallyspark.sources.lines import read_centroids_csv, read_csv_lines, read_delimited, read_lookup, read_text_lines
+from tallyspark.sources.lines import read_centroids_csv, read_csv_lines, read_delimited, read_lookup, read_text_lines, read_typed_csv
 from tallyspark.sources.orders import parse_order_records
 from tallyspark.sources.tables import read_table
 from tests import rows
@@ -100,6 +102,10 @@ def test_lookup_file_last_line_wins_and_header_is_skipped(spark, out_dir):
         fh.write("StoreID,Name,City,Zip,State\n1,a,x,0,OR\n2,b,y,0,NV\n1,a,x,0, WA \n3,c\n")
     got = {tuple(r) for r in read_lookup(spark, out_dir).collect()}
     assert got == {("1", "WA"), ("2", "NV")}
+    with open(os.path.join(out_dir, "stores2.csv"), "w") as fh:
+        fh.write('2,"b, inc",y,0,CA\nSTOREID,n,c,z,s\n')
+    got = {tuple(r) for r in read_lookup(spark, out_dir, header="storeid").collect()}
+    assert got == {("1", "WA"), ("2", "CA")}
 
 
 def test_quoted_csv_header_marker_drops_repeated_headers(spark, out_dir):
@@ -108,3 +114,23 @@ def test_quoted_csv_header_marker_drops_repeated_headers(spark, out_dir):
         fh.write('OrderNumber,Channel\n"A1",Web\norderNUMBER,channel\n"A2","Sh,op"\n')
     got = read_csv_lines(spark, out_dir, ["order_number", "channel"], ("order_number", "ordernumber")).collect()
     assert sorted((r.line_no, r.order_number, r.channel) for r in got) == [(2, "A1", "Web"), (4, "A2", "Sh,op")]
+
+
+def test_typed_csv_has_no_header_blank_or_broken_lines(spark, out_dir):
+    os.makedirs(out_dir)
+    with open(os.path.join(out_dir, "orders.csv"), "w") as fh:
+        fh.write('OrderNumber,Day,Price,N\n\n A1 ,3/5/2024 0:00,"""1,234.50""",7\nordernumber,x,y,z\nA2,2024-02-30,TBD,x\nA3,"broken\n,5-Mar-2024,12,\n')
+    table = read_typed_csv(spark, out_dir, {"id": "string", "day": "date", "price": "decimal(18,4)", "n": "bigint"}, ("id", "ordernumber"))
+    assert [f.dataType.simpleString() for f in table.schema] == ["string", "date", "decimal(18,4)", "bigint"]
+    day = datetime.date(2024, 3, 5)
+    assert sorted(map(tuple, table.collect()), key=str) == sorted(
+        [("A1", day, Decimal("1234.5"), 7), ("A2", None, None, None), (None, day, Decimal(12), None)], key=str)
+
+
+def test_reading_without_line_numbers_needs_no_join(spark, out_dir):
+    os.makedirs(out_dir)
+    with open(os.path.join(out_dir, "a.csv"), "w") as fh:
+        fh.write("1,x\n2,y\n")
+    table = read_delimited(spark, out_dir, {"a": 0, "b": 1}, numbered=False)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert table.count() == 2 and "Join" not in plan and "Exchange" not in plan

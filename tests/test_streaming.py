@@ -76,23 +76,31 @@ def _line(when: dt.datetime) -> str:
             f'"curl/8.0" "-"')
 
 
+def _lines_table(rows: list[tuple]) -> pa.Table:
+    return pa.table({"file_name": [r[0] for r in rows], "line_no": [r[1] for r in rows], "line": [r[2] for r in rows],
+                     "received_at": pa.array([r[3] for r in rows], pa.timestamp("us", tz="UTC"))})
+
+
 def test_hours_close_after_the_lateness_limit_and_late_lines_drop(spark, landing, out_dir):
-    day = dt.datetime(2024, 5, 1)
+    at = lambda hour, minute=0: dt.datetime(2024, 5, 1, hour, minute)
+    # log time and receipt of each line, by delivery
     arrivals = [
-        [day.replace(hour=10, minute=5), day.replace(hour=10, minute=10), day.replace(hour=11, minute=20),
-         day.replace(hour=12, minute=40)],
-        [day.replace(hour=15)],
-        [day.replace(hour=10, minute=30), day.replace(hour=14, minute=10), day.replace(hour=18)],
+        [(at(10, 5), at(10, 5)), (at(10, 10), at(10, 11)), (at(11, 20), at(11, 20)), (at(12, 40), at(12, 41))],
+        [(at(15), at(15)), (at(10, 59), at(13))],
+        [(at(10, 30), at(18, 1)), (at(14, 10), at(16, 59)), (at(18), at(18))],
     ]
+    everything = []
     for i, times in enumerate(arrivals):
-        rows = [("node/access.log.20240501", j + 1, _line(t), t) for j, t in enumerate(times)]
-        table = pa.table({"file_name": [r[0] for r in rows], "line_no": [r[1] for r in rows],
-                          "line": [r[2] for r in rows],
-                          "received_at": pa.array([r[3] for r in rows], pa.timestamp("us", tz="UTC"))})
-        _land(landing, table, f"weblog_lines-{i:04d}.parquet")
+        rows = [("node/access.log.20240501", 10 * i + j, _line(t), received) for j, (t, received) in enumerate(times)]
+        everything += rows
+        _land(landing, _lines_table(rows), f"weblog_lines-{i:04d}.parquet")
         got = streams.streaming_hourly_requests_late_data_job(spark, landing, out_dir)
-    counts = {r.hour_start.hour: r.n_requests for r in got.collect()}
-    # 10:30 arrived after the 10:00 hour closed (watermark 13:00), so it is dropped.
-    assert counts == {10: 2, 11: 1, 12: 1, 14: 1, 15: 1}
-    dropped = spark.read.parquet(f"{out_dir}/dropped_late_lines").agg({"dropped_lines": "sum"}).first()[0]
-    assert dropped == 1
+    counts = {r.hour_start.hour: (r.n_requests, r.n_late) for r in got.collect()}
+    # 10:30 was received five hours after the 10:00 hour had closed
+    assert counts == {10: (3, 1), 11: (1, 0), 12: (1, 0), 14: (1, 0), 15: (1, 0)}
+    hours = streams.latest_version(spark.read.parquet(f"{out_dir}/hourly"))
+    assert sum(r.n_requests + r.n_late for r in hours.collect()) == 9
+    # one delivery of all lines closes the same hours with the same counts
+    whole = tempfile.mkdtemp(prefix="tallyspark-landing-")
+    _land(whole, _lines_table(everything), "weblog_lines.parquet")
+    _same(streams.streaming_hourly_requests_late_data_job(spark, whole), got)
