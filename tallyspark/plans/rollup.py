@@ -41,7 +41,8 @@ def update_daily_traffic(lines: DataFrame, path: str, versions: int) -> int:
     known = newest_days(spark, f"{path}/requests", versions, f"{REQUESTS}, day date").where(F.col("day").isin(days)).drop("version")
     version = versions + 1
     whole = known.unionByName(fresh).dropDuplicates(["file_name", "line_no"])
-    whole.write.partitionBy("day").parquet(f"{path}/requests/version={version}")
+    # each day in few files: adaptive execution joins small days in a task and splits large ones
+    whole.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(f"{path}/requests/version={version}")
     written = spark.read.schema(f"{REQUESTS}, day date").parquet(f"{path}/requests/version={version}")
     traffic = written.groupBy("day").agg(
         F.count("*").alias("n_requests"), F.count_distinct("host").alias("n_hosts"), F.count(F.when(F.col("status").rlike("^[45]"), 1)).alias("n_errors"),
