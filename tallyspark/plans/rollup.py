@@ -41,8 +41,8 @@ def update_daily_traffic(lines: DataFrame, path: str, versions: int) -> int:
     known = newest_days(spark, f"{path}/requests", versions, f"{REQUESTS}, day date").where(F.col("day").isin(days)).drop("version")
     version = versions + 1
     whole = known.unionByName(fresh).dropDuplicates(["file_name", "line_no"])
-    # each day in few files: adaptive execution joins small days in a task and splits large ones
-    whole.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(f"{path}/requests/version={version}")
+    # small days share a file and large ones are split; sorted rows let later updates skip the days they don't need
+    whole.hint("rebalance", F.col("day")).sortWithinPartitions("day").write.parquet(f"{path}/requests/version={version}")
     written = spark.read.schema(f"{REQUESTS}, day date").parquet(f"{path}/requests/version={version}")
     traffic = written.groupBy("day").agg(
         F.count("*").alias("n_requests"), F.count_distinct("host").alias("n_hosts"), F.count(F.when(F.col("status").rlike("^[45]"), 1)).alias("n_errors"),
@@ -59,12 +59,12 @@ def daily_traffic_table(spark: SparkSession, path: str, versions: int) -> DataFr
 # ---------------------------------------------------------------- jobs
 
 def log_rollup_update_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deliver the log in order of receipt, a quarter of a year at a time, and return the table after the last update."""
+    """Deliver the log in order of receipt, a year at a time, and return the table after the last update."""
     lines, out = read_table(spark, data_dir, "weblog_lines"), output_dir(spark, "log_rollup_update", out_dir)
-    quarter = F.date_trunc("quarter", "received_at")
+    year = F.year("received_at")
     versions = 0
-    for delivery in sorted(r[0] for r in lines.select(quarter).distinct().collect()):
-        versions = update_daily_traffic(lines.where(quarter == F.lit(delivery)), out, versions)
+    for delivery in sorted(r[0] for r in lines.select(year).distinct().collect()):
+        versions = update_daily_traffic(lines.where(year == F.lit(delivery)), out, versions)
     return daily_traffic_table(spark, out, versions)
 
 
