@@ -16,10 +16,12 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tallyspark.plans import catalog, sales, staff, streams, vectors, visits, weblogs
+from tallyspark.plans import (
+    catalog, customers, navigation, order_table, rollup, sales, staff, streams, vectors, visits, weblogs,
+)
 from tallyspark.session import build_session
 
-MODULES = (catalog, visits, sales, staff, vectors, weblogs, streams)
+MODULES = (catalog, visits, sales, order_table, customers, staff, vectors, weblogs, navigation, rollup, streams)
 
 
 def jobs() -> dict:
