@@ -71,11 +71,11 @@ def nearest_in_box(points: np.ndarray, others: np.ndarray, copies: np.ndarray, k
         for dim in range(points.shape[1]):
             total += (points[a:a + BLOCK, dim, None] - others[None, :, dim]) ** 2
         near = np.argpartition(total, min(k, total.shape[1]) - 1, axis=1)[:, :k]
-        distance = np.sqrt(np.take_along_axis(total, near, 1))
-        times = np.minimum(copies[near], k)
-        for i in range(len(distance)):
-            every = np.sort(np.repeat(distance[i], times[i]))[:k]
-            out[a + i, :len(every)] = every
+        near = np.take_along_axis(near, np.argsort(np.take_along_axis(total, near, 1), axis=1), 1)
+        distance = np.column_stack((np.sqrt(np.take_along_axis(total, near, 1)), np.full(len(near), np.inf)))
+        # the i-th nearest sample is a copy of the first point that brings the number of samples above i
+        reached = np.cumsum(np.minimum(copies[near], k), axis=1)
+        out[a:a + BLOCK] = np.take_along_axis(distance, (reached[:, :, None] <= np.arange(k)).sum(1), 1)
     return out
 
 
