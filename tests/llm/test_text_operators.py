@@ -247,6 +247,22 @@ def test_license_notices(spark):
     assert rows[9].labels == "" and rows[0].n_words == 0 and rows[0].score == 0
 
 
+@pytest.mark.parametrize("text,labels,found", [
+    ("x under the GNU Lesser\n    General Public License.", "lgpl", "GNU Lesser\n    General Public License"),
+    ("# Permission is hereby\r\n#  granted, free of charge, to any\n# person obtaining a copy of", "mit",
+     "Permission is hereby\r\n#  granted, free of charge, to any\n# person obtaining a copy"),
+    ("anything under the MIT license", "mit", None),
+    ("é // SPDX-License-Identifier: GPL-2.0\nint x;", "gpl", "SPDX-License-Identifier: GPL-2.0"),
+    ("SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0 OR BSD-3-Clause)", "bsd,gpl", None),
+    ("all lights reserved", "", None),
+    ("all right\n\n * reserved", "all-rights-reserved", "all right\n\n * reserved"),
+])
+def test_wrapped_and_named_licenses(spark, text, labels, found):
+    row = scan_licenses(table(spark, ["all rights", text, "reserved"])).where("doc_id = 1").first()
+    assert row.labels == labels
+    assert found is None or found in [text[n.start:n.stop] for n in row.notices]
+
+
 def test_token_counts_match_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
