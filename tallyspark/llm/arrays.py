@@ -132,6 +132,15 @@ def windows(hashes: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, n
     return mix(total[at]), at
 
 
+def long_windows(hashes: np.ndarray, n: int) -> np.ndarray:
+    """A hash of each window of ``n`` consecutive words, from running sums, so long windows cost no more."""
+    size = len(hashes)
+    if size < n:
+        return np.zeros(0, np.uint64)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * _powers("up", _BASE, size)[:size], dtype=np.uint64)))
+    return mix((sums[n:] - sums[:-n]) * _powers("down", pow(_BASE, -1, 1 << 64), size + 1)[:size - n + 1])
+
+
 def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key: does it occur more than once, and is it a later occurrence."""
     order = np.argsort(keys, kind="stable")

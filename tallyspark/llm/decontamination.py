@@ -9,8 +9,9 @@ rewritten still count with what is left of them.
 Test sets are small beside the corpus but not bounded: they are handled in blocks of
 limited bytes, each compared with all texts. Texts don't move between tasks.
 
-Words are runs of letters and digits, A-Z as a-z. Defined results: null and empty texts match nothing;
-items of fewer than ``min_tile`` words match nothing, as such a text occurs by chance;
+Words are runs of letters and digits, A-Z as a-z; in scripts written without spaces, such as Chinese, Japanese and
+Thai, every character is a word. Defined results: null and empty texts match nothing; an item of fewer than
+``min_tile`` words is found where it is a line of its own, as within a sentence such words stand by chance;
 repeated items and texts are each reported.
 """
 
@@ -29,33 +30,63 @@ from pyspark.sql import functions as F
 from tallyspark.llm import arrays as A
 
 BLOCK_BYTES = 4 << 20
+#: Most pairs of equal windows of one item and one text that are listed; with more, longest matches are searched one by one.
+MOST_SEEDS = 100_000
 
 
 @dataclass
 class TestItems:
-    """A block of items: words per item, and the sorted hashes of all windows of ``min_tile``
-    words with the item and position of each."""
+    """A block of items: the hashes of each item's words, and the sorted hashes of all windows of ``min_tile``
+    words with the item and position of each. ``groups``: where the next hash or item begins in them. ``short``: by number of
+    words, the sorted hashes and numbers of the items with fewer words."""
 
     ids: list
+    words: list[np.ndarray]
     n_words: np.ndarray
     seeds: np.ndarray
     items: np.ndarray
     positions: np.ndarray
+    groups: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
+
+
+def words_of(texts: A.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row and start of every word."""
+    starts, ends, rows = A.spans(texts, A.PLAIN_WORD)
+    lead = np.flatnonzero((texts.data >= 0xE0) & (texts.data <= 0xE9))
+    if len(lead):  # characters of three bytes: from U+3000 to U+9FFF, Thai and Lao, Burmese, Khmer
+        first, second = texts.data[lead], texts.data[lead + 1]
+        alone = lead[(first >= 0xE3) | ((first == 0xE0) & (second >= 0xB8))
+                     | ((first == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F)))]
+        after = alone + 3
+        after = after[after < ends[np.searchsorted(starts, alone, "right") - 1]]
+        cuts = np.unique(np.concatenate((starts, alone, after)))
+        span = np.searchsorted(starts, cuts, "right") - 1
+        starts, ends, rows = cuts, np.minimum(ends[span], np.append(cuts[1:], len(texts.data))), rows[span]
+    return A.hash_spans(texts.data, starts, ends, A.FOLDED_VALUES), rows, starts
 
 
 def index_items(ids: list, texts: list[str | None], min_tile: int) -> TestItems:
-    n_words, seeds, items, positions = [], [], [], []
+    words, seeds, items, positions = [], [], [], []
     for part in A.texts_of(pa.array(texts, pa.string())):
-        starts, ends, rows = A.spans(part, A.PLAIN_WORD)
-        keys, at = A.windows(A.hash_spans(part.data, starts, ends, A.FOLDED_VALUES), rows, min_tile)
-        count = A.per_row(rows, len(part))
-        n_words.append(count)
+        hashes, rows, _ = words_of(part)
+        keys, at = A.windows(hashes, rows, min_tile)
+        before = np.concatenate(([0], np.cumsum(A.per_row(rows, len(part)))))
+        words += [hashes[a:b] for a, b in zip(before, before[1:])]
         seeds.append(keys)
         items.append(rows[at] + part.first)
-        positions.append(at - np.concatenate(([0], np.cumsum(count)))[rows[at]])
+        positions.append(at - before[rows[at]])
     seeds, items, positions = (np.concatenate(x) for x in (seeds, items, positions))
-    order = np.argsort(seeds, kind="stable")
-    return TestItems(ids, np.concatenate(n_words), seeds[order], items[order], positions[order])
+    order = np.lexsort((positions, items, seeds))
+    seeds, items, positions = seeds[order], items[order], positions[order]
+    new = np.ones(len(seeds) + 1, bool)
+    new[1:-1] = (np.diff(items) != 0) | (seeds[1:] != seeds[:-1])
+    n_words, short = np.array([len(w) for w in words]), {}
+    for n in np.unique(n_words[(n_words > 0) & (n_words < min_tile)]):
+        which = np.flatnonzero(n_words == n)
+        keys = np.concatenate([A.long_windows(words[i], n) for i in which])
+        short[int(n)] = np.sort(keys), which[np.argsort(keys, kind="stable")]
+    return TestItems(ids, words, n_words, seeds, items, positions, np.flatnonzero(new), short)
 
 
 def tile(item_at: np.ndarray, text_at: np.ndarray, min_tile: int) -> list[tuple[int, int, int]]:
@@ -87,31 +118,99 @@ def tile(item_at: np.ndarray, text_at: np.ndarray, min_tile: int) -> list[tuple[
     return tiles
 
 
+def tile_words(item: np.ndarray, text: np.ndarray, min_tile: int) -> list[tuple[int, int, int]]:
+    """The tiles that ``tile`` gives, from the words' hashes. Memory grows with the words, not with the pairs of equal
+    windows, of which texts that repeat a few words have very many."""
+    used, tiles = [np.zeros(len(item), bool), np.zeros(len(text), bool)], []
+
+    def free_windows(n: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        out = []
+        for words, taken in zip((item, text), used):
+            before = np.concatenate(([0], np.cumsum(taken)))
+            at = np.flatnonzero(before[n:] == before[:-n])
+            out.append((at, A.long_windows(words, n)[at]))
+        return out
+
+    def is_shared(n: int) -> bool:
+        (_, ours), (_, theirs) = free_windows(n)
+        return bool(np.isin(ours, theirs).any())
+
+    longest = min(len(item), len(text))
+    while longest >= min_tile and is_shared(min_tile):
+        low, high = min_tile, longest
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if is_shared(middle) else (low, middle - 1)
+        (item_at, ours), (text_at, theirs) = free_windows(low)
+        order = np.argsort(theirs, kind="stable")
+        text_at, theirs = text_at[order], theirs[order]
+        first, stop = np.searchsorted(theirs, ours), np.searchsorted(theirs, ours, "right")
+        reached: dict[int, int] = {}
+        for k in np.flatnonzero(stop > first):
+            i = int(item_at[k])
+            if used[0][i] or used[0][i + low - 1]:
+                continue
+            place = reached.get(first[k], first[k])
+            while place < stop[k] and (used[1][text_at[place]] or used[1][text_at[place] + low - 1]):
+                place += 1
+            reached[first[k]] = place
+            if place < stop[k]:
+                j = int(text_at[place])
+                tiles.append((low, i, j))
+                used[0][i:i + low] = used[1][j:j + low] = True
+        longest = low - 1
+    return tiles
+
+
+def short_matches(hashes: np.ndarray, rows: np.ndarray, lines: np.ndarray, tests: TestItems) -> Iterator[tuple[int, int, int, int, int]]:
+    """As ``matches_in``, for the short items: lines that have the same words."""
+    edge = np.ones(len(lines) + 1, bool)
+    edge[1:-1] = np.diff(lines) != 0
+    for n, (keys, items) in tests.short.items():
+        at = np.flatnonzero(edge[:-n] & edge[n:]) if len(lines) >= n else np.zeros(0, int)
+        at = at[lines[at] == lines[at + n - 1]]
+        found = A.long_windows(hashes, n)[at]
+        low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, "right")
+        for row, item in sorted({(int(rows[a]), int(i)) for a, x, y in zip(at, low, high) for i in items[x:y]}):
+            yield row, item, n, 1, n
+
+
 def matches_in(texts: A.Texts, tests: TestItems, min_tile: int, min_share: float) -> Iterator[tuple[int, int, int, int, int]]:
     """Row, item, covered words, number of tiles and longest tile of each match."""
-    starts, ends, rows = A.spans(texts, A.PLAIN_WORD)
-    keys, at = A.windows(A.hash_spans(texts.data, starts, ends, A.FOLDED_VALUES), rows, min_tile)
+    hashes, rows, starts = words_of(texts)
+    if tests.short and len(rows):
+        yield from short_matches(hashes, rows, np.cumsum(texts.data == 0x0A)[starts] + rows, tests)
+    keys, at = A.windows(hashes, rows, min_tile)
     low = np.searchsorted(tests.seeds, keys)
-    hit = np.flatnonzero((low < len(tests.seeds)) & (tests.seeds[np.minimum(low, len(tests.seeds) - 1)] == keys)
-                         if len(tests.seeds) else np.zeros(len(keys), bool))
-    at, low = at[hit], low[hit]
-    count = np.searchsorted(tests.seeds, keys[hit], "right") - low
-    seed = np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum()) if len(hit) else low
-    at = np.repeat(at, count)
-    item, position = tests.items[seed], tests.positions[seed]
-    order = np.lexsort((item, rows[at]))
-    at, item, position = at[order], item[order], position[order]
-    pair_ends = np.flatnonzero(np.concatenate(((np.diff(item) != 0) | (np.diff(rows[at]) != 0), [True]))) + 1 if len(at) else []
-    begin = 0
-    for end in pair_ends:
-        total = tests.n_words[item[begin]]
-        seeds_found = len(np.unique(position[begin:end]))
-        if min_tile * seeds_found >= min_share * total:  # else no tiling covers enough
-            tiles = tile(position[begin:end], at[begin:end], min_tile)
-            words = sum(t[0] for t in tiles)
-            if words >= min_share * total:
-                yield int(rows[at[begin]]), int(item[begin]), words, len(tiles), max(t[0] for t in tiles)
-        begin = end
+    hit = np.flatnonzero(tests.seeds[np.minimum(low, len(tests.seeds) - 1)] == keys) if len(tests.seeds) else []
+    if not len(hit):
+        return
+    # each text's distinct windows, and the items that have them
+    order = hit[np.lexsort((low[hit], rows[at[hit]]))]
+    at, low, keys = at[order], low[order], keys[order]
+    first = np.flatnonzero(np.concatenate(([True], (np.diff(low) != 0) | (np.diff(rows[at]) != 0))))
+    n_places = np.diff(np.append(first, len(at)))
+    group = np.searchsorted(tests.groups, low[first])
+    n_groups = np.searchsorted(tests.groups, np.searchsorted(tests.seeds, keys[first], "right")) - group
+    window = np.repeat(np.arange(len(first)), n_groups)
+    group = np.repeat(group - np.cumsum(n_groups) + n_groups, n_groups) + np.arange(len(window))
+    seed, n_seeds = tests.groups[group], tests.groups[group + 1] - tests.groups[group]
+    item, row, place, n_places = tests.items[seed], rows[at[first[window]]], first[window], n_places[window]
+    order = np.lexsort((item, row))
+    item, row, seed, n_seeds, place, n_places = (x[order] for x in (item, row, seed, n_seeds, place, n_places))
+    cuts = np.flatnonzero(np.concatenate(([True], (np.diff(item) != 0) | (np.diff(row) != 0), [True])))
+    enough = min_tile * np.add.reduceat(n_seeds, cuts[:-1]) >= min_share * tests.n_words[item[cuts[:-1]]]  # else no tiling covers enough
+    for begin, end in zip(cuts[:-1][enough], cuts[1:][enough]):
+        pairs, mine, r = n_seeds[begin:end] * n_places[begin:end], int(item[begin]), int(row[begin])
+        if pairs.sum() > MOST_SEEDS:
+            tiles = tile_words(tests.words[mine], hashes[slice(*np.searchsorted(rows, (r, r + 1)))], min_tile)
+        else:
+            which = np.repeat(np.arange(begin, end), pairs)
+            offset = np.arange(len(which)) - np.repeat(np.cumsum(pairs) - pairs, pairs)
+            tiles = tile(tests.positions[seed[which] + offset // n_places[which]], at[place[which] + offset % n_places[which]], min_tile)
+        words = sum(t[0] for t in tiles)
+        if words >= min_share * tests.n_words[mine]:
+            yield r, mine, words, len(tiles), max(t[0] for t in tiles)
 
 
 def item_blocks(benchmark: DataFrame, id_col: str, text_col: str, min_tile: int) -> Iterator[TestItems]:

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyspark.llm import byte_bpe, recurrent_lm
+from tallyspark.llm import byte_bpe, decontamination, recurrent_lm
 from tallyspark.llm.arrays import texts_of
 from tallyspark.llm.decontamination import drop_contaminated, find_test_items
 from tallyspark.llm.license_scan import scan_licenses
@@ -212,11 +213,55 @@ def test_reordered_test_items_are_found(spark):
     texts = [*ODD, prose(rng, 50) + " " + turned.upper(), prose(rng, 90) + " ".join(item[:12]), " ".join(item)]
     tests = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "one"), (7, " ".join(item))], "item_id int, text string")
     found = find_test_items(table(spark, texts), tests).collect()
-    assert sorted((r.doc_id, r.item_id, r.n_shared_words) for r in found) == [(6, 7, 40)] * 2 + [(8, 7, 40)] * 2
-    assert {r.doc_id for r in drop_contaminated(table(spark, texts), tests).collect()} == {0, 1, 2, 3, 4, 5, 7}
+    assert sorted((r.doc_id, r.item_id, r.n_shared_words) for r in found) == [(3, 9, 1)] + [(6, 7, 40)] * 2 + [(8, 7, 40)] * 2
+    assert {r.doc_id for r in drop_contaminated(table(spark, texts), tests).collect()} == {0, 1, 2, 4, 5, 7}
     assert find_test_items(table(spark, texts), tests.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    texts = ["so\nTwo  words!\nend", "two words in a line", "前置き。吾輩は猫である名前はまだ無い。", "ฉันไปตลาดทุกเช้า", "吾輩は犬", "two\nwords"]
+    tests = spark.createDataFrame([(1, "two words"), (2, "吾輩は猫である"), (3, "ไปตลาดทุกเช้า")], "item_id int, text string")
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in find_test_items(table(spark, texts), tests).collect()) == [(0, 1, 1), (2, 2, 1), (3, 3, 1)]
+
+
+def tiles_by_hand(item, text, min_tile):
+    """Greedy string tiling as defined: mark the longest match of free words, the first of several, until none is left."""
+    used, tiles = (set(), set()), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                n = 0
+                while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] and i + n not in used[0] and j + n not in used[1]:
+                    n += 1
+                best = min(best, (-n, i, j))
+        if -best[0] < min_tile:
+            return tiles
+        n, i, j = -best[0], *best[1:]
+        tiles.append((n, i, j))
+        used[0].update(range(i, i + n))
+        used[1].update(range(j, j + n))
+
+
+def test_tiles_against_the_definition():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        item, text = (rng.integers(1, rng.integers(2, 5), rng.integers(1, 25)).astype(np.uint64) for _ in range(2))
+        seeds = [(i, j) for i in range(len(item) - 2) for j in range(len(text) - 2) if (item[i:i + 3] == text[j:j + 3]).all()]
+        expected = tiles_by_hand(item, text, 3)
+        assert decontamination.tile_words(item, text, 3) == expected
+        assert not seeds or decontamination.tile(*np.array(seeds).T, 3) == expected
+
+
+def test_very_repetitive_texts_take_little_memory():
+    tests = decontamination.index_items([1], ["x " * 2000], 5)
+    tracemalloc.start()
+    found = list(decontamination.matches_in(next(texts_of(pa.array(["x " * 40_000]))), tests, 5, 0.5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(0, 0, 2000, 1, 2000)] and peak < 100e6
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # invented personal data
     texts = ["call +1 (202) 555-0147 or mail jo.b@example.org", "card 4111 1111 1111 1111 on 2024-02-29", "again 4111 1111 1111 1111!",
