@@ -3,15 +3,17 @@
 Digits of card and account numbers, phone numbers, network addresses and identity numbers, and
 dates, pass through a keyed Feistel permutation of all values of their format. Equal
 values therefore get equal pseudonyms in every document, different ones stay different,
-and whoever holds the key can reverse them. Card numbers that satisfy the Luhn check
-still do so afterwards, a date becomes another date of its century, a network address
+and whoever holds the key can reverse them. Values are linked however they are written: a phone number with or without
+its country's +1, an account number with or without blanks, a date in any of its formats. Card and account numbers with valid
+check digits have valid ones afterwards, a date becomes another date of its century, a network address
 another valid one. Names in e-mail addresses and secret hexadecimal keys, which have no fixed set
 of values, are replaced by a keyed digest.
 
 Everything is built-in column work on each row; no data moves between tasks.
 
 Defined results: a null text stays null; a text without personal data is unchanged;
-numbers that fit no format (a date of month 13, an address part over 255) are left alone.
+numbers that fit no format (a date of month 13, an address part over 255) and version numbers are left alone. A date
+with slashes is read month first, or day first where only that gives a date.
 """
 
 from __future__ import annotations
@@ -24,10 +26,13 @@ FORMATS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "secret": r"(?<![A-Za-z0-9])(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])[A-Fa-f0-9]{32,64}(?![A-Za-z0-9])",
     "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])",
-    "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
+    "local_date": r"(?<![0-9./])[0-9]{1,2}(?:\.[0-9]{1,2}\.|/[0-9]{1,2}/)(?:19|20)[0-9]{2}(?![0-9/]|\.[0-9])",
+    "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?:[ A-Z]{0,6}[0-9]){7})(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "address": r"(?<![0-9.vV])(?<!ersion )[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
     "identity": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
     "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)|[0-9]{3})[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "foreign_phone": r"\+[0-9](?:[ .()/-]{0,2}[0-9]){7,14}(?![0-9])",
 }
 ANY_FORMAT = "|".join(f"(?:{pattern})" for pattern in FORMATS.values())
 ROUNDS = 10
@@ -86,9 +91,41 @@ def _card(value: Column, key: str) -> Column:
     return _refill(value, F.concat(new_body, new_last))
 
 
+def _account_check(digits_and_letters: Column) -> Column:
+    """The two check digits of an international account number: its country and account without blanks and check digits."""
+    country, account = F.substring(digits_and_letters, 1, 2), F.substring(digits_and_letters, 3, 99)
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), lambda r, c: F.when(
+        c.rlike("[A-Z]"), (r * 100 + F.ascii(c) - 55) % 97).when(c != "", (r * 10 + F.ascii(c) - 48) % 97).otherwise(r))
+    return F.lpad((98 - rest).cast("string"), 2, "0")
+
+
+def _account(value: Column, key: str) -> Column:
+    plain = F.regexp_replace(value, " ", "")
+    body = lambda of: F.concat(F.substring(of, 1, 2), F.substring(of, 5, 99))
+    digits = permute_digits(F.regexp_replace(F.substring(plain, 5, 99), "[^0-9]", ""), key, F.lit("account"))
+    # invalid numbers keep their check digits, unless those would now be valid
+    given, valid = F.substring(plain, 3, 2), _account_check(body(plain))
+    moved = _account_check(body(_refill(plain, F.concat(given, digits))))
+    check = F.when(given == valid, moved).when(given == moved, valid).otherwise(given)
+    return _refill(value, F.concat(check, digits))
+
+
+def _phone(value: Column, key: str) -> Column:
+    """Numbers of the form 3-3-4 keep what comes before the last ten digits, others the first two digits of the country."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    american = value.rlike(f"^(?:{FORMATS['phone']})$") | (digits.startswith("1") & (F.length(digits) == 11))
+    kept = F.when(american, F.length(digits) - 10).otherwise(2)
+    size = F.length(digits) - kept
+    moved = permute_digits(F.right(digits, size), key, F.concat(F.when(american, "phone").otherwise(F.left(digits, F.lit(2))), size))
+    return _refill(value, F.concat(F.left(digits, kept), moved))
+
+
 def _date(value: Column, key: str) -> Column:
     """A century has 36,524 (92 x 397) or, with a leap year more, 36,525 (75 x 487) days."""
-    day = F.try_to_date(value, "yyyy-MM-dd")
+    read = lambda pattern: F.try_to_date(value, pattern)
+    dashes, dots = value.contains("-"), value.contains(".")
+    day = (F.when(dashes, read("yyyy-MM-dd")).when(dots, read("d.M.yyyy"))
+           .otherwise(F.coalesce(read("M/d/yyyy"), read("d/M/yyyy"))))
     new_century = F.year(day) >= 2000
     start = F.when(new_century, F.to_date(F.lit("2000-01-01"))).otherwise(F.to_date(F.lit("1900-01-01")))
     low = F.when(new_century, 487).otherwise(397)
@@ -96,7 +133,11 @@ def _date(value: Column, key: str) -> Column:
     number = F.date_diff(day, start)
     out = permute(F.floor(number / low), number % low, high, low, key, F.concat(F.lit("date"), F.year(start)))
     moved = F.date_format(F.date_add(start, (out["a"] * low + out["b"]).cast("int")), "yyyy-MM-dd")
-    return F.coalesce(moved, value)
+    part = lambda at, n: F.when(F.length(value) == 10, F.substring(moved, at, n)).otherwise(F.substring(moved, at, n).cast("int").cast("string"))
+    y, m, d = F.substring(moved, 1, 4), part(6, 2), part(9, 2)
+    written = (F.when(dashes, moved).when(dots, F.concat_ws(".", d, m, y))
+               .when(read("M/d/yyyy").isNotNull(), F.concat_ws("/", m, d, y)).otherwise(F.concat_ws("/", d, m, y)))
+    return F.when(day.isNotNull(), written).otherwise(value)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -116,9 +157,11 @@ def pseudonym(value: Column, key: str) -> Column:
     secret = F.substring(F.concat(digest, F.sha2(digest, 256)), F.lit(1), F.length(value))
     return (F.when(value.contains("@"), F.concat(F.lit("user-"), F.substring(digest, 1, 16), F.lit("@mail.invalid")))
             .when(is_format("secret"), secret)
-            .when(is_format("date"), _date(value, key))
+            .when(is_format("date") | is_format("local_date"), _date(value, key))
+            .when(is_format("account"), _account(value, key))
             .when(is_format("address"), _address(value, key))
             .when(is_format("card"), _card(value, key))
+            .when(is_format("phone") | is_format("foreign_phone"), _phone(value, key))
             .otherwise(_refill(value, permute_digits(digits, key, F.concat(F.lit("digits"), F.length(digits))))))
 
 

@@ -276,6 +276,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [rows[4], rows[5], rows[6]] == texts[4:]
 
 
+def test_pseudonyms_link_values_however_written(spark):
+    # invented personal data; the account number is a published example
+    texts = ["(202) 555-0147", "+1 202 555 0147", "+1.202.555.0147", "+49 30 1234567", "+49 (30) 123-4567", "DE89370400440532013000",
+             "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "1985-03-12", "12.03.1985", "3/12/1985", "25/12/1985",
+             "version 10.20.30.40, v1.2.3.4", "32.13.1985 and AB12 CDEF GHIJ"]
+    out = {r.row.doc_id: r.row.text for r in pseudonymise(table(spark, texts), "key").collect()}
+    digits = [re.sub(r"\D", "", out[i]) for i in range(len(texts))]
+    assert digits[0] == digits[1][1:] == digits[2][1:] and digits[0] != "2025550147" and out[1].startswith("+1 ")
+    assert digits[3] == digits[4] != "49301234567" and re.fullmatch(r"\+49 \d\d \d{7}", out[3])
+    assert out[5] == out[6].replace(" ", "") != texts[5]
+    for account in (out[5], out[7].replace(" ", "")):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    assert re.fullmatch(r"GB\d\d WEST \d{4} \d{4} \d{4} \d\d", out[7]) and out[7] != texts[7]
+    y, m, d = out[8].split("-")
+    assert out[8] != texts[8] and out[9] == f"{d}.{m}.{y}" and out[10] == f"{int(m)}/{int(d)}/{y}" and out[11] != texts[11]
+    assert [out[12], out[13]] == texts[12:]
+
+
 def test_digits_are_permuted_one_to_one(spark):
     df = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     out = [r[0] for r in df.select(permute_digits(F.col("d"), "key", F.lit("t"))).collect()]
