@@ -1,4 +1,4 @@
-"""How visitors move through the site: broken links, and the pages that clicks lead to.
+"""How visitors move through the site: broken links, the pages that clicks lead to, and the way to the checkout.
 
 All reports start from ``page_requests``: each log line once, parsed first, so that only a few short
 fields are shuffled. A page is a URL up to its first ``?``.
@@ -60,6 +60,33 @@ def broken_link_sources(lines: DataFrame, site: str = SITE, look_back: int = LOO
         F.count("*").alias("n_requests"), F.sum("referred").alias("n_referred"))
 
 
+def checkout_funnel(lines: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """By month of their start: visits, and how many saw a product page, then came to the cart, then to the checkout.
+
+    A visit's requests follow each other by at most ``pause``. Requests are first put together by host and day, so a crawler's
+    are spread over tasks. Each part of a visit keeps its first product page, its first cart, its first cart after a
+    product page and its last checkout, which is all that is needed to follow the visit across midnight."""
+    page = prefix_before("url", "?")
+    requests = timed_requests(lines).select("host", F.to_date("at").alias("day"), "at", F.when(page.startswith("/products/"), F.col("at")).alias("product"),
+                                            F.when(page == "/cart", F.col("at")).alias("cart"), F.when(page == "/checkout", F.col("at")).alias("checkout"))
+    starts = lambda begin, end, order: F.when(F.col(begin) > F.lag(end).over(order) + F.expr(f"INTERVAL {pause}"), 1).otherwise(0)
+    by_day, by_host = Window.partitionBy("host", "day").orderBy("at"), Window.partitionBy("host").orderBy("begin")
+    numbered = requests.withColumn("new", starts("at", "at", by_day)).withColumn("part", F.sum("new").over(by_day))
+    # equal times are one step of this window, so a cart at the moment of the product page counts
+    seen = F.min("product").over(Window.partitionBy("host", "day", "part").orderBy("at"))
+    parts = numbered.withColumn("cart_after", F.when(seen.isNotNull(), F.col("cart"))).groupBy("host", "day", "part").agg(
+        F.min("at").alias("begin"), F.max("at").alias("end"), *(F.min(c).alias(c) for c in ("product", "cart", "cart_after")),
+        F.max("checkout").alias("checkout"))
+    joined = parts.withColumn("new", starts("begin", "end", by_host)).withColumn("visit", F.sum("new").over(by_host))
+    first_product = F.min("product").over(Window.partitionBy("host", "visit"))
+    reached = F.when(F.col("product") == F.col("first_product"), F.col("cart_after")).when(F.col("begin") > F.col("first_product"), F.col("cart"))
+    visits = joined.withColumn("first_product", first_product).groupBy("host", "visit").agg(
+        F.min("begin").alias("begin"), F.min("product").alias("product"), F.min(reached).alias("cart"), F.max("checkout").alias("checkout"))
+    return visits.groupBy(F.trunc("begin", "month").alias("month")).agg(
+        F.count("*").alias("n_visits"), F.count("product").alias("n_product"), F.count("cart").alias("n_cart"),
+        F.count(F.when(F.col("checkout") >= F.col("cart"), 1)).alias("n_checkout"))
+
+
 def clicks(lines: DataFrame, site: str = SITE) -> DataFrame:
     """``source``, ``target`` and ``n``: how often visitors followed a link from one page of the site to another."""
     answered = page_requests(lines, site).where("status in ('200', '304') and referrer like '/%' and page like '/%' and referrer != page")
@@ -109,6 +136,10 @@ def broken_link_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_link_sources(_lines(spark, data_dir))
 
 
+def checkout_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkout_funnel(_lines(spark, data_dir))
+
+
 def url_rank_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return url_rank(clicks(_lines(spark, data_dir)), output_dir(spark, "url_rank", out_dir))
 
@@ -139,3 +170,25 @@ missing AS (
 )
 SELECT page AS missing_page, coalesce(referrer, before) AS source_page, count(*) AS n_requests, count(referrer) AS n_referred
 FROM missing GROUP BY 1, 2"""
+
+CHECKOUT_FUNNEL_SQL = f"""WITH {_REQUESTS},
+marked AS (
+  SELECT host, moment, page, CASE WHEN moment - lag(moment) OVER (PARTITION BY host ORDER BY moment) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new
+  FROM requests
+),
+numbered AS (SELECT host, moment, page, sum(new) OVER (PARTITION BY host ORDER BY moment ROWS UNBOUNDED PRECEDING) AS visit FROM marked),
+products AS (SELECT host, visit, min(moment) AS moment FROM numbered WHERE starts_with(page, '/products/') GROUP BY 1, 2),
+carts AS (
+  SELECT n.host, n.visit, min(n.moment) AS moment FROM numbered n JOIN products p ON n.host = p.host AND n.visit = p.visit
+  WHERE n.page = '/cart' AND n.moment >= p.moment GROUP BY 1, 2
+),
+checkouts AS (
+  SELECT n.host, n.visit, min(n.moment) AS moment FROM numbered n JOIN carts c ON n.host = c.host AND n.visit = c.visit
+  WHERE n.page = '/checkout' AND n.moment >= c.moment GROUP BY 1, 2
+),
+visits AS (SELECT host, visit, min(moment) AS moment FROM numbered GROUP BY 1, 2)
+SELECT CAST(date_trunc('month', make_timestamp(epoch_us(v.moment))) AS DATE) AS month, count(*) AS n_visits,
+       count(p.moment) AS n_product, count(c.moment) AS n_cart, count(k.moment) AS n_checkout
+FROM visits v LEFT JOIN products p ON v.host = p.host AND v.visit = p.visit LEFT JOIN carts c ON v.host = c.host AND v.visit = c.visit
+LEFT JOIN checkouts k ON v.host = k.host AND v.visit = k.visit
+GROUP BY 1"""

@@ -83,6 +83,16 @@ def test_broken_links_without_a_referrer_come_from_the_page_open_before(spark):
                    ("/gone", "/from"): (1, 1), ("/gone", "http://other.net/x"): (1, 1)}
 
 
+def test_visits_reach_the_checkout_in_order_and_across_midnight(spark):
+    steps = {"a": [("31/Jan/2022:23:50:00", "/products/1?x"), ("01/Feb/2022:00:10:00", "/cart"), ("01/Feb/2022:00:10:00", "/checkout")],
+             "b": [("31/Jan/2022:10:00:00", "/cart"), ("31/Jan/2022:10:01:00", "/products/1"), ("31/Jan/2022:10:02:00", "/checkout")],
+             "c": [("31/Jan/2022:10:00:00", "/cart"), ("31/Jan/2022:10:00:00", "/products/1"), ("31/Jan/2022:10:30:01", "/checkout")],
+             "d": [("31/Jan/2022:23:40:00", "/cart"), ("01/Feb/2022:00:00:00", "/products/1"), ("01/Feb/2022:00:01:00", "/cart"), ("02/Feb/2022:00:01:00", "/")]}
+    lines = [log(host, time, page, 200) for host, visit in steps.items() for time, page in visit]
+    got = {str(r[0]): tuple(r)[1:] for r in navigation.checkout_funnel(rows.log_lines(spark, lines)).collect()}
+    assert got == {"2022-01-01": (5, 4, 3, 1), "2022-02-01": (1, 0, 0, 0)}
+
+
 @pytest.mark.parametrize("links", [
     [("a", "b", 3), ("b", "a", 1), ("b", "c", 1), ("c", "a", 2), ("d", "a", 1)],
     [("a", "b", 1), ("b", "a", 1)],  # visitors go to and fro
