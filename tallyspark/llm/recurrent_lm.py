@@ -128,18 +128,32 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def step(w: dict[str, np.ndarray], state: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The state after reading ``tokens``, and what backpropagation needs."""
-    given, own = w["inputs"][tokens] @ w["mix"][:-1] + w["mix"][-1], state @ w["gates"]
+def read_words(w: dict[str, np.ndarray], tokens: np.ndarray | slice) -> np.ndarray:
+    """What the words bring to the next state, whatever the state before."""
+    return w["inputs"][tokens] @ w["mix"][:-1] + w["mix"][-1]
+
+
+def step(w: dict[str, np.ndarray], state: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The state after the words of ``given``, and what backpropagation needs."""
+    own = state @ w["gates"]
     both = _sigmoid(given[:, :2 * STATE] + own[:, :2 * STATE])
     reset, keep = both[:, :STATE], both[:, STATE:]
     new = np.tanh(given[:, 2 * STATE:] + reset * own[:, 2 * STATE:])
     return new + keep * (state - new), reset, keep, new, own[:, 2 * STATE:]
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _softmax(x: np.ndarray, chosen: np.ndarray, share: float | None) -> np.ndarray:
+    """Log probability of the ``chosen`` column of each row. With ``share``, ``x`` becomes the gradient of the loss by it,
+    times ``share``."""
+    every = np.arange(len(x))
+    x -= x.max(1, keepdims=True)
+    logs = x[every, chosen]
+    np.exp(x, out=x)
+    total = x.sum(1)
+    if share is not None:
+        x *= (share / total)[:, None]
+        x[every, chosen] -= share
+    return logs - np.log(total)
 
 
 def predict(w: dict[str, np.ndarray], states: np.ndarray, tokens: np.ndarray,
@@ -147,32 +161,28 @@ def predict(w: dict[str, np.ndarray], states: np.ndarray, tokens: np.ndarray,
     """Natural log probability of each token's class and, if not rare, of the word in it.
     With ``slopes``, adds the gradients of the mean loss by the weights there and returns those by the states."""
     side = len(w["words"])
-    states = np.concatenate((states, np.ones((len(states), 1), np.float32)), 1)
     classes = np.where(tokens < side ** 2, tokens // side, tokens - side ** 2 + side)
-    every = np.arange(len(tokens))
-    logs = _log_softmax(states @ w["classes"])
-    out = logs[every, classes]
+    order = np.argsort(classes.astype(np.int16 if side < 1 << 14 else np.int64), kind="stable")
+    classes, words = classes[order], tokens[order] % side
+    states = np.concatenate((states, np.ones((len(states), 1), np.float32)), 1)[order]
+    share = None if slopes is None else np.float32(1 / max(1, len(tokens)))
+    by_class = states @ w["classes"]
+    logs = _softmax(by_class, classes, share)
     back = None
     if slopes is not None:
-        error = np.exp(logs)
-        error[every, classes] -= 1
-        error /= max(1, len(tokens))
-        slopes["classes"] += states.T @ error
-        back = error @ w["classes"].T
-    order = np.argsort(classes, kind="stable")
-    cuts = np.searchsorted(classes[order], np.arange(side + 1))
+        slopes["classes"] += states.T @ by_class
+        back = by_class @ w["classes"].T
+    cuts = np.searchsorted(classes, np.arange(side + 1))
     for c in np.flatnonzero(np.diff(cuts)):
-        some = order[cuts[c]:cuts[c + 1]]
-        given = states[some]
-        logs, word, own = _log_softmax(given @ w["words"][c]), tokens[some] % side, np.arange(len(some))
-        out[some] += logs[own, word]
+        some = slice(cuts[c], cuts[c + 1])
+        by_word = states[some] @ w["words"][c]
+        logs[some] += _softmax(by_word, words[some], share)
         if slopes is not None:
-            error = np.exp(logs)
-            error[own, word] -= 1
-            error /= len(tokens)
-            slopes["words"][c] += given.T @ error
-            back[some] += error @ w["words"][c].T
-    return out, back if back is None else back[:, :-1]
+            slopes["words"][c] += states[some].T @ by_word
+            back[some] += by_word @ w["words"][c].T
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return logs[place], back if back is None else back[place, :-1]
 
 
 def window_slopes(w: dict[str, np.ndarray], state: np.ndarray, tokens: np.ndarray, flat: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float]:
@@ -182,10 +192,10 @@ def window_slopes(w: dict[str, np.ndarray], state: np.ndarray, tokens: np.ndarra
     flat = np.zeros(size_of(side), np.float32) if flat is None else flat
     slopes, kept, states = unpack(flat, side), [], []
     there = tokens >= 0
-    read = np.maximum(tokens, 0)
+    given = read_words(w, np.maximum(tokens, 0))
     for t in range(len(tokens)):
         states.append(state)
-        after, *rest = step(w, state, read[t])
+        after, *rest = step(w, state, given[t])
         kept.append(rest)
         state = np.where(there[t][:, None], after, state)
     logs, back = predict(w, np.stack(states)[there], tokens[there], slopes)
@@ -266,7 +276,7 @@ def fit(texts: DataFrame, words: Vocabulary, warm_up: int) -> np.ndarray:
         mine, seen = start, 0
         for batch in batches:
             runs = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int32).reshape(-1, RUN)
-            mine, seen = train(mine, runs, 1e-3, words.side), seen + len(runs)
+            mine, seen = train(mine, runs, 4e-3, words.side, 256), seen + len(runs)
         if seen:
             changes = np.concatenate(((mine - start) * np.float32(seen), np.full(16, seen, np.float32)))
             yield parts_of(changes, TaskContext.get().partitionId(), 16)
@@ -288,6 +298,7 @@ def log_likelihood(w: dict[str, np.ndarray], tokens: np.ndarray, rows: np.ndarra
     count = np.bincount(rows, minlength=n)
     begin, out = np.cumsum(count) - count, np.zeros(n)
     order = np.argsort(-count, kind="stable")
+    given = read_words(w, slice(None))
     for at in range(0, n, lanes):
         texts = order[at:at + lanes]
         state = np.zeros((len(texts), STATE), np.float32)
@@ -301,7 +312,7 @@ def log_likelihood(w: dict[str, np.ndarray], tokens: np.ndarray, rows: np.ndarra
                 states.append(state[:active])
                 read.append(now)
                 whose.append(texts[:active])
-                state = step(w, state[:active], now)[0]
+                state = step(w, state[:active], given[now])[0]
             logs, _ = predict(w, np.concatenate(states), np.concatenate(read))
             out += np.bincount(np.concatenate(whose), logs, n)
     return out
