@@ -1,8 +1,7 @@
 """Score texts with a gated recurrent language model trained on the corpus.
 
-The output is factored by class: the network predicts the next word's class, then, for
-all but rare words, the word within its class. There are about as many classes as words in each, and both
-grow with the training words. Rare and unseen words are grouped by their last two
+The output is a tree over the words: the network predicts each turn on the way to the next word. Frequent words have
+short ways, and ways grow only with the logarithm of the number of words. Rare and unseen words are grouped by their last two
 bytes and share each group's probability by their counts, with room for words never seen, so
 every text has a proper likelihood. Training runs truncated backpropagation in each task over every word
 of its training texts, and averages the tasks' weights. Scoring carries the
@@ -18,6 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,9 @@ from tallyspark.llm.tables import SCHEMA as TABLE_SCHEMA
 from tallyspark.llm.tables import add_up, parts_of
 
 ENDINGS, STATE = 61, 32
-#: Least number of classes, and of words in each.
+#: Forks that are computed for all tokens at once, as most ways pass many of them.
+TOP = 32
+#: Least root of the number of words with weights of their own.
 SIDE = 32
 #: A word is rare if it occurs less often than the square root of all occurrences over this. Words above that grow
 #: more slowly than the corpus, so that their weights still fit into each task.
@@ -42,8 +45,9 @@ WINDOW, RUN = 16, 64
 
 
 def _shapes(side: int) -> dict[str, tuple[int, ...]]:
-    return {"inputs": (side * side + ENDINGS, STATE), "mix": (STATE + 1, 3 * STATE), "gates": (STATE, 3 * STATE),
-            "classes": (STATE + 1, side + ENDINGS), "words": (side, STATE + 1, side)}
+    leaves = side * side + ENDINGS
+    return {"inputs": (leaves, STATE), "mix": (STATE + 1, 3 * STATE), "gates": (STATE, 3 * STATE),
+            "forks": (leaves - 1, STATE), "leanings": (leaves - 1,)}
 
 
 def size_of(side: int) -> int:
@@ -51,6 +55,56 @@ def size_of(side: int) -> int:
     return -(-sum(int(np.prod(s)) for s in _shapes(side).values()) // 16) * 16
 
 
+@dataclass
+class Tree:
+    """The way to each token: at every fork one turn, 1 or -1. The ``TOP`` forks passed most often come first,
+    then the others in the order of the tokens. A way begins with some of the first: ``crowns`` has the turns there (0 at the ``besides`` others) for each ``crown`` that a token
+    can be in. The others are in ``forks`` and ``turns``, ``depth`` of them from ``begin``."""
+
+    crown: np.ndarray
+    crowns: np.ndarray
+    besides: np.ndarray
+    begin: np.ndarray
+    depth: np.ndarray
+    forks: np.ndarray
+    turns: np.ndarray
+    leanings: np.ndarray
+
+
+@lru_cache(2)
+def tree(side: int) -> Tree:
+    """Cuts the tokens, endings first and then words by falling count, into halves of about equal
+    share, and those again. Words are taken to occur as often as their rank lets expect."""
+    n = side * side + ENDINGS
+    share = np.concatenate((np.full(ENDINGS, 0.25 / ENDINGS), 1 / np.arange(2, side * side + 2)))
+    share[ENDINGS:] *= 0.75 / share[ENDINGS:].sum()
+    sums = np.append(0, np.cumsum(share))
+    low, high, leaf = np.zeros(n, np.int64), np.full(n, n), np.arange(n)
+    steps, passed, lean = [], np.zeros(n - 1), np.zeros(n - 1)
+    while len(leaf):
+        cut = np.clip(np.searchsorted(sums, (sums[low] + sums[high]) / 2), low + 1, high - 1)
+        right = leaf >= cut
+        passed[cut - 1], lean[cut - 1] = sums[high] - sums[low], np.log((sums[high] - sums[cut]) / (sums[cut] - sums[low]))
+        steps.append((leaf, cut - 1, np.where(right, 1, -1)))
+        low, high = np.where(right, cut, low), np.where(right, high, cut)
+        more = high - low > 1
+        low, high, leaf = low[more], high[more], leaf[more]
+    by_use = np.argsort(-passed, kind="stable")[:TOP]
+    by_use = np.append(by_use, np.setdiff1d(np.arange(n - 1), by_use))
+    number = np.empty(n - 1, np.int64)
+    number[by_use] = np.arange(n - 1)
+    leaf, forks, turns = map(np.concatenate, zip(*steps))
+    leaf, forks = (leaf - ENDINGS) % n, number[forks]  # words come first in the numbers of tokens
+    first = forks < TOP
+    crowns = np.zeros((n, TOP), np.int8)
+    crowns[leaf[first], forks[first]] = turns[first]
+    crowns, crown = np.unique(crowns, axis=0, return_inverse=True)
+    order = np.flatnonzero(~first)[np.argsort(leaf[~first], kind="stable")]
+    depth = np.bincount(leaf[order], minlength=n)
+    return Tree(crown.reshape(-1).astype(np.int16), crowns.astype(np.float32), (crowns == 0).sum(1), np.cumsum(depth) - depth, depth,
+                forks[order].astype(np.int32), turns[order].astype(np.float32), lean[by_use])
+
+
 def words_of(texts: A.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, ending and row of every word, each text closed by its end token."""
     starts, ends, rows = A.spans(texts, A.SPACED_WORD)
@@ -80,7 +134,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 @dataclass
 class Vocabulary:
     """The sorted hashes of all words but rare ones with their numbers, log10 of the total that a rare
-    word's count is divided by, for each ending, and the number of classes."""
+    word's count is divided by, for each ending, and the root of the number of words, rounded up."""
 
     hashes: np.ndarray
     numbers: np.ndarray
@@ -116,11 +170,15 @@ def unpack(flat: np.ndarray, side: int = SIDE) -> dict[str, np.ndarray]:
     return out
 
 
+def side_of(w: dict[str, np.ndarray]) -> int:
+    return isqrt(len(w["inputs"]) - ENDINGS)
+
+
 def initial_weights(side: int = SIDE) -> np.ndarray:
     flat = np.random.default_rng(5).normal(0, 0.1, size_of(side)).astype(np.float32)
     w = unpack(flat, side)
     w["inputs"] *= 5
-    w["words"][:, -1] = 0
+    w["leanings"][:] = tree(side).leanings
     return flat
 
 
@@ -128,98 +186,144 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def read_words(w: dict[str, np.ndarray], tokens: np.ndarray | slice) -> np.ndarray:
-    """What the words bring to the next state, whatever the state before."""
-    return w["inputs"][tokens] @ w["mix"][:-1] + w["mix"][-1]
+def read_words(w: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarray:
+    """What the words with these input vectors bring to the next states, whatever the states before: a column each."""
+    return w["mix"][:-1].T @ inputs.swapaxes(-1, -2) + w["mix"][-1][:, None]
 
 
 def step(w: dict[str, np.ndarray], state: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The state after the words of ``given``, and what backpropagation needs."""
-    own = state @ w["gates"]
-    both = _sigmoid(given[:, :2 * STATE] + own[:, :2 * STATE])
-    reset, keep = both[:, :STATE], both[:, STATE:]
-    new = np.tanh(given[:, 2 * STATE:] + reset * own[:, 2 * STATE:])
-    return new + keep * (state - new), reset, keep, new, own[:, 2 * STATE:]
-
-
-def _softmax(x: np.ndarray, chosen: np.ndarray, share: float | None) -> np.ndarray:
-    """Log probability of the ``chosen`` column of each row. With ``share``, ``x`` becomes the gradient of the loss by it,
-    times ``share``."""
-    every = np.arange(len(x))
-    x -= x.max(1, keepdims=True)
-    logs = x[every, chosen]
-    np.exp(x, out=x)
-    total = x.sum(1)
-    if share is not None:
-        x *= (share / total)[:, None]
-        x[every, chosen] -= share
-    return logs - np.log(total)
+    """The state after the words of ``given``, and what backpropagation needs. Each column is a text."""
+    own = w["gates"].T @ state
+    both = _sigmoid(given[:2 * STATE] + own[:2 * STATE])
+    reset, keep = both[:STATE], both[STATE:]
+    new = np.tanh(given[2 * STATE:] + reset * own[2 * STATE:])
+    return new + keep * (state - new), reset, keep, new, own[2 * STATE:]
+
+
+def forks_to(side: int, tokens: np.ndarray) -> np.ndarray:
+    """All forks on the way to any of ``tokens``."""
+    ways = tree(side)
+    depth = ways.depth[tokens]
+    at = np.arange(depth.sum()) + np.repeat(ways.begin[tokens] - np.cumsum(depth) + depth, depth)
+    return np.concatenate((np.arange(TOP), distinct(ways.forks[at])))
+
+
+def _turn(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Loss of turns with log odds ``x``, at most some 80 each, and its slope (falling)."""
+    odds = np.exp(np.minimum(-x, 80))
+    total = odds + 1
+    odds /= total
+    return np.log(total, out=total), odds
 
 
 def predict(w: dict[str, np.ndarray], states: np.ndarray, tokens: np.ndarray,
             slopes: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Natural log probability of each token's class and, if not rare, of the word in it.
+    """Natural log probability of each token, the product of the turns on the way to it.
     With ``slopes``, adds the gradients of the mean loss by the weights there and returns those by the states."""
-    side = len(w["words"])
-    classes = np.where(tokens < side ** 2, tokens // side, tokens - side ** 2 + side)
-    order = np.argsort(classes.astype(np.int16 if side < 1 << 14 else np.int64), kind="stable")
-    classes, words = classes[order], tokens[order] % side
-    states = np.concatenate((states, np.ones((len(states), 1), np.float32)), 1)[order]
-    share = None if slopes is None else np.float32(1 / max(1, len(tokens)))
-    by_class = states @ w["classes"]
-    logs = _softmax(by_class, classes, share)
-    back = None
-    if slopes is not None:
-        slopes["classes"] += states.T @ by_class
-        back = by_class @ w["classes"].T
-    cuts = np.searchsorted(classes, np.arange(side + 1))
-    for c in np.flatnonzero(np.diff(cuts)):
-        some = slice(cuts[c], cuts[c + 1])
-        by_word = states[some] @ w["words"][c]
-        logs[some] += _softmax(by_word, words[some], share)
-        if slopes is not None:
-            slopes["words"][c] += states[some].T @ by_word
-            back[some] += by_word @ w["words"][c].T
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    return logs[place], back if back is None else back[place, :-1]
+    ways, n = tree(side_of(w)), len(tokens)
+    order = np.argsort(ways.crown[tokens], kind="stable")
+    tokens, states = tokens[order], states.take(order, 0)
+    crown, depth, top = ways.crown[tokens], ways.depth[tokens], w["forks"][:TOP]
+    turns = ways.crowns.take(crown, 0)
+    x = states @ top.T
+    x += w["leanings"][:TOP]
+    x *= turns
+    loss, slope = _turn(x)
+    logs = np.log(2) * ways.besides[crown] - loss.sum(1)
+    # the other forks: tokens of one crown share theirs, and no others have them
+    ends = np.cumsum(depth)
+    whose = np.repeat(np.arange(n), depth)
+    at = np.arange(len(whose)) + np.repeat(ways.begin[tokens] - ends + depth, depth)
+    forks, way = ways.forks[at], ways.turns[at]
+    used, column = distinct(forks), np.empty(len(w["forks"]), np.int32)
+    column[used] = np.arange(len(used))
+    column, weights, x, blocks = column[forks], w["forks"].take(used, 0), w["leanings"][forks], []
+    cuts = np.append(np.flatnonzero(np.diff(crown, prepend=-1)), n)
+    for begin, end in zip(cuts[:-1], cuts[1:]):
+        pairs = slice(ends[begin] - depth[begin], ends[end - 1])
+        if pairs.start < pairs.stop:
+            first, last = column[pairs].min(), column[pairs].max() + 1
+            cells = whose[pairs] - begin, column[pairs] - first
+            blocks.append((slice(begin, end), pairs, slice(first, last), cells))
+            x[pairs] += (states[begin:end] @ weights[first:last].T)[cells]
+    loss, fall = _turn(x * way)
+    logs -= np.bincount(whose, loss, n)
+    place = np.empty(n, np.int64)
+    place[order] = np.arange(n)
+    if slopes is None:
+        return logs[place], None
+    share = np.float32(-1 / max(1, n))
+    slope *= turns
+    slope *= share
+    back = slope @ top
+    slopes["forks"][:TOP] += slope.T @ states
+    slopes["leanings"][:TOP] += slope.sum(0)
+    fall *= way * share
+    for rows, pairs, columns, cells in blocks:
+        block = np.zeros((rows.stop - rows.start, columns.stop - columns.start), fall.dtype)
+        block[cells] = fall[pairs]
+        back[rows] += block @ weights[columns]
+        slopes["forks"][used[columns]] += block.T @ states[rows]
+    slopes["leanings"][used] += np.bincount(column, fall, len(used)).astype(fall.dtype)
+    return logs[place], back.take(place, 0)
+
+
+def add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Adds each row to the table's row ``at``; places may repeat."""
+    if len(at):
+        order = np.argsort(at)
+        at, rows = at[order], rows.take(order, 0)
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        # two columns as one complex number take half the time
+        table[at[first]] += np.add.reduceat(rows.view(np.result_type(rows, np.complex64)), first).view(rows.dtype)
+
+
+def distinct(x: np.ndarray) -> np.ndarray:
+    x = np.sort(x)
+    return x[np.diff(x, prepend=-1) > 0]
 
 
 def window_slopes(w: dict[str, np.ndarray], state: np.ndarray, tokens: np.ndarray, flat: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float]:
     """Gradient of the mean loss over one window (``tokens``: steps x texts, -1 after a text's end),
     backpropagated to the window's start only, with the state after it and the loss. ``flat``: zeros to add the gradient to."""
-    side = len(w["words"])
+    side = side_of(w)
     flat = np.zeros(size_of(side), np.float32) if flat is None else flat
-    slopes, kept, states = unpack(flat, side), [], []
-    there = tokens >= 0
-    given = read_words(w, np.maximum(tokens, 0))
+    slopes, there, state = unpack(flat, side), tokens >= 0, state.T
+    read = np.maximum(tokens, 0).ravel()
+    inputs = w["inputs"].take(read, 0).reshape(*tokens.shape, STATE)
+    given = read_words(w, inputs)
+    states, reset, keep, new, own = np.empty((5, len(tokens), *state.shape), state.dtype)
     for t in range(len(tokens)):
-        states.append(state)
-        after, *rest = step(w, state, given[t])
-        kept.append(rest)
-        state = np.where(there[t][:, None], after, state)
-    logs, back = predict(w, np.stack(states)[there], tokens[there], slopes)
-    from_output = np.zeros((*tokens.shape, STATE), np.float32)
-    from_output[there] = back
-    given = np.zeros((*tokens.shape, 3 * STATE), np.float32)
-    carried = np.zeros_like(state)
+        states[t] = state
+        after, reset[t], keep[t], new[t], own[t] = step(w, state, given[t])
+        state = after if there[t].all() else np.where(there[t], after, state)
+    inside = np.flatnonzero(there)
+    logs, back = predict(w, states.swapaxes(1, 2).reshape(-1, STATE).take(inside, 0), read[inside], slopes)
+    from_output = np.zeros((len(read), STATE), np.float32)
+    from_output[inside] = back
+    from_output = np.ascontiguousarray(from_output.reshape(inputs.shape).swapaxes(1, 2))
+    # how the new values, seen from the state before and in themselves, and the gates between move the next state
+    moves = np.empty((len(tokens), 4, *state.shape), state.dtype)
+    np.multiply(1 - keep, 1 - new * new, out=moves[:, 3])
+    np.multiply(moves[:, 3], reset, out=moves[:, 0])
+    np.multiply(moves[:, 0], own * (1 - reset), out=moves[:, 1])
+    np.multiply((states - new) * keep, 1 - keep, out=moves[:, 2])
+    moves_on = moves.reshape(len(tokens), 4 * STATE, -1)
+    on_gates, on_given = moves_on[:, :3 * STATE], moves_on[:, STATE:]
+    gates, carried = np.roll(w["gates"], STATE, 1), np.zeros_like(state)
     for t in range(len(tokens) - 1, -1, -1):
-        (reset, keep, new, own), before, here = kept[t], states[t], there[t][:, None]
-        change = carried * here
-        d_new = change * (1 - keep) * (1 - new ** 2)
-        d_reset, d_keep = d_new * own * reset * (1 - reset), change * (before - new) * keep * (1 - keep)
-        given[t] = np.concatenate((d_reset, d_keep, d_new), 1)
-        on_gates = np.concatenate((d_reset, d_keep, d_new * reset), 1)
-        slopes["gates"] += before.T @ on_gates
-        carried = carried * ~here + change * keep + on_gates @ w["gates"].T + from_output[t]
-    order = np.argsort(tokens[there], kind="stable")
-    words, given = tokens[there][order], given[there][order]
-    slopes["mix"][:-1] += w["inputs"][words].T @ given
-    slopes["mix"][-1] += given.sum(0)
-    if len(words):
-        words, first = np.unique(words, return_index=True)
-        slopes["inputs"][words] += np.add.reduceat(given @ w["mix"][:-1].T, first)
-    return flat, state, -float(logs.mean()) if len(logs) else 0.0
+        change = carried * there[t]
+        moves[t] *= change
+        carried -= change
+        change *= keep[t]
+        carried += change
+        carried += gates @ on_gates[t]
+        carried += from_output[t]
+    slopes["gates"] += np.roll((states @ on_gates.swapaxes(1, 2)).sum(0), -STATE, 1)
+    slopes["mix"][:-1] += (on_given @ inputs).sum(0).T
+    slopes["mix"][-1] += on_given.sum((0, 2))
+    add_rows(slopes["inputs"], read, (on_given.swapaxes(1, 2) @ w["mix"][:-1].T).reshape(-1, STATE))
+    return flat, state.T, -float(logs.mean()) if len(logs) else 0.0
 
 
 def train(flat: np.ndarray, runs: np.ndarray, rate: float, side: int = SIDE, batch: int = 64) -> np.ndarray:
@@ -236,17 +340,25 @@ def train(flat: np.ndarray, runs: np.ndarray, rate: float, side: int = SIDE, bat
             if (window < 0).all():
                 break
             _, state, _ = window_slopes(w, state, window, slope)
-            read = np.unique(window[window >= 0])
-            used = [("mix", ...), ("gates", ...), ("classes", ...), ("inputs", read),
-                    *(("words", c) for c in np.unique(read[read < side ** 2] // side))]
-            shrink = min(1, 1 / (sum(float(np.vdot(x, x)) for x in (slopes[name][i] for name, i in used)) ** 0.5 + 1e-6))
+            read = distinct(window[window >= 0])
+            forks = forks_to(side, read)
+            used = {"mix": np.arange(STATE + 1), "gates": np.arange(STATE), "inputs": read, "forks": forks, "leanings": forks}
+            changes = {name: slopes[name].take(i, 0) for name, i in used.items()}
+            shrink = np.float32(min(1, 1 / (sum(float(np.vdot(x, x)) for x in changes.values()) ** 0.5 + 1e-6)))
             n += 1
-            for name, i in used:
-                change, mean, square = slopes[name][i] * np.float32(shrink), means[name][i], squares[name][i]
-                mean += 0.1 * (change - mean)
-                square += 0.01 * (change ** 2 - square)
+            for name, i in used.items():
+                change, mean, square = changes[name], means[name].take(i, 0), squares[name].take(i, 0)
+                change *= shrink
+                mean += np.float32(0.1) * (change - mean)
+                change *= change
+                square += np.float32(0.01) * (change - square)
                 means[name][i], squares[name][i], slopes[name][i] = mean, square, 0
-                w[name][i] -= rate * (mean / (1 - 0.9 ** n)) / (np.sqrt(square / (1 - 0.99 ** n)) + 1e-6)
+                square /= np.float32(1 - 0.99 ** n)
+                np.sqrt(square, out=square)
+                square += np.float32(1e-6)
+                mean /= square
+                mean *= np.float32(rate / (1 - 0.9 ** n))
+                w[name][i] -= mean
     return flat
 
 
@@ -293,28 +405,26 @@ def fit(texts: DataFrame, words: Vocabulary, warm_up: int) -> np.ndarray:
     return start + total[:-16] / total[-1]
 
 
-def log_likelihood(w: dict[str, np.ndarray], tokens: np.ndarray, rows: np.ndarray, n: int, lanes: int = 1024) -> np.ndarray:
-    """For each text the summed natural log probability of its classes and of its words that are not rare."""
+def log_likelihood(w: dict[str, np.ndarray], tokens: np.ndarray, rows: np.ndarray, n: int, lanes: int = 1024, at_once: int = 8192) -> np.ndarray:
+    """For each text the summed natural log probability of its tokens, rare words by their endings."""
     count = np.bincount(rows, minlength=n)
     begin, out = np.cumsum(count) - count, np.zeros(n)
     order = np.argsort(-count, kind="stable")
-    given = read_words(w, slice(None))
     for at in range(0, n, lanes):
         texts = order[at:at + lanes]
-        state = np.zeros((len(texts), STATE), np.float32)
-        for t in range(0, int(count[texts[0]]), WINDOW):
-            states, read, whose = [], [], []
-            for i in range(t, t + WINDOW):
-                active = int(np.searchsorted(-count[texts], -i, "left"))  # texts longer than i
-                if not active:
-                    break
-                now = tokens[begin[texts[:active]] + i]
-                states.append(state[:active])
-                read.append(now)
-                whose.append(texts[:active])
-                state = step(w, state[:active], given[now])[0]
-            logs, _ = predict(w, np.concatenate(states), np.concatenate(read))
-            out += np.bincount(np.concatenate(whose), logs, n)
+        state = np.zeros((STATE, len(texts)), np.float32)
+        t, longest = 0, int(count[texts[0]])
+        while t < longest:
+            steps = np.arange(t, min(longest, t + max(1, at_once // state.shape[1])))
+            active = np.searchsorted(-count[texts], -steps, "left")  # texts longer than that
+            whose = np.concatenate([texts[:a] for a in active])
+            read = tokens[begin[whose] + np.repeat(steps, active)]
+            inputs, states = w["inputs"].take(read, 0), np.empty((len(read), STATE), np.float32)
+            for a, end in zip(active, np.cumsum(active)):
+                states[end - a:end] = state[:, :a].T
+                state = step(w, state[:, :a], read_words(w, inputs[end - a:end]))[0]
+            out += np.bincount(whose, predict(w, states, read)[0], n)
+            t += len(steps)
     return out
 
 

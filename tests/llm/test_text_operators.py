@@ -206,6 +206,17 @@ def test_gradient_of_the_network():
         assert slope[i] == pytest.approx((loss(up) - loss(down)) / 2e-5, rel=1e-3)
 
 
+def test_ways_to_words_stay_short():
+    rng = np.random.default_rng(0)
+    for side in (32, 300):
+        w = recurrent_lm.unpack(recurrent_lm.initial_weights(side).astype(float), side)
+        every = np.arange(side ** 2 + recurrent_lm.ENDINGS)
+        states = np.repeat(rng.normal(size=(1, recurrent_lm.STATE)), len(every), 0)
+        assert np.exp(recurrent_lm.predict(w, states, every)[0]).sum() == pytest.approx(1)
+        ways = recurrent_lm.tree(side)
+        assert (np.abs(ways.crowns).sum(1)[ways.crown] + ways.depth).max() < 3 * np.log2(len(every))
+
+
 def test_reordered_test_items_are_found(spark):
     rng = random.Random(6)
     item = prose(rng, 40).split()
