@@ -27,21 +27,19 @@ def _reason() -> Column:
 def start_weblog_ingest(lines: DataFrame, requests_path: str, quarantine_path: str, checkpoint: str,
                         trigger: str | None = None) -> StreamingQuery:
     """Parse arriving log lines into a request table (ten or more tokens) and a
-    quarantine table (the rest), in one pass over each micro-batch.
+    quarantine table (the rest).
 
     Each micro-batch writes both tables under ``batch_id=<n>`` with overwrite, so a
     batch replayed after a failure replaces its own earlier partial output: every
-    input row ends up exactly once in exactly one table.
+    input row ends up exactly once in exactly one table. Both writes read the batch's files:
+    parsed lines are several times larger than these, too large to keep for the second write.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        fields = log_fields(batch).persist()
-        try:
-            (fields.filter(F.col("n_tokens") >= 10).select(*PARSED_COLUMNS)
-             .write.mode("overwrite").parquet(f"{requests_path}/batch_id={batch_id}"))
-            (fields.filter(F.col("n_tokens") < 10).withColumn("reason", _reason()).select(*REJECT_COLUMNS)
-             .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
-        finally:
-            fields.unpersist()
+        fields = log_fields(batch)
+        (fields.filter(F.col("n_tokens") >= 10).select(*PARSED_COLUMNS)
+         .write.mode("overwrite").parquet(f"{requests_path}/batch_id={batch_id}"))
+        (fields.filter(F.col("n_tokens") < 10).withColumn("reason", _reason()).select(*REJECT_COLUMNS)
+         .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
 
     return (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**trigger_args(trigger)).start())

@@ -62,6 +62,18 @@ def test_log_streams_survive_restarts(spark, sf001, landing, out_dir):
     _same(monthly, weblogs.monthly_traffic(lines))
 
 
+def test_ingest_keeps_no_parsed_lines(spark, landing, out_dir, monkeypatch):
+    lines = spark.createDataFrame([("f", 1, "a b c", None), ("f", 2, "1 2 3 [01/Jan/2020:10:00:00 +0000] GET /x HTTP 200 5", None)],
+                                  "file_name string, line_no bigint, line string, received_at timestamp")
+    lines.write.parquet(f"{landing}/weblog_lines.parquet")
+    kept = []
+    for name in "persist", "cache":
+        monkeypatch.setattr(type(lines), name, lambda df, *args: kept.append(df) or df)
+    requests = streams.streaming_weblog_ingest_job(spark, landing, out_dir)
+    assert [r.line_no for r in requests.collect()] == [2] and not kept
+    assert [r.line_no for r in spark.read.parquet(f"{out_dir}/quarantine").collect()] == [1]
+
+
 def test_channel_revenue_stream_survives_restarts(spark, sf001, landing, out_dir):
     for i, part in enumerate(_chunks(os.path.join(sf001, "order_records.parquet"), 4)):
         _land(landing, part, f"order_records-{i:04d}.parquet")
