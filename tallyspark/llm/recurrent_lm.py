@@ -58,12 +58,17 @@ def size_of(side: int) -> int:
 @dataclass
 class Tree:
     """The way to each token: at every fork one turn, 1 or -1. The ``TOP`` forks passed most often come first,
-    then the others in the order of the tokens. A way begins with some of the first: ``crowns`` has the turns there (0 at the ``besides`` others) for each ``crown`` that a token
-    can be in. The others are in ``forks`` and ``turns``, ``depth`` of them from ``begin``."""
+    then the others in the order of the tokens. A way begins with some of the first: ``crowns`` has the turns there
+    (0 at the ``besides`` others) for each ``crown`` that a token can be in; ``crown_forks`` and ``crown_turns`` list
+    them without the zeros, each crown's from ``crown_begin``. The others are in ``forks`` and ``turns``, ``depth`` of
+    them from ``begin``."""
 
     crown: np.ndarray
     crowns: np.ndarray
     besides: np.ndarray
+    crown_begin: np.ndarray
+    crown_forks: np.ndarray
+    crown_turns: np.ndarray
     begin: np.ndarray
     depth: np.ndarray
     forks: np.ndarray
@@ -98,10 +103,13 @@ def tree(side: int) -> Tree:
     first = forks < TOP
     crowns = np.zeros((n, TOP), np.int8)
     crowns[leaf[first], forks[first]] = turns[first]
-    crowns, crown = np.unique(crowns, axis=0, return_inverse=True)
+    _, one, crown = np.unique((crowns + 1) @ 3 ** np.arange(TOP), return_index=True, return_inverse=True)
+    crowns = crowns[one]
     order = np.flatnonzero(~first)[np.argsort(leaf[~first], kind="stable")]
     depth = np.bincount(leaf[order], minlength=n)
-    return Tree(crown.reshape(-1).astype(np.int16), crowns.astype(np.float32), (crowns == 0).sum(1), np.cumsum(depth) - depth, depth,
+    besides, (row, fork) = (crowns == 0).sum(1), np.nonzero(crowns)
+    return Tree(crown.astype(np.int16), crowns.astype(np.float32), besides, np.cumsum(TOP - besides) - TOP + besides, fork,
+                crowns[row, fork].astype(np.float32), np.cumsum(depth) - depth, depth,
                 forks[order].astype(np.int32), turns[order].astype(np.float32), lean[by_use])
 
 
@@ -186,26 +194,22 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def read_words(w: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarray:
-    """What the words with these input vectors bring to the next states, whatever the states before: a column each."""
-    return w["mix"][:-1].T @ inputs.swapaxes(-1, -2) + w["mix"][-1][:, None]
+def by_gate(table: np.ndarray) -> np.ndarray:
+    """The columns for the reset gate, the keep gate and the new values as three tables."""
+    return table.reshape(-1, 3, STATE).swapaxes(0, 1)
 
 
-def step(w: dict[str, np.ndarray], state: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The state after the words of ``given``, and what backpropagation needs. Each column is a text."""
-    own = w["gates"].T @ state
-    both = _sigmoid(given[:2 * STATE] + own[:2 * STATE])
-    reset, keep = both[:STATE], both[STATE:]
-    new = np.tanh(given[2 * STATE:] + reset * own[2 * STATE:])
-    return new + keep * (state - new), reset, keep, new, own[2 * STATE:]
+def read_words(w: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarray:
+    """What the words with these input vectors bring to both gates and the new values, whatever the states before."""
+    return inputs @ by_gate(w["mix"][:-1]) + by_gate(w["mix"][-1])
 
 
-def forks_to(side: int, tokens: np.ndarray) -> np.ndarray:
-    """All forks on the way to any of ``tokens``."""
-    ways = tree(side)
-    depth = ways.depth[tokens]
-    at = np.arange(depth.sum()) + np.repeat(ways.begin[tokens] - np.cumsum(depth) + depth, depth)
-    return np.concatenate((np.arange(TOP), distinct(ways.forks[at])))
+def step(w: dict[str, np.ndarray], state: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The state after the words of ``given``, and what backpropagation needs. Each row is a text."""
+    own = state @ by_gate(w["gates"])
+    reset, keep = _sigmoid(given[:2] + own[:2])
+    new = np.tanh(given[2] + reset * own[2])
+    return new + keep * (state - new), reset, keep, new, own[2]
 
 
 def _turn(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,114 +220,126 @@ def _turn(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.log(total, out=total), odds
 
 
+def layers(begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[slice, int]]]:
+    """The places of runs, of which the longest come first: the first places of all runs, then all second ones
+    and so on. Gives each place, its run, and for each layer its slice and how many runs reach it.
+    Adding up layers takes one array operation for each, not one for each run."""
+    sizes = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), "left")
+    ends = np.cumsum(sizes)
+    run = np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes)
+    return begin[run] + np.repeat(np.arange(len(sizes)), sizes), run, [
+        (slice(end - size, end), size) for size, end in zip(sizes.tolist(), ends.tolist())]
+
+
+def sorted_places(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whole numbers below 2**31 in order, and the place of each. Sorting both as one number is faster than ``argsort``."""
+    keys = np.sort(x.astype(np.int64) << 32 | np.arange(len(x)))
+    return keys >> 32, keys & 0xFFFFFFFF
+
+
+def alike(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values of ``x``, the places of all values in their order, and where each value's begin there."""
+    values, places = sorted_places(x)
+    first = np.flatnonzero(np.diff(values, prepend=-1))
+    return values[first], places, first
+
+
+def sum_alike(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of the rows from each of ``first`` to the next."""
+    # two columns as one complex number take half the time
+    return np.add.reduceat(rows.view(np.result_type(rows, np.complex64)), first).view(rows.dtype)
+
+
 def predict(w: dict[str, np.ndarray], states: np.ndarray, tokens: np.ndarray,
-            slopes: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+            slopes: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
     """Natural log probability of each token, the product of the turns on the way to it.
-    With ``slopes``, adds the gradients of the mean loss by the weights there and returns those by the states."""
-    ways, n = tree(side_of(w)), len(tokens)
-    order = np.argsort(ways.crown[tokens], kind="stable")
+    With ``slopes``, zeros, sets the gradients of the mean loss by the weights there and returns those by the states
+    and the forks passed."""
+    ways, n, top = tree(side_of(w)), len(tokens), w["forks"][:TOP]
+    depth, order = sorted_places(ways.depth[tokens])
+    depth, order = depth[::-1], order[::-1]
     tokens, states = tokens[order], states.take(order, 0)
-    crown, depth, top = ways.crown[tokens], ways.depth[tokens], w["forks"][:TOP]
-    turns = ways.crowns.take(crown, 0)
-    x = states @ top.T
-    x += w["leanings"][:TOP]
+    # the first forks: all states meet all of them
+    crown = ways.crown[tokens]
+    passed = TOP - ways.besides[crown]
+    whose = np.repeat(np.arange(n), passed)
+    at = np.arange(len(whose)) + np.repeat(ways.crown_begin[crown] - np.cumsum(passed) + passed, passed)
+    cells = whose * TOP + ways.crown_forks[at]
+    # the others: each state meets those on its way
+    below, run, cuts = layers(ways.begin[tokens], depth)
+    forks = ways.forks[below]
+    weights, ones = w["forks"].take(forks, 0), np.ones(STATE, states.dtype)
+    x = np.concatenate(((states @ top.T + w["leanings"][:TOP]).ravel()[cells], w["leanings"][forks]))
+    others = x[len(cells):]
+    for layer, size in cuts:
+        others[layer] += (weights[layer] * states[:size]) @ ones
+    turns = np.concatenate((ways.crown_turns[at], ways.turns[below]))
     x *= turns
-    loss, slope = _turn(x)
-    logs = np.log(2) * ways.besides[crown] - loss.sum(1)
-    # the other forks: tokens of one crown share theirs, and no others have them
-    ends = np.cumsum(depth)
-    whose = np.repeat(np.arange(n), depth)
-    at = np.arange(len(whose)) + np.repeat(ways.begin[tokens] - ends + depth, depth)
-    forks, way = ways.forks[at], ways.turns[at]
-    used, column = distinct(forks), np.empty(len(w["forks"]), np.int32)
-    column[used] = np.arange(len(used))
-    column, weights, x, blocks = column[forks], w["forks"].take(used, 0), w["leanings"][forks], []
-    cuts = np.append(np.flatnonzero(np.diff(crown, prepend=-1)), n)
-    for begin, end in zip(cuts[:-1], cuts[1:]):
-        pairs = slice(ends[begin] - depth[begin], ends[end - 1])
-        if pairs.start < pairs.stop:
-            first, last = column[pairs].min(), column[pairs].max() + 1
-            cells = whose[pairs] - begin, column[pairs] - first
-            blocks.append((slice(begin, end), pairs, slice(first, last), cells))
-            x[pairs] += (states[begin:end] @ weights[first:last].T)[cells]
-    loss, fall = _turn(x * way)
-    logs -= np.bincount(whose, loss, n)
-    place = np.empty(n, np.int64)
-    place[order] = np.arange(n)
+    loss, fall = _turn(x)
+    logs = np.empty(n)
+    logs[order] = -np.bincount(whose, loss[:len(cells)], n) - np.bincount(run, loss[len(cells):], n)
     if slopes is None:
-        return logs[place], None
-    share = np.float32(-1 / max(1, n))
-    slope *= turns
-    slope *= share
+        return logs, None, None
+    turns *= np.float32(-1 / max(1, n))
+    fall *= turns
+    slope, fall = np.bincount(cells, fall[:len(cells)], n * TOP).astype(fall.dtype).reshape(n, TOP), fall[len(cells):]
     back = slope @ top
-    slopes["forks"][:TOP] += slope.T @ states
-    slopes["leanings"][:TOP] += slope.sum(0)
-    fall *= way * share
-    for rows, pairs, columns, cells in blocks:
-        block = np.zeros((rows.stop - rows.start, columns.stop - columns.start), fall.dtype)
-        block[cells] = fall[pairs]
-        back[rows] += block @ weights[columns]
-        slopes["forks"][used[columns]] += block.T @ states[rows]
-    slopes["leanings"][used] += np.bincount(column, fall, len(used)).astype(fall.dtype)
-    return logs[place], back.take(place, 0)
-
-
-def add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    """Adds each row to the table's row ``at``; places may repeat."""
-    if len(at):
-        order = np.argsort(at)
-        at, rows = at[order], rows.take(order, 0)
-        first = np.flatnonzero(np.diff(at, prepend=-1))
-        # two columns as one complex number take half the time
-        table[at[first]] += np.add.reduceat(rows.view(np.result_type(rows, np.complex64)), first).view(rows.dtype)
-
-
-def distinct(x: np.ndarray) -> np.ndarray:
-    x = np.sort(x)
-    return x[np.diff(x, prepend=-1) > 0]
-
-
-def window_slopes(w: dict[str, np.ndarray], state: np.ndarray, tokens: np.ndarray, flat: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float]:
+    for layer, size in cuts:
+        back[:size] += weights[layer] * fall[layer, None]
+    used, places, first = alike(forks)
+    slopes["forks"][used] = sum_alike(states.take(run[places], 0) * fall[places, None], first)
+    slopes["leanings"][:] = np.bincount(forks, fall, len(w["forks"]))
+    slopes["forks"][:TOP] = slope.T @ states
+    slopes["leanings"][:TOP] = slope.sum(0)
+    out = np.empty_like(back)
+    out[order] = back
+    return logs, out, np.concatenate((np.arange(TOP), used))
+
+
+def window_slopes(w: dict[str, np.ndarray], state: np.ndarray, tokens: np.ndarray,
+                  flat: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float, dict[str, np.ndarray]]:
     """Gradient of the mean loss over one window (``tokens``: steps x texts, -1 after a text's end),
-    backpropagated to the window's start only, with the state after it and the loss. ``flat``: zeros to add the gradient to."""
+    backpropagated to the window's start only, with the state after it, the loss and the rows of
+    each table that have a gradient. ``flat``: zeros to write the gradient to."""
     side = side_of(w)
     flat = np.zeros(size_of(side), np.float32) if flat is None else flat
-    slopes, there, state = unpack(flat, side), tokens >= 0, state.T
-    read = np.maximum(tokens, 0).ravel()
-    inputs = w["inputs"].take(read, 0).reshape(*tokens.shape, STATE)
-    given = read_words(w, inputs)
+    slopes, there = unpack(flat, side), (tokens >= 0)[..., None]
+    read, inside = np.maximum(tokens, 0).ravel(), np.flatnonzero(there)
+    inputs = w["inputs"].take(read, 0)
+    given = read_words(w, inputs).reshape(3, len(tokens), *state.shape)
     states, reset, keep, new, own = np.empty((5, len(tokens), *state.shape), state.dtype)
     for t in range(len(tokens)):
         states[t] = state
-        after, reset[t], keep[t], new[t], own[t] = step(w, state, given[t])
+        after, reset[t], keep[t], new[t], own[t] = step(w, state, given[:, t])
         state = after if there[t].all() else np.where(there[t], after, state)
-    inside = np.flatnonzero(there)
-    logs, back = predict(w, states.swapaxes(1, 2).reshape(-1, STATE).take(inside, 0), read[inside], slopes)
-    from_output = np.zeros((len(read), STATE), np.float32)
-    from_output[inside] = back
-    from_output = np.ascontiguousarray(from_output.reshape(inputs.shape).swapaxes(1, 2))
+    logs, back, forks = predict(w, states.reshape(-1, STATE).take(inside, 0), read[inside], slopes)
+    from_output = np.zeros_like(states)
+    from_output.reshape(-1, STATE)[inside] = back
     # how the new values, seen from the state before and in themselves, and the gates between move the next state
-    moves = np.empty((len(tokens), 4, *state.shape), state.dtype)
-    np.multiply(1 - keep, 1 - new * new, out=moves[:, 3])
-    np.multiply(moves[:, 3], reset, out=moves[:, 0])
-    np.multiply(moves[:, 0], own * (1 - reset), out=moves[:, 1])
-    np.multiply((states - new) * keep, 1 - keep, out=moves[:, 2])
-    moves_on = moves.reshape(len(tokens), 4 * STATE, -1)
-    on_gates, on_given = moves_on[:, :3 * STATE], moves_on[:, STATE:]
-    gates, carried = np.roll(w["gates"], STATE, 1), np.zeros_like(state)
+    moves = np.empty((4, *states.shape), state.dtype)
+    np.multiply(1 - keep, 1 - new * new, out=moves[3])
+    np.multiply(moves[3], reset, out=moves[0])
+    np.multiply(moves[0], own * (1 - reset), out=moves[1])
+    np.multiply((states - new) * keep, 1 - keep, out=moves[2])
+    gates, carried = by_gate(w["gates"])[[2, 0, 1]].swapaxes(1, 2), np.zeros_like(state)
     for t in range(len(tokens) - 1, -1, -1):
         change = carried * there[t]
-        moves[t] *= change
+        moves[:, t] *= change
         carried -= change
         change *= keep[t]
         carried += change
-        carried += gates @ on_gates[t]
         carried += from_output[t]
-    slopes["gates"] += np.roll((states @ on_gates.swapaxes(1, 2)).sum(0), -STATE, 1)
-    slopes["mix"][:-1] += (on_given @ inputs).sum(0).T
-    slopes["mix"][-1] += on_given.sum((0, 2))
-    add_rows(slopes["inputs"], read, (on_given.swapaxes(1, 2) @ w["mix"][:-1].T).reshape(-1, STATE))
-    return flat, state.T, -float(logs.mean()) if len(logs) else 0.0
+        for move, gate in zip(moves[:3, t], gates):
+            carried += move @ gate
+    moves = moves.reshape(4, -1, STATE)
+    by_gate(slopes["gates"])[[2, 0, 1]] = states.reshape(-1, STATE).T @ moves[:3]
+    by_gate(slopes["mix"][:-1])[:] = inputs.T @ moves[1:]
+    slopes["mix"][-1] = moves[1:].sum(1).ravel()
+    words, places, first = alike(read[inside])
+    by_input = (moves[1:] @ by_gate(w["mix"][:-1]).swapaxes(1, 2)).sum(0)
+    slopes["inputs"][words] = sum_alike(by_input.take(inside[places], 0), first)
+    return flat, state, -float(logs.mean()) if len(logs) else 0.0, {
+        "mix": np.arange(STATE + 1), "gates": np.arange(STATE), "inputs": words, "forks": forks, "leanings": forks}
 
 
 def train(flat: np.ndarray, runs: np.ndarray, rate: float, side: int = SIDE, batch: int = 64) -> np.ndarray:
@@ -339,10 +355,7 @@ def train(flat: np.ndarray, runs: np.ndarray, rate: float, side: int = SIDE, bat
             window = some[begin:begin + WINDOW]
             if (window < 0).all():
                 break
-            _, state, _ = window_slopes(w, state, window, slope)
-            read = distinct(window[window >= 0])
-            forks = forks_to(side, read)
-            used = {"mix": np.arange(STATE + 1), "gates": np.arange(STATE), "inputs": read, "forks": forks, "leanings": forks}
+            _, state, _, used = window_slopes(w, state, window, slope)
             changes = {name: slopes[name].take(i, 0) for name, i in used.items()}
             shrink = np.float32(min(1, 1 / (sum(float(np.vdot(x, x)) for x in changes.values()) ** 0.5 + 1e-6)))
             n += 1
@@ -412,17 +425,17 @@ def log_likelihood(w: dict[str, np.ndarray], tokens: np.ndarray, rows: np.ndarra
     order = np.argsort(-count, kind="stable")
     for at in range(0, n, lanes):
         texts = order[at:at + lanes]
-        state = np.zeros((STATE, len(texts)), np.float32)
+        state = np.zeros((len(texts), STATE), np.float32)
         t, longest = 0, int(count[texts[0]])
         while t < longest:
-            steps = np.arange(t, min(longest, t + max(1, at_once // state.shape[1])))
+            steps = np.arange(t, min(longest, t + max(1, at_once // len(state))))
             active = np.searchsorted(-count[texts], -steps, "left")  # texts longer than that
             whose = np.concatenate([texts[:a] for a in active])
             read = tokens[begin[whose] + np.repeat(steps, active)]
-            inputs, states = w["inputs"].take(read, 0), np.empty((len(read), STATE), np.float32)
+            given, states = read_words(w, w["inputs"].take(read, 0)), np.empty((len(read), STATE), np.float32)
             for a, end in zip(active, np.cumsum(active)):
-                states[end - a:end] = state[:, :a].T
-                state = step(w, state[:, :a], read_words(w, inputs[end - a:end]))[0]
+                states[end - a:end] = state[:a]
+                state = step(w, state[:a], given[:, end - a:end])[0]
             out += np.bincount(whose, predict(w, states, read)[0], n)
             t += len(steps)
     return out

@@ -217,6 +217,20 @@ def test_ways_to_words_stay_short():
         assert (np.abs(ways.crowns).sum(1)[ways.crown] + ways.depth).max() < 3 * np.log2(len(every))
 
 
+def test_prediction_grows_with_the_tokens_alone():
+    # many different rare words at once: each needs only the forks on its own way
+    w, peaks = recurrent_lm.unpack(recurrent_lm.initial_weights(150), 150), []
+    for n in (2000, 8000):
+        tokens = np.arange(22000 - n, 22000)
+        states = np.zeros((n, recurrent_lm.STATE), np.float32)
+        recurrent_lm.predict(w, states[:1], tokens[:1])
+        tracemalloc.start()
+        recurrent_lm.predict(w, states, tokens)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 5 * peaks[0]
+
+
 def test_reordered_test_items_are_found(spark):
     rng = random.Random(6)
     item = prose(rng, 40).split()
