visitor_sessions: shuffle the few fields of a request once

Symptom: finding the visits of 0.05 GB of log lines wrote and read 190 MB of shuffle data.
Evidence: 94 MB were whole log lines, dealt by file and line number only to drop copies; 61 MB were the same requests dealt again by host and day, with time and URL twice.
Fix: lines are parsed first. Copies of a line have the same host and day, so they are dropped in the task that forms the visits, in the order that it needs anyway.
Effect: at 1 GB of input CPU 590 -> 541 s, shuffle 1.96 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2604 -> 1739 s, shuffle 11.98 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 18 -> 30 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 647 -> 608 s, shuffle 1.96 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -159,27 +159,29 @@ def referrer_hosts(lines: DataFrame) -> DataFrame:
     return f.groupBy(site.alias("referrer_host")).agg(F.count(F.lit(1)).alias("n_requests"))
 
 
-def _as_sessions(rows: DataFrame, keys: list[str], pause: str) -> DataFrame:
-    """Merge rows of ``start_at``, ``end_at``, ``n``, ``entry`` and ``exit`` that follow each other by at
+def _as_sessions(rows: DataFrame, keys: list[str], pause: str, end: str = "end_at", entry: str = "entry",
+                 exit: str = "exit") -> DataFrame:
+    """Merge rows of ``start_at``, ``end``, ``n``, ``entry`` and ``exit`` that follow each other by at
     most ``pause`` within ``keys``. Of several URLs at the first or last moment the smallest stays."""
-    order = Window.partitionBy(*keys).orderBy("start_at", "end_at")
-    new = F.col("start_at") > F.lag("end_at").over(order) + F.expr(f"INTERVAL {pause}")
+    order = Window.partitionBy(*keys).orderBy("start_at")
+    new = F.col("start_at") > F.lag(end).over(order) + F.expr(f"INTERVAL {pause}")
     numbered = rows.withColumn("_new", F.when(new, 1).otherwise(0)).withColumn("_session", F.sum("_new").over(order))
     return numbered.groupBy(*keys, "_session").agg(
-        F.min("start_at").alias("start_at"), F.max("end_at").alias("end_at"), F.sum("n").alias("n"),
-        F.min(F.struct("start_at", "entry"))["entry"].alias("entry"),
-        F.min(F.struct(-F.unix_micros("end_at"), "exit"))["exit"].alias("exit"))
+        F.min("start_at").alias("start_at"), F.max(end).alias("end_at"), F.sum("n").alias("n"),
+        F.min(F.struct("start_at", entry))[entry].alias("entry"),
+        F.min(F.struct(-F.unix_micros(end), exit))[exit].alias("exit"))
 
 
 def visitor_sessions(lines: DataFrame, pause: str = "30 minutes") -> DataFrame:
     """Visits of each client host: requests that follow each other by at most ``pause``, with the first
     and last URL. Visits are formed per host and day first and then joined across days, so
-    a crawler's requests are spread over tasks."""
-    once = lines.dropDuplicates(["file_name", "line_no"])
-    timed = _full(once).select("host", "url", event_time().alias("start_at")).where("start_at is not null")
-    rows = timed.select("host", F.to_date("start_at").alias("day"), "start_at", F.col("start_at").alias("end_at"),
-                        F.lit(1).cast("bigint").alias("n"), F.col("url").alias("entry"), F.col("url").alias("exit"))
-    visits = _as_sessions(_as_sessions(rows, ["host", "day"], pause).drop("_session"), ["host"], pause)
+    a crawler's requests are spread over tasks. Copies of a line have the same host and day: they meet
+    in the task that forms the visits, so only the fields needed are shuffled, and once."""
+    timed = _full(lines).select("file_name", "line_no", "host", "url", event_time().alias("start_at")).where("start_at is not null")
+    dealt = timed.withColumn("day", F.to_date("start_at")).repartition("host", "day")
+    once = dealt.groupBy("host", "day", "start_at", "file_name", "line_no").agg(F.min("url").alias("url"))
+    by_day = _as_sessions(once.withColumn("n", F.lit(1).cast("bigint")), ["host", "day"], pause, "start_at", "url", "url")
+    visits = _as_sessions(by_day.drop("_session"), ["host"], pause)
     return visits.select("host", F.col("start_at").alias("session_start"), F.col("end_at").alias("session_end"),
                          F.col("n").alias("n_requests"), F.col("entry").alias("entry_url"), F.col("exit").alias("exit_url"))
 

@@ -8,6 +8,7 @@ from tallyspark.functions.numbers import plain_double
 from tallyspark.plans import sales, staff, streams, weblogs
 from tallyspark.sources.orders import is_header
 from tallyspark.sources.tables import read_table
+from tests.rows import log_lines
 
 
 def roster(spark, salaries):
@@ -65,6 +66,18 @@ def test_visits_match_a_direct_walk(spark, sf001):
     assert got == want
 
 
+def test_visits_count_copies_once_and_real_repeats_each(spark):
+    # log lines made up for this test: one visit across midnight, one empty and one short line
+    line = '1.1.1.1 - - [{} +0000] "GET /{} HTTP/1.1" 200 5 "-" "x" "-"'
+    lines = log_lines(spark, [line.format("01/Jan/2024:23:50:00", "b"), line.format("01/Jan/2024:23:50:00", "b"),
+                              line.format("01/Jan/2024:23:50:00", "a"), line.format("02/Jan/2024:00:20:00", "c"),
+                              line.format("02/Jan/2024:00:50:01", "d"), "", "1.1.1.1 - -", line.format("no time", "e")])
+    got = weblogs.visitor_sessions(lines.unionAll(lines).unionAll(lines.where("line_no < 3")))
+    clock = F.date_format("session_start", "HH:mm:ss"), F.date_format("session_end", "HH:mm:ss")
+    assert sorted(map(tuple, got.select(*clock, "n_requests", "entry_url", "exit_url").collect())) == [
+        ("00:50:01", "00:50:01", 1, "/d", "/d"), ("23:50:00", "00:20:00", 4, "/a", "/c")]
+
+
 def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
     lines = read_table(spark, sf001, "weblog_lines").limit(2000)
     lines.repartition(3).write.parquet(f"{tmp_path}/weblog_lines.parquet")

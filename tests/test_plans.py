@@ -39,6 +39,12 @@ def test_top_k_per_month_limits_before_the_shuffle(spark, sf001):
     assert text.count("WindowGroupLimit") >= 2 and "Exchange" in text[first_limit:]
 
 
+def test_visits_shuffle_only_the_fields_they_need(spark, sf001):
+    text = plan(weblogs.visitor_sessions(read_table(spark, sf001, "weblog_lines")), "simple")
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "first(line" not in text  # whole lines are not kept to find copies
+
+
 def test_reports_use_no_python_row_functions(spark, sf001):
     jobs = [weblogs.monthly_traffic, weblogs.host_request_counts, weblogs.daily_traffic]
     for job in jobs:
