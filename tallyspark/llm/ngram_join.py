@@ -13,7 +13,7 @@ too many shingles of its own meets no other copy of the same text.
 Texts with equal sets are one node. Each list of nodes with a common prefix shingle
 first links all to the node with the fewest rarer shingles, most likely the text that the others
 were copied from, which joins large groups of near copies without
-their pairs; then all pairs of nodes that are still apart are compared. How often shingles occur
+their pairs; then all other pairs of nodes that are still apart are compared. How often shingles occur
 is estimated from all texts in a table of fixed size; it decides only the order, never
 a result.
 
@@ -171,7 +171,7 @@ def promising(shared: DataFrame, percent: int) -> DataFrame:
     return (shared.groupBy("node_a", "node_b", "n_a", "n_b", F.least("matches_a", "matches_b").alias("needed"))
             .agg(F.count("*").alias("shared"), F.min(F.least("rest_a", "rest_b")).alias("rest"))
             .where(f"shared >= needed and {100 + percent} * (shared + rest - 1) >= {percent} * (n_a + n_b)")
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")))
 
 
 def node_filter(nodes: DataFrame) -> np.ndarray:
@@ -208,7 +208,7 @@ def sets_of(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
 
 
 def similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose shingle sets are similar enough."""
+    """Those of the stored ``pairs`` (``a``, ``b``) whose shingle sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
@@ -218,7 +218,6 @@ def similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
                 kept.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    pairs = stored(pairs, "pairs")
     sets = sets_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")), size)
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a bigint, b bigint")
@@ -242,7 +241,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stars = side(shared, "a").join(side(hubs.select("shingle", "hub.*"), "b"), "shingle").where("node_a != node_b")
     stars = stars.where(similar_size).where(within_reach(percent)).select(
         F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
-    linked = stored(similar(stars, texts, size, percent), "links")
+    compared = stored(stars, "pairs")
+    linked = stored(similar(compared, texts, size, percent), "links")
     groups = stored(connected_components(linked), "components")
 
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -252,7 +252,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smaller = side(apart, "a").where(within_reach(percent, "a", "a"))
     pairs = smaller.join(side(apart, "b"), "shingle").where("component_a != component_b").where(
         "n_a < n_b or n_a = n_b and node_a < node_b").where(similar_size).where(within_reach(percent))
-    groups = connected_components(linked.unionAll(similar(promising(pairs, percent), texts, size, percent)))
+    new = stored(promising(pairs, percent).join(compared, ["a", "b"], "left_anti"), "pairs")
+    groups = connected_components(linked.unionAll(similar(new, texts, size, percent)))
 
     labelled = stored(described.join(groups, "node", "left").select(
         "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("label")), "labels")

@@ -13,12 +13,12 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyspark.llm import byte_bpe, decontamination, recurrent_lm
+from tallyspark.llm import byte_bpe, decontamination, ngram_join, recurrent_lm
 from tallyspark.llm.arrays import texts_of
 from tallyspark.llm.decontamination import drop_contaminated, find_test_items
 from tallyspark.llm.license_scan import scan_licenses
 from tallyspark.llm.line_dedup import drop_boilerplate, remove_boilerplate_lines
-from tallyspark.llm.ngram_join import keep_one_of_each, near_duplicates
+from tallyspark.llm.ngram_join import keep_one_of_each, near_duplicates, similar
 from tallyspark.llm.pseudonyms import permute_digits, pseudonymise
 from tallyspark.llm.quality_classifier import score_quality
 from tallyspark.llm.quality_rules import keep_good_texts, text_quality
@@ -134,6 +134,23 @@ def test_near_duplicates_of_unequal_length_match_all_pairs(spark):
     assert 4 < len({group for _, group in want.values()}) < len(texts)
 
 
+def test_near_duplicates_compare_no_pair_twice(spark, monkeypatch):
+    compared = []
+
+    def recorded(pairs, *options):
+        compared.extend((min(p), max(p)) for p in pairs.select("a", "b").collect())
+        return similar(pairs, *options)
+
+    monkeypatch.setattr(ngram_join, "similar", recorded)
+    rng = random.Random(21)
+    base = prose(rng, 150).split()
+    # each text has lost other words of the same original, so most pairs are just beyond the limit
+    texts = [" ".join(base[:at] + base[at + 15:]) for at in range(0, 130, 10)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table(spark, texts)).collect()}
+    assert got == direct_groups(texts)
+    assert len(compared) == len(set(compared)) > 0
+
+
 def test_bytes_go_round(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = byte_bpe.read_ranks(open(path, "rb").read())
